@@ -347,16 +347,20 @@ def load_ruleset(rulebook: DataFrame, name: str, version: int, seq: int | None =
     )
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule set {name} v{version} has more than {MAX_RULES} rules")
+    # Exact copies of a rule row are one rule; a release with two different
+    # rules under one id is rejected by validation instead.
     rules = firing_order(
-        [
-            Rule(
-                r["rule_id"],
-                int(r["priority"]),
-                r["condition"],
-                tuple(sorted((r["actions"] or {}).items())),
-            )
-            for r in rows
-        ]
+        list(
+            {
+                Rule(
+                    r["rule_id"],
+                    int(r["priority"]),
+                    r["condition"],
+                    tuple(sorted((r["actions"] or {}).items())),
+                )
+                for r in rows
+            }
+        )
     )
     written = tuple(sorted({c for rule in rules for c, _ in rule.actions}))
     return RuleSet(name, int(version), tuple(rules), seq, written)

@@ -50,3 +50,93 @@ def results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def not_nan(col: str = "premium"):
     return F.when(~F.isnan(F.col(col)), F.col(col))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) that states independently what the jobs compute.
+# Tables are views named after the input tables. Times are read in UTC.
+# ---------------------------------------------------------------------------
+
+# Parsed and validated topic messages, written with DuckDB's JSON functions.
+PARSED_MESSAGES_CTE = """
+msg AS (
+  SELECT topic, "partition", "offset", "timestamp", key,
+         CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS raw
+  FROM policy_topic
+), shaped AS (
+  SELECT *,
+         (raw IS NULL OR trim(raw, ' ' || chr(9) || chr(10) || chr(13)) = '') AS blank,
+         coalesce(json_type(CASE WHEN json_valid(raw) THEN raw END) = 'OBJECT', false) AS obj
+  FROM msg
+), objs AS (
+  SELECT *, CASE WHEN obj THEN raw END AS oraw FROM shaped
+), kinds AS (
+  SELECT *,
+         json_type(oraw, '$.name') AS k_name,
+         json_type(oraw, '$.age') AS k_age,
+         json_type(oraw, '$.hasIncident') AS k_inc,
+         json_type(oraw, '$.address') AS k_addr,
+         json_type(oraw, '$.insuranceId') AS k_id,
+         json_type(oraw, '$.premium') AS k_prem
+  FROM objs
+), fields AS (
+  SELECT *,
+         CASE WHEN k_name = 'VARCHAR' THEN json_extract_string(oraw, '$.name') END AS name,
+         CASE WHEN k_age IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(oraw, '$.age') AS BIGINT) END AS age,
+         CASE WHEN k_inc = 'BOOLEAN' THEN CAST(json_extract_string(oraw, '$.hasIncident') AS BOOLEAN) END AS hasIncident,
+         CASE WHEN k_addr = 'VARCHAR' THEN json_extract_string(oraw, '$.address') END AS address,
+         CASE WHEN k_id IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(oraw, '$.insuranceId') AS BIGINT) END AS insuranceId,
+         CASE WHEN k_prem IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(oraw, '$.premium') AS DOUBLE)
+              WHEN k_prem = 'VARCHAR' AND json_extract_string(oraw, '$.premium') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS premium
+  FROM kinds
+), checked AS (
+  SELECT *,
+         CASE WHEN blank THEN 'empty'
+              WHEN NOT obj THEN 'not_object'
+              WHEN k_id IS NULL OR k_id = 'NULL' THEN 'missing'
+              WHEN insuranceId IS NULL THEN 'wrong_type'
+              WHEN k_age IS NULL OR k_age = 'NULL' THEN 'missing'
+              WHEN age IS NULL THEN 'wrong_type'
+              WHEN k_inc IS NULL OR k_inc = 'NULL' THEN 'missing'
+              WHEN hasIncident IS NULL THEN 'wrong_type'
+              WHEN k_prem IS NULL OR k_prem = 'NULL' THEN 'missing'
+              WHEN premium IS NULL THEN 'wrong_type' END AS reason,
+         CASE WHEN blank OR NOT obj THEN NULL
+              WHEN insuranceId IS NULL THEN 'insuranceId'
+              WHEN age IS NULL THEN 'age'
+              WHEN hasIncident IS NULL THEN 'hasIncident'
+              WHEN premium IS NULL THEN 'premium' END AS field
+  FROM fields
+), parsed AS (
+  SELECT topic, "partition", "offset", "timestamp", key, raw, name, age, hasIncident, address, insuranceId, premium,
+         reason, field, reason IS NULL AS valid
+  FROM checked
+), valid_msg AS (
+  SELECT * FROM parsed WHERE valid
+)"""
+
+# Pricing version 4, the release in force in the shipped rule tables, fired in
+# one pass: base_adult, base_young (priority 30), incident_load (20), ceiling (10).
+PRICED_V4_CTE = """
+cond AS (
+  SELECT *, coalesce(age BETWEEN 26 AND 64, false) AS m1, coalesce(age BETWEEN 18 AND 25, false) AS m2,
+         coalesce(hasIncident, false) AS m3, coalesce(premium > 1100, false) AS m4
+  FROM valid_msg
+), priced AS (
+  SELECT * EXCLUDE (premium, p1, p2, p3, m1, m2, m3, m4),
+         CASE WHEN m4 THEN 1100.0 ELSE p3 END AS premium,
+         list_filter([CASE WHEN m1 THEN 'base_adult' END, CASE WHEN m2 THEN 'base_young' END,
+                      CASE WHEN m3 THEN 'incident_load' END, CASE WHEN m4 THEN 'ceiling' END], lambda x: x IS NOT NULL) AS fired_rules,
+         4 AS rule_version
+  FROM (
+    SELECT *, CASE WHEN m3 THEN p2 * 1.5 ELSE p2 END AS p3
+    FROM (SELECT *, CASE WHEN m2 THEN 840.0 ELSE p1 END AS p2
+          FROM (SELECT *, CASE WHEN m1 THEN 510.0 ELSE premium END AS p1 FROM cond))
+  )
+), results AS (
+  SELECT * FROM priced WHERE premium > 0
+)"""
+
+
+def with_ctes(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.records import region_code
 from rulestream.functions.time import DAY_MICROS, MINUTE_MICROS, utc_day
 from rulestream.operators.ordered import HOUR_MICROS, hour_bucket, neighbours, prefix_aggregates
-from rulestream.plans.common import POSITION, valid
+from rulestream.plans.common import PARSED_MESSAGES_CTE, POSITION, valid, with_ctes
 
 ORDER = ["timestamp", "partition", "offset"]
 
@@ -127,3 +127,68 @@ def daily_incident_rate_by_region(spark: SparkSession, base_dir: str) -> DataFra
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("hasIncident"), 1)).alias("incidents")
     )
     return g.withColumn("rate", F.col("incidents") / F.col("messages"))
+
+
+# Reference SQL for the reports above (DuckDB, tables as views).
+_VALID = with_ctes(PARSED_MESSAGES_CTE)
+
+KEYED_FACT_HISTORY_SQL = _VALID + """
+SELECT topic, "partition", "offset", insuranceId,
+       count(*) OVER w AS prior_messages,
+       count(*) FILTER (WHERE hasIncident) OVER w AS prior_incidents,
+       max(premium) OVER w AS prior_max_premium
+FROM valid_msg
+WINDOW w AS (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+REPEAT_INCIDENT_FLAG_SQL = _VALID + """
+SELECT * FROM (
+  SELECT topic, "partition", "offset", insuranceId,
+         count(*) FILTER (WHERE hasIncident) OVER (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset"
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_incidents
+  FROM valid_msg
+) WHERE prior_incidents >= 3
+"""
+
+ROLLING_INCIDENT_30D_SQL = _VALID + """
+SELECT m.topic, m."partition", m."offset", m.insuranceId,
+       (SELECT count(*) FROM valid_msg i
+        WHERE i.insuranceId = m.insuranceId AND i.hasIncident
+          AND i."timestamp" >= m."timestamp" - INTERVAL 30 DAY AND i."timestamp" < m."timestamp") AS incidents_30d
+FROM valid_msg m
+"""
+
+INCIDENT_COUNTS_PER_POLICY_SQL = _VALID + """
+SELECT insuranceId, count(*) AS messages, count(*) FILTER (WHERE hasIncident) AS incidents,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM valid_msg GROUP BY 1
+"""
+
+INCIDENT_BURST_ALERTS_SQL = _VALID + """
+SELECT insuranceId, CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS day, count(*) AS incidents,
+       min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM valid_msg WHERE hasIncident GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+QUOTE_SESSIONS_SQL = _VALID + """
+, g AS (
+  SELECT insuranceId, "timestamp", hasIncident,
+         CASE WHEN lag("timestamp") OVER w IS NULL
+                OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) >= 1800000000 THEN 1 ELSE 0 END AS start
+  FROM valid_msg WINDOW w AS (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset")
+), s AS (
+  SELECT *, sum(start) OVER (PARTITION BY insuranceId ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sid FROM g
+)
+SELECT insuranceId, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS messages,
+       count(*) FILTER (WHERE hasIncident) AS incidents
+FROM s GROUP BY insuranceId, sid
+"""
+
+DAILY_INCIDENT_RATE_BY_REGION_SQL = _VALID + """
+SELECT CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS day,
+       CASE WHEN length(trim(address, ' ' || chr(9) || chr(10) || chr(13))) >= 2
+            THEN upper(right(trim(address, ' ' || chr(9) || chr(10) || chr(13)), 2)) END AS region,
+       count(*) AS messages, count(*) FILTER (WHERE hasIncident) AS incidents,
+       (count(*) FILTER (WHERE hasIncident))::DOUBLE / count(*) AS rate
+FROM valid_msg GROUP BY 1, 2
+"""

@@ -28,6 +28,7 @@ from rulestream.plans.common import (
 )
 from rulestream.schema import BAND_RULESET
 from rulestream.sources.tables import read_table
+from rulestream.plans.common import PARSED_MESSAGES_CTE, PRICED_V4_CTE, with_ctes
 
 RESULT_COLUMNS = [
     *POSITION,
@@ -265,10 +266,10 @@ MAX_BANDS = 10_000
 
 def effective_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the age-band table in force, checked to be small enough to broadcast."""
-    eff = rs.effective_ruleset(spark, base_dir, BAND_RULESET)
-    bands = read_table(spark, base_dir, "rate_bands").filter(
-        (F.col("ruleset") == BAND_RULESET) & (F.col("version") == eff.version)
-    )
+    eff = rs.effective_releases(rs.validated_releases(spark, base_dir)).filter(F.col("ruleset") == BAND_RULESET).first()
+    bands = read_table(spark, base_dir, "rate_bands").filter(F.col("ruleset") == BAND_RULESET)
+    # With no valid release no band is in force, and every record keeps its premium.
+    bands = bands.filter(F.col("version") == eff["version"]) if eff is not None else bands.limit(0)
     if bands.limit(MAX_BANDS + 1).count() > MAX_BANDS:
         raise ValueError(f"decision table has more than {MAX_BANDS} bands")
     return bands
@@ -329,3 +330,167 @@ def backfill_with_release(
     )
     rows.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL for the reports above (DuckDB, tables as views).
+
+_PRICED = with_ctes(PARSED_MESSAGES_CTE, PRICED_V4_CTE)
+
+MAIN_RESULTS_SQL = _PRICED + """
+SELECT topic, "partition", "offset", name, age, hasIncident, address, insuranceId, premium, fired_rules, rule_version
+FROM results
+"""
+
+COUNT_RESULTS_SQL = _PRICED + """
+SELECT (SELECT count(*) FROM results) AS results, (SELECT count(*) FROM parsed WHERE NOT valid) AS quarantined
+"""
+
+PREMIUM_TOTALS_BY_REGION_SQL = _PRICED + """
+SELECT CASE WHEN length(trim(address, ' ' || chr(9) || chr(10) || chr(13))) >= 2
+            THEN upper(right(trim(address, ' ' || chr(9) || chr(10) || chr(13)), 2)) END AS region,
+       count(*) AS records,
+       sum(premium) FILTER (WHERE NOT isnan(premium)) AS premium_sum,
+       avg(premium) FILTER (WHERE NOT isnan(premium)) AS premium_avg
+FROM results GROUP BY 1
+"""
+
+HOURLY_PREMIUM_WINDOWS_SQL = _PRICED + """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, sum(premium) FILTER (WHERE NOT isnan(premium)) AS premium_sum
+FROM results GROUP BY 1, 2
+"""
+
+DAILY_RESULTS_BY_ROUTE_SQL = _PRICED + """
+SELECT CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS day, route, count(*) AS messages FROM (
+  SELECT "timestamp", 'invalid' AS route FROM parsed WHERE NOT valid
+  UNION ALL
+  SELECT "timestamp", CASE WHEN premium IS NULL THEN 'unpriced' WHEN premium > 0 THEN 'with_rules' ELSE 'without_rules' END
+  FROM priced
+) GROUP BY ALL
+"""
+
+TOP_POLICIES_SQL = _PRICED + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, insuranceId) AS INTEGER) AS rank, insuranceId, total, records
+FROM (SELECT insuranceId, sum(premium) FILTER (WHERE NOT isnan(premium)) AS total, count(*) AS records FROM results GROUP BY 1)
+ORDER BY total DESC NULLS LAST, insuranceId LIMIT 100
+"""
+
+PREMIUM_QUANTILES_SQL = _PRICED + """
+, v AS (SELECT premium FROM results WHERE NOT isnan(premium)),
+n AS (SELECT count(*) AS n FROM v),
+r AS (SELECT premium, row_number() OVER (ORDER BY premium) AS pos FROM v),
+q AS (SELECT CAST(unnest([0.5, 0.9, 0.99]) AS DOUBLE) AS q)
+SELECT q.q, (SELECT premium FROM r WHERE pos = CAST(ceil(CAST(q.q AS DECIMAL(12,6)) * n.n) AS BIGINT)) AS value, n.n
+FROM q, n
+"""
+
+RULE_CONFLICTS_SQL = _PRICED + """
+SELECT 'incident_load' AS rule_a, 'ceiling' AS rule_b, 'premium' AS "column", count(*) AS messages FROM priced
+WHERE list_contains(fired_rules, 'incident_load') AND list_contains(fired_rules, 'ceiling') HAVING count(*) > 0
+UNION ALL
+SELECT 'base_adult', 'incident_load', 'premium', count(*) FROM priced
+WHERE list_contains(fired_rules, 'base_adult') AND list_contains(fired_rules, 'incident_load') HAVING count(*) > 0
+UNION ALL
+SELECT 'base_young', 'incident_load', 'premium', count(*) FROM priced
+WHERE list_contains(fired_rules, 'base_young') AND list_contains(fired_rules, 'incident_load') HAVING count(*) > 0
+UNION ALL
+SELECT 'base_adult', 'ceiling', 'premium', count(*) FROM priced
+WHERE list_contains(fired_rules, 'base_adult') AND list_contains(fired_rules, 'ceiling') HAVING count(*) > 0
+UNION ALL
+SELECT 'base_young', 'ceiling', 'premium', count(*) FROM priced
+WHERE list_contains(fired_rules, 'base_young') AND list_contains(fired_rules, 'ceiling') HAVING count(*) > 0
+UNION ALL
+SELECT 'base_adult', 'base_young', 'premium', count(*) FROM priced
+WHERE list_contains(fired_rules, 'base_adult') AND list_contains(fired_rules, 'base_young') HAVING count(*) > 0
+"""
+
+UNMATCHED_RECORDS_SQL = _PRICED + """
+SELECT topic, "partition", "offset", insuranceId, age, hasIncident, premium FROM priced WHERE len(fired_rules) = 0
+"""
+
+# Chained firing of version 4: base rules first, then the incident load, and
+# the ceiling re-checked on the loaded premium.
+APPLY_RULES_CHAINED_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, s1 AS (
+  SELECT *, CASE WHEN age BETWEEN 26 AND 64 THEN 510.0 WHEN age BETWEEN 18 AND 25 THEN 840.0 ELSE premium END AS p1,
+         CASE WHEN age BETWEEN 26 AND 64 THEN ['base_adult'] WHEN age BETWEEN 18 AND 25 THEN ['base_young'] ELSE [] END AS f1
+  FROM valid_msg
+), s2 AS (
+  SELECT *, CASE WHEN hasIncident THEN p1 * 1.5 ELSE p1 END AS p2,
+         CASE WHEN hasIncident THEN list_append(f1, 'incident_load') ELSE f1 END AS f2
+  FROM s1
+)
+SELECT topic, "partition", "offset", age, hasIncident,
+       CASE WHEN p2 > 1100 THEN 1100.0 ELSE p2 END AS premium,
+       CASE WHEN p2 > 1100 THEN list_append(f2, 'ceiling') ELSE f2 END AS fired_rules
+FROM s2
+"""
+
+BROADCAST_RULE_MATCH_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, bands AS (SELECT * FROM rate_bands WHERE ruleset = 'base_rate' AND version = 1)
+SELECT m.topic, m."partition", m."offset", m.age, m.hasIncident, b.band_id, coalesce(b.base, m.premium) AS premium
+FROM valid_msg m LEFT JOIN bands b
+  ON b.age_lo <= m.age AND (b.age_hi IS NULL OR m.age <= b.age_hi) AND (b.incident IS NULL OR b.incident = m.hasIncident)
+"""
+
+INCIDENT_RATE_BY_BAND_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, bands AS (SELECT DISTINCT age_lo, age_hi FROM rate_bands WHERE ruleset = 'base_rate' AND version = 1)
+SELECT b.age_lo, b.age_hi, count(*) AS messages, count(*) FILTER (WHERE m.hasIncident) AS incidents,
+       (count(*) FILTER (WHERE m.hasIncident))::DOUBLE / count(*) AS rate
+FROM valid_msg m LEFT JOIN bands b ON b.age_lo <= m.age AND (b.age_hi IS NULL OR m.age <= b.age_hi)
+GROUP BY 1, 2
+"""
+
+# Versions 2 and 4 applied independently to every valid message.
+_V2_V4 = with_ctes(PARSED_MESSAGES_CTE) + """
+, v2a AS (
+  SELECT *, coalesce(age BETWEEN 26 AND 64, false) AS a1, coalesce(age BETWEEN 18 AND 25, false) AS a2,
+         coalesce(premium > 0 AND NOT hasIncident, false) AS a3, coalesce(hasIncident, false) AS a4,
+         coalesce(premium > 1000, false) AS a5,
+         coalesce(age BETWEEN 26 AND 64, false) AS b1, coalesce(age BETWEEN 18 AND 25, false) AS b2,
+         coalesce(hasIncident, false) AS b3, coalesce(premium > 1100, false) AS b4
+  FROM valid_msg
+), steps AS (
+  SELECT *,
+    CASE WHEN a5 THEN 1000.0 ELSE CASE WHEN a4 THEN o3 * 1.5 ELSE o3 END END AS premium_old,
+    list_filter([CASE WHEN a1 THEN 'base_adult' END, CASE WHEN a2 THEN 'base_young' END, CASE WHEN a3 THEN 'loyalty' END,
+                 CASE WHEN a4 THEN 'incident_load' END, CASE WHEN a5 THEN 'ceiling' END], lambda x: x IS NOT NULL) AS fired_old,
+    CASE WHEN b4 THEN 1100.0 ELSE CASE WHEN b3 THEN n2 * 1.5 ELSE n2 END END AS premium_new,
+    list_filter([CASE WHEN b1 THEN 'base_adult' END, CASE WHEN b2 THEN 'base_young' END,
+                 CASE WHEN b3 THEN 'incident_load' END, CASE WHEN b4 THEN 'ceiling' END], lambda x: x IS NOT NULL) AS fired_new
+  FROM (
+    SELECT *, CASE WHEN a3 THEN o2 - 40 ELSE o2 END AS o3, CASE WHEN b2 THEN 840.0 ELSE CASE WHEN b1 THEN 510.0 ELSE premium END END AS n2
+    FROM (SELECT *, CASE WHEN a2 THEN 820.0 ELSE CASE WHEN a1 THEN 510.0 ELSE premium END END AS o2 FROM v2a)
+  )
+)
+"""
+
+RELEASE_IMPACT_SUMMARY_SQL = _V2_V4 + """
+SELECT count(*) AS messages,
+       count(*) FILTER (WHERE premium_old IS DISTINCT FROM premium_new) AS changed,
+       count(*) FILTER (WHERE premium_old > 0) AS priced_old,
+       count(*) FILTER (WHERE premium_new > 0) AS priced_new,
+       sum(premium_old) FILTER (WHERE NOT isnan(premium_old)) AS sum_old,
+       sum(premium_new) FILTER (WHERE NOT isnan(premium_new)) AS sum_new
+FROM steps
+"""
+
+RULE_VERSION_IMPACT_SQL = _V2_V4 + """
+SELECT topic, "partition", "offset", insuranceId, premium_old, premium_new, fired_old, fired_new FROM steps
+WHERE premium_old IS DISTINCT FROM premium_new OR fired_old IS DISTINCT FROM fired_new
+"""
+
+BACKFILL_V2_SQL = _V2_V4 + """
+SELECT topic, "partition", "offset", insuranceId, premium_old AS premium, fired_old AS fired_rules, 2 AS rule_version
+FROM steps WHERE premium_old > 0
+"""
+
+PREMIUM_CHANGE_EVENTS_SQL = _PRICED + """
+, l AS (
+  SELECT *, lag(premium) OVER w AS prev, row_number() OVER w AS rn FROM priced
+  WINDOW w AS (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset")
+)
+SELECT topic, "partition", "offset", insuranceId, prev AS previous_premium, premium FROM l
+WHERE rn > 1 AND prev IS DISTINCT FROM premium
+"""

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates
 from rulestream.operators.rules import apply_rules
-from rulestream.plans.common import CLEANUP, POSITION, PRICING, effective, positive, valid
+from rulestream.plans.common import (
+    CLEANUP,
+    PARSED_MESSAGES_CTE,
+    POSITION,
+    PRICED_V4_CTE,
+    PRICING,
+    effective,
+    positive,
+    valid,
+    with_ctes,
+)
 from rulestream.schema import REQUIRED_FIELDS
 from rulestream.session import run_dir
 from rulestream.sources.tables import read_table
@@ -196,3 +206,112 @@ def enrich_with_register(spark: SparkSession, base_dir: str) -> DataFrame:
         *POSITION, "insuranceId", "premium", "book_premium", "book_updated_at",
         (F.col("premium") - F.col("book_premium")).alias("delta"),
     )
+
+
+# Reference SQL for the jobs above (DuckDB, tables as views).
+_BOOK_SNAPSHOT_CTE = """
+snap AS (
+  SELECT insuranceId, name, age, hasIncident, address, premium, updated_at,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM policy_book d WHERE d.insuranceId = b.insuranceId)) AS versions
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY insuranceId ORDER BY updated_at DESC, premium DESC NULLS LAST,
+                                 age DESC NULLS LAST, name DESC NULLS LAST, address DESC NULLS LAST) AS rk
+    FROM policy_book
+  ) b WHERE rk = 1
+)"""
+
+_LATEST_STATE_CTE = """
+latest AS (
+  SELECT insuranceId, name, age, hasIncident, address, premium, "timestamp", "partition", "offset" FROM (
+    SELECT *, row_number() OVER (PARTITION BY insuranceId ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rk
+    FROM valid_msg
+  ) WHERE rk = 1
+)"""
+
+POLICY_BOOK_SNAPSHOT_SQL = with_ctes(_BOOK_SNAPSHOT_CTE) + "SELECT * FROM snap"
+
+LATEST_POLICY_STATE_SQL = with_ctes(PARSED_MESSAGES_CTE, _LATEST_STATE_CTE) + "SELECT * FROM latest"
+
+BOOK_STREAM_RECONCILE_SQL = with_ctes(PARSED_MESSAGES_CTE, _BOOK_SNAPSHOT_CTE, _LATEST_STATE_CTE) + """
+SELECT coalesce(b.insuranceId, s.insuranceId) AS insuranceId,
+       CASE WHEN s.insuranceId IS NULL THEN 'book_only' WHEN b.insuranceId IS NULL THEN 'stream_only'
+            WHEN b.address IS DISTINCT FROM s.address OR b.age IS DISTINCT FROM s.age OR b.name IS DISTINCT FROM s.name
+            THEN 'mismatch' ELSE 'match' END AS status,
+       CASE WHEN s.insuranceId IS NULL OR b.insuranceId IS NULL THEN []::VARCHAR[]
+            ELSE list_filter([CASE WHEN b.address IS DISTINCT FROM s.address THEN 'address' END,
+                              CASE WHEN b.age IS DISTINCT FROM s.age THEN 'age' END,
+                              CASE WHEN b.name IS DISTINCT FROM s.name THEN 'name' END], lambda x: x IS NOT NULL) END AS mismatched
+FROM snap b FULL OUTER JOIN latest s ON b.insuranceId = s.insuranceId
+"""
+
+DORMANT_POLICIES_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+SELECT insuranceId, max(updated_at) AS last_updated FROM policy_book
+WHERE insuranceId NOT IN (SELECT insuranceId FROM valid_msg) GROUP BY 1
+"""
+
+UNKNOWN_POLICY_MESSAGES_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+SELECT topic, "partition", "offset", insuranceId, "timestamp" FROM valid_msg
+WHERE insuranceId NOT IN (SELECT insuranceId FROM policy_book)
+"""
+
+AGE_MISMATCH_SQL = with_ctes(PARSED_MESSAGES_CTE, _BOOK_SNAPSHOT_CTE) + """
+SELECT m.topic, m."partition", m."offset", m.insuranceId, m.age, s.age AS book_age
+FROM valid_msg m JOIN snap s ON s.insuranceId = m.insuranceId
+WHERE s.age IS NOT NULL AND abs(m.age - s.age) > 1
+"""
+
+ENRICH_WITH_REGISTER_SQL = with_ctes(PARSED_MESSAGES_CTE, PRICED_V4_CTE, _BOOK_SNAPSHOT_CTE) + """
+SELECT p.topic, p."partition", p."offset", p.insuranceId, p.premium, s.premium AS book_premium,
+       s.updated_at AS book_updated_at, p.premium - s.premium AS delta
+FROM priced p LEFT JOIN snap s ON s.insuranceId = p.insuranceId
+"""
+
+MERGE_POLICY_BOOK_SQL = with_ctes(PARSED_MESSAGES_CTE, _BOOK_SNAPSHOT_CTE, _LATEST_STATE_CTE) + """
+SELECT coalesce(s.insuranceId, b.insuranceId) AS insuranceId,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s.name ELSE b.name END AS name,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s.age ELSE b.age END AS age,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s.hasIncident ELSE b.hasIncident END AS hasIncident,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s.address ELSE b.address END AS address,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s.premium ELSE b.premium END AS premium,
+       CASE WHEN s.insuranceId IS NOT NULL THEN s."timestamp" ELSE b.updated_at END AS updated_at,
+       CASE WHEN s.insuranceId IS NOT NULL THEN 'stream' ELSE 'book' END AS source
+FROM snap b FULL OUTER JOIN latest s ON b.insuranceId = s.insuranceId
+"""
+
+POLICY_SCD2_HISTORY_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, c AS (
+  SELECT insuranceId, "timestamp", name, address, age,
+         CASE WHEN row_number() OVER w = 1
+                OR lag(name) OVER w IS DISTINCT FROM name OR lag(address) OVER w IS DISTINCT FROM address
+                OR lag(age) OVER w IS DISTINCT FROM age THEN 1 ELSE 0 END AS start,
+         "partition", "offset"
+  FROM valid_msg WINDOW w AS (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset")
+), v AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset") AS INTEGER) AS version_no
+  FROM c WHERE start = 1
+)
+SELECT insuranceId, version_no, name, address, age, "timestamp" AS valid_from,
+       lead("timestamp") OVER (PARTITION BY insuranceId ORDER BY version_no) AS valid_to
+FROM v
+"""
+
+BATCH_RULES_TO_TABLE_SQL = """
+WITH book AS (
+  SELECT * FROM policy_book
+  WHERE insuranceId IS NOT NULL AND age IS NOT NULL AND hasIncident IS NOT NULL AND premium IS NOT NULL
+), s AS (
+  SELECT *, coalesce(age BETWEEN 26 AND 64, false) AS m1, coalesce(age BETWEEN 18 AND 25, false) AS m2,
+         coalesce(hasIncident, false) AS m3, coalesce(premium > 1100, false) AS m4
+  FROM book
+), p AS (
+  SELECT *, CASE WHEN m2 THEN 840.0 ELSE CASE WHEN m1 THEN 510.0 ELSE premium END END AS p2 FROM s
+), q AS (
+  SELECT insuranceId, name, age, hasIncident, address,
+         CASE WHEN m4 THEN 1100.0 ELSE CASE WHEN m3 THEN p2 * 1.5 ELSE p2 END END AS premium, updated_at,
+         list_filter([CASE WHEN m1 THEN 'base_adult' END, CASE WHEN m2 THEN 'base_young' END,
+                      CASE WHEN m3 THEN 'incident_load' END, CASE WHEN m4 THEN 'ceiling' END], lambda x: x IS NOT NULL) AS fired_rules,
+         4 AS rule_version
+  FROM p
+)
+SELECT * FROM q WHERE premium > 0
+"""
