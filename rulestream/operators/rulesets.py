@@ -13,6 +13,7 @@ expressions. Everything that touches records stays distributed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException, ParseException
@@ -156,107 +157,122 @@ def distinct_releases(releases: DataFrame) -> DataFrame:
     return releases.dropDuplicates(["seq"])
 
 
-def _expression_issues(spark: SparkSession, rulebook: DataFrame, versions: DataFrame) -> DataFrame:
-    """(ruleset, version, reason) for every rule expression that fails a check.
+# Size guards for the control tables brought to the driver.
+MAX_RELEASES = 100_000
+MAX_BANDS = 10_000
 
-    Only the rules of released versions are checked. Each distinct expression is
-    analysed once; the table of rule texts is bounded by ``MAX_RULES``.
-    """
-    rules = rulebook.join(versions, ["ruleset", "version"], "left_semi").select(
-        "ruleset", "version", "condition", "actions"
-    )
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} released rules; refusing to compile")
-    issues = set()
-    for r in rows:
-        for code in rule_codes(spark, r["condition"], dict(r["actions"] or {})):
-            issues.add((r["ruleset"], r["version"], code))
-    schema = "ruleset string, version int, reason string"
-    return spark.createDataFrame(sorted(issues), schema)
-
-
-def _band_issues(bands: DataFrame) -> DataFrame:
-    """(ruleset, version, reason) for band tables with duplicate ids or overlaps.
-
-    Overlap is found with one sorted sweep per (version, incident value): a band
-    overlaps an earlier-starting band exactly when its lower bound is at or
-    below the highest upper bound seen so far. No pairs are formed.
-    """
-    dup = (
-        bands.groupBy("ruleset", "version", "band_id")
-        .count()
-        .filter("count > 1")
-        .select("ruleset", "version", F.lit(DUPLICATE_RULE_ID).alias("reason"))
-    )
-    big = F.lit(2**62).cast("bigint")
-    per_value = bands.withColumn(
-        "inc", F.explode(F.when(F.col("incident").isNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array("incident")))
-    ).withColumn("hi", F.coalesce("age_hi", big))
-    w = (
-        Window.partitionBy("ruleset", "version", "inc")
-        .orderBy("age_lo", "hi", "band_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    overlap = (
-        per_value.withColumn("seen_hi", F.max("hi").over(w))
-        .filter(F.col("age_lo") <= F.col("seen_hi"))
-        .select("ruleset", "version", F.lit(BAND_OVERLAP).alias("reason"))
-    )
-    return dup.unionByName(overlap)
+VALIDATION_SCHEMA = "ruleset string, seq bigint, version int, valid boolean, reasons array<string>"
 
 
-def validate_releases(
-    spark: SparkSession, releases: DataFrame, rulebook: DataFrame, bands: DataFrame
-) -> DataFrame:
-    """Whether each published release names a usable rule-set version.
+def _bounded(df: DataFrame, limit: int, what: str) -> list:
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} {what}; refusing to bring them to the driver")
+    return rows
 
-    One row per distinct seq: ``ruleset, seq, version, valid, reasons``, where
-    reasons is the sorted set of rejection codes. Names match exactly.
+
+def _bands_overlap(bands: list) -> bool:
+    """True when two bands share an age for some incident value (sorted sweep, no pairs)."""
+    for value in (False, True):
+        covering = sorted(
+            (b["age_lo"], b["age_hi"] if b["age_hi"] is not None else 2**62)
+            for b in bands
+            if b["incident"] is None or b["incident"] == value
+        )
+        reach = None
+        for lo, hi in covering:
+            if reach is not None and lo <= reach:
+                return True
+            reach = hi if reach is None else max(reach, hi)
+    return False
+
+
+@dataclass(frozen=True)
+class ReleaseState:
+    """Every published release with its validation result, and the released rules."""
+
+    checks: tuple[tuple[str, int, int, bool, tuple[str, ...]], ...]
+    rules: dict
+
+    def effective(self, name: str) -> tuple[int, int] | None:
+        """(seq, version) of the release in force for ``name``, or None."""
+        good = [(seq, version) for ruleset, seq, version, valid, _ in self.checks if ruleset == name and valid]
+        return max(good) if good else None
+
+    def ruleset(self, name: str) -> RuleSet:
+        eff = self.effective(name)
+        if eff is None:
+            raise ValueError(f"rule set {name!r} has no valid release")
+        seq, version = eff
+        return _ruleset_from_rows(name, version, self.rules.get((name, version), []), seq)
+
+
+def check_releases(spark: SparkSession, releases: DataFrame, rulebook: DataFrame, bands: DataFrame) -> ReleaseState:
+    """Validate every published release.
+
+    The release log, the rules of released versions and the released band
+    tables are control data written by people; each is brought to the driver
+    with a size guard, because the rules must be compiled there anyway and
+    every expression is checked by Spark's parser and analyzer.
     """
-    rel = distinct_releases(releases).select("ruleset", "seq", "version")
-    versions = rel.select("ruleset", "version").distinct()
-    book_versions = versions.filter(F.col("ruleset") != BAND_RULESET)
-    band_versions = versions.filter(F.col("ruleset") == BAND_RULESET)
-
-    rule_rows = rulebook.filter(F.col("ruleset") != BAND_RULESET).select("ruleset", "version", "rule_id")
-    band_rows = bands.filter(F.col("ruleset") == BAND_RULESET).select(
-        "ruleset", "version", F.col("band_id").alias("rule_id")
-    )
-    present = rule_rows.unionByName(band_rows).select("ruleset", "version").distinct()
-    no_rules = versions.join(present, ["ruleset", "version"], "left_anti").select(
-        "ruleset", "version", F.lit(NO_RULES).alias("reason")
-    )
-    dup_rules = (
-        rule_rows.join(book_versions, ["ruleset", "version"], "left_semi")
-        .groupBy("ruleset", "version", "rule_id")
-        .count()
-        .filter("count > 1")
-        .select("ruleset", "version", F.lit(DUPLICATE_RULE_ID).alias("reason"))
-    )
-    band_issues = _band_issues(bands.join(band_versions, ["ruleset", "version"], "left_semi"))
-    expr_issues = _expression_issues(
-        spark, rulebook.filter(F.col("ruleset") != BAND_RULESET), book_versions
-    )
-    issues = no_rules.unionByName(dup_rules).unionByName(band_issues).unionByName(expr_issues)
-    reasons = issues.groupBy("ruleset", "version").agg(
-        F.array_sort(F.collect_set("reason")).alias("reasons")
-    )
-    return (
-        rel.join(reasons, ["ruleset", "version"], "left")
-        .select(
-            "ruleset",
-            "seq",
-            "version",
-            F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"),
+    # The three reads are independent small jobs; running them side by side
+    # keeps release resolution short for every job that needs it.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rel_f = pool.submit(
+            _bounded, distinct_releases(releases).select("ruleset", "seq", "version"), MAX_RELEASES, "releases"
+        )
+        rules_f = pool.submit(
+            _bounded,
+            rulebook.filter(F.col("ruleset") != BAND_RULESET).select(
+                "ruleset", "version", "rule_id", "priority", "condition", "actions"
+            ),
+            MAX_RULES,
+            "rules",
         )
-        .withColumn("valid", F.size("reasons") == 0)
-        .select("ruleset", "seq", "version", "valid", "reasons")
+        bands_f = pool.submit(
+            _bounded,
+            bands.filter(F.col("ruleset") == BAND_RULESET).select(
+                "ruleset", "version", "band_id", "age_lo", "age_hi", "incident"
+            ),
+            MAX_BANDS,
+            "bands",
+        )
+        rel, all_rules, all_bands = rel_f.result(), rules_f.result(), bands_f.result()
+    versions = {(r["ruleset"], r["version"]) for r in rel}
+    rule_rows = [r for r in all_rules if (r["ruleset"], r["version"]) in versions]
+    band_rows = [b for b in all_bands if (b["ruleset"], b["version"]) in versions]
+    rules: dict = {}
+    for r in rule_rows:
+        rules.setdefault((r["ruleset"], r["version"]), []).append(r)
+    band_sets: dict = {}
+    for b in band_rows:
+        band_sets.setdefault((b["ruleset"], b["version"]), []).append(b)
+
+    reasons: dict = {}
+    for key in versions:
+        codes: set[str] = set()
+        rows = band_sets.get(key, []) if key[0] == BAND_RULESET else rules.get(key, [])
+        if not rows:
+            codes.add(NO_RULES)
+        ids = [r["band_id"] if key[0] == BAND_RULESET else r["rule_id"] for r in rows]
+        if len(ids) != len(set(ids)):
+            codes.add(DUPLICATE_RULE_ID)
+        if key[0] == BAND_RULESET:
+            if _bands_overlap(rows):
+                codes.add(BAND_OVERLAP)
+        else:
+            for r in rows:
+                codes |= rule_codes(spark, r["condition"], dict(r["actions"] or {}))
+        reasons[key] = tuple(sorted(codes))
+    checks = tuple(
+        (r["ruleset"], int(r["seq"]), int(r["version"]), not reasons[(r["ruleset"], r["version"])], reasons[(r["ruleset"], r["version"])])
+        for r in sorted(rel, key=lambda r: r["seq"])
     )
+    return ReleaseState(checks, rules)
 
 
-def validated_releases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_releases(
+def release_state(spark: SparkSession, base_dir: str) -> ReleaseState:
+    return check_releases(
         spark,
         read_table(spark, base_dir, "rule_releases"),
         read_table(spark, base_dir, "rulebook"),
@@ -264,6 +280,21 @@ def validated_releases(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def validate_releases(spark: SparkSession, releases: DataFrame, rulebook: DataFrame, bands: DataFrame) -> DataFrame:
+    """Whether each published release names a usable rule-set version.
+
+    One row per distinct seq: ``ruleset, seq, version, valid, reasons``, where
+    reasons is the sorted set of rejection codes. Names match exactly.
+    """
+    state = check_releases(spark, releases, rulebook, bands)
+    return spark.createDataFrame([(a, b, c, d, list(e)) for a, b, c, d, e in state.checks], VALIDATION_SCHEMA)
+
+
+def validated_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = release_state(spark, base_dir)
+    return spark.createDataFrame([(a, b, c, d, list(e)) for a, b, c, d, e in state.checks], VALIDATION_SCHEMA)
+
+
 def effective_releases(validated: DataFrame) -> DataFrame:
     """The release in force per rule set: the highest valid seq."""
     w = Window.partitionBy("ruleset").orderBy(F.col("seq").desc())
@@ -337,27 +368,13 @@ def release_audit(validated: DataFrame, releases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def load_ruleset(rulebook: DataFrame, name: str, version: int, seq: int | None = None) -> RuleSet:
-    """The rules of one rule-set version, in firing order."""
-    rows = (
-        rulebook.filter((F.col("ruleset") == name) & (F.col("version") == version))
-        .select("rule_id", "priority", "condition", "actions")
-        .limit(MAX_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {name} v{version} has more than {MAX_RULES} rules")
+def _ruleset_from_rows(name: str, version: int, rows: list, seq: int | None = None) -> RuleSet:
     # Exact copies of a rule row are one rule; a release with two different
     # rules under one id is rejected by validation instead.
     rules = firing_order(
         list(
             {
-                Rule(
-                    r["rule_id"],
-                    int(r["priority"]),
-                    r["condition"],
-                    tuple(sorted((r["actions"] or {}).items())),
-                )
+                Rule(r["rule_id"], int(r["priority"]), r["condition"], tuple(sorted((r["actions"] or {}).items())))
                 for r in rows
             }
         )
@@ -366,23 +383,30 @@ def load_ruleset(rulebook: DataFrame, name: str, version: int, seq: int | None =
     return RuleSet(name, int(version), tuple(rules), seq, written)
 
 
+def load_ruleset(rulebook: DataFrame, name: str, version: int, seq: int | None = None) -> RuleSet:
+    """The rules of one rule-set version, in firing order."""
+    rows = _bounded(
+        rulebook.filter((F.col("ruleset") == name) & (F.col("version") == version)).select(
+            "rule_id", "priority", "condition", "actions"
+        ),
+        MAX_RULES,
+        f"rules in {name} v{version}",
+    )
+    return _ruleset_from_rows(name, version, rows, seq)
+
+
 def require_valid(spark: SparkSession, base_dir: str, name: str, version: int) -> None:
     """Refuse a rule-set version that would be rejected if it were released."""
-    rulebook = read_table(spark, base_dir, "rulebook")
-    releases = spark.createDataFrame(
-        [(name, -1, int(version))], "ruleset string, seq bigint, version int"
-    ).withColumn("published_at", F.current_timestamp()).withColumn("published_by", F.lit(None).cast("string"))
-    row = validate_releases(spark, releases, rulebook, read_table(spark, base_dir, "rate_bands")).first()
-    if not row["valid"]:
-        raise ValueError(f"rule set {name} version {version} is invalid: {list(row['reasons'])}")
+    releases = spark.createDataFrame([(name, -1, int(version))], "ruleset string, seq bigint, version int")
+    state = check_releases(spark, releases, read_table(spark, base_dir, "rulebook"), read_table(spark, base_dir, "rate_bands"))
+    _, _, _, ok, reasons = state.checks[0]
+    if not ok:
+        raise ValueError(f"rule set {name} version {version} is invalid: {list(reasons)}")
 
 
 def effective_ruleset(spark: SparkSession, base_dir: str, name: str) -> RuleSet:
     """The release of ``name`` in force now, loaded for application."""
-    eff = effective_releases(validated_releases(spark, base_dir)).filter(F.col("ruleset") == name).first()
-    if eff is None:
-        raise ValueError(f"rule set {name!r} has no valid release")
-    return load_ruleset(read_table(spark, base_dir, "rulebook"), name, eff["version"], eff["seq"])
+    return release_state(spark, base_dir).ruleset(name)
 
 
 def current_rules(validated: DataFrame, rulebook: DataFrame) -> DataFrame:

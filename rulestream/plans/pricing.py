@@ -185,10 +185,8 @@ def rule_version_impact(spark: SparkSession, base_dir: str, name: str = PRICING,
 
 def rule_fire_counts(spark: SparkSession, base_dir: str, name: str = PRICING) -> DataFrame:
     """Per released valid version, how many valid messages each rule fires on."""
-    validated = rs.validated_releases(spark, base_dir)
-    versions = sorted(
-        {r["version"] for r in validated.filter((F.col("ruleset") == name) & F.col("valid")).select("version").distinct().collect()}
-    )
+    state = rs.release_state(spark, base_dir)
+    versions = sorted({version_ for ruleset, _seq, version_, ok, _r in state.checks if ruleset == name and ok})
     rulesets = {f"v{v}": version(spark, base_dir, name, v) for v in versions}
     c = apply_versions(valid(spark, base_dir), rulesets, ["premium"])
     aggs = [F.count(F.lit(1)).alias("messages")]
@@ -233,7 +231,8 @@ def apply_rules_chained_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ruleset_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleanup, then pricing, then surcharge, each on the previous stage's record."""
-    stages = [effective(spark, base_dir, n) for n in (CLEANUP, PRICING, SURCHARGE)]
+    state = rs.release_state(spark, base_dir)
+    stages = [state.ruleset(n) for n in (CLEANUP, PRICING, SURCHARGE)]
     df = valid(spark, base_dir)
     for i, ruleset in enumerate(stages):
         df = apply_rules(df, ruleset, fired_col=f"__fired{i}", version_col=None)
@@ -266,10 +265,10 @@ MAX_BANDS = 10_000
 
 def effective_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the age-band table in force, checked to be small enough to broadcast."""
-    eff = rs.effective_releases(rs.validated_releases(spark, base_dir)).filter(F.col("ruleset") == BAND_RULESET).first()
+    eff = rs.release_state(spark, base_dir).effective(BAND_RULESET)
     bands = read_table(spark, base_dir, "rate_bands").filter(F.col("ruleset") == BAND_RULESET)
     # With no valid release no band is in force, and every record keeps its premium.
-    bands = bands.filter(F.col("version") == eff["version"]) if eff is not None else bands.limit(0)
+    bands = bands.filter(F.col("version") == eff[1]) if eff is not None else bands.limit(0)
     if bands.limit(MAX_BANDS + 1).count() > MAX_BANDS:
         raise ValueError(f"decision table has more than {MAX_BANDS} bands")
     return bands

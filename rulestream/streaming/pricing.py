@@ -32,7 +32,7 @@ from rulestream.operators.dedupe import retry_flags
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.pricing import route_column
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
-from rulestream.sources.tables import parse_messages, read_table
+from rulestream.sources.tables import parse_messages, read_table, spread
 from rulestream.streaming.sinks import document_key, write_batch
 
 PRICING = "pricing"
@@ -144,6 +144,7 @@ class PricingStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = spread(batch)
         if self.dedupe_minutes:
             batch = self._drop_retries(spark, batch, batch_id)
         parsed = parse_messages(batch).persist()
