@@ -493,3 +493,86 @@ PREMIUM_CHANGE_EVENTS_SQL = _PRICED + """
 SELECT topic, "partition", "offset", insuranceId, prev AS previous_premium, premium FROM l
 WHERE rn > 1 AND prev IS DISTINCT FROM premium
 """
+
+
+# Pricing as published: version 1 until seq 4 took effect, version 2 (seq 4,
+# then seq 7 after the broken seq 6) until seq 10, version 4 from then on.
+STREAM_RULES_AS_PUBLISHED_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, spans AS (
+  SELECT * FROM (VALUES
+    (1::BIGINT, 1, TIMESTAMPTZ '2026-02-20 00:00:00+00', TIMESTAMPTZ '2026-03-10 09:30:00+00'),
+    (4::BIGINT, 2, TIMESTAMPTZ '2026-03-10 09:30:00+00', TIMESTAMPTZ '2026-03-18 14:25:00+00'),
+    (7::BIGINT, 2, TIMESTAMPTZ '2026-03-18 14:25:00+00', TIMESTAMPTZ '2026-03-25 17:45:00+00'),
+    (10::BIGINT, 4, TIMESTAMPTZ '2026-03-25 17:45:00+00', NULL)
+  ) AS t(release_seq, rule_version, valid_from, valid_to)
+), m AS (
+  SELECT v.*, s.release_seq, s.rule_version FROM valid_msg v
+  JOIN spans s ON v."timestamp" >= s.valid_from AND (s.valid_to IS NULL OR v."timestamp" < s.valid_to)
+), c AS (
+  SELECT *,
+    -- version 1: base_adult, base_senior, base_young, incident_load, ceiling at 1000
+    coalesce(age BETWEEN 26 AND 59, false) AS v1a, coalesce(age BETWEEN 60 AND 84, false) AS v1s,
+    coalesce(age BETWEEN 18 AND 25, false) AS v1y,
+    -- version 2: base_adult, base_young, loyalty, incident_load, ceiling at 1000
+    coalesce(age BETWEEN 26 AND 64, false) AS v2a, coalesce(age BETWEEN 18 AND 25, false) AS v2y,
+    coalesce(premium > 0 AND NOT hasIncident, false) AS v2l,
+    -- version 4: base_adult, base_young, incident_load, ceiling at 1100
+    coalesce(hasIncident, false) AS inc, coalesce(premium > 1000, false) AS c1000, coalesce(premium > 1100, false) AS c1100
+  FROM m
+), p AS (
+  SELECT *,
+    CASE rule_version
+      WHEN 1 THEN CASE WHEN v1y THEN 820.0 WHEN v1s THEN 690.0 WHEN v1a THEN 480.0 ELSE premium END
+      WHEN 2 THEN (CASE WHEN v2y THEN 820.0 WHEN v2a THEN 510.0 ELSE premium END) - CASE WHEN v2l THEN 40 ELSE 0 END
+      ELSE CASE WHEN v2y THEN 840.0 WHEN v2a THEN 510.0 ELSE premium END END AS base
+  FROM c
+), q AS (
+  SELECT *,
+    CASE WHEN (rule_version < 4 AND c1000) THEN 1000.0 WHEN (rule_version = 4 AND c1100) THEN 1100.0
+         WHEN inc THEN base * 1.5 ELSE base END AS final,
+    list_filter(CASE rule_version
+      WHEN 1 THEN [CASE WHEN v1a THEN 'base_adult' END, CASE WHEN v1s THEN 'base_senior' END, CASE WHEN v1y THEN 'base_young' END,
+                   CASE WHEN inc THEN 'incident_load' END, CASE WHEN c1000 THEN 'ceiling' END]
+      WHEN 2 THEN [CASE WHEN v2a THEN 'base_adult' END, CASE WHEN v2y THEN 'base_young' END, CASE WHEN v2l THEN 'loyalty' END,
+                   CASE WHEN inc THEN 'incident_load' END, CASE WHEN c1000 THEN 'ceiling' END]
+      ELSE [CASE WHEN v2a THEN 'base_adult' END, CASE WHEN v2y THEN 'base_young' END,
+            CASE WHEN inc THEN 'incident_load' END, CASE WHEN c1100 THEN 'ceiling' END] END, lambda x: x IS NOT NULL) AS fired_rules
+  FROM p
+)
+SELECT topic, "partition", "offset", insuranceId, age, hasIncident, final AS premium, fired_rules, release_seq, rule_version
+FROM q WHERE final > 0
+"""
+
+# Cleanup v1, then pricing v4, then surcharge v1, each on the previous stage's record.
+RULESET_CHAIN_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, c0 AS (
+  SELECT *, name IS NOT NULL AS t1, address IS NOT NULL AS t2, coalesce(age < 0 OR age > 120, false) AS t3 FROM valid_msg
+), c1 AS (
+  SELECT topic, "partition", "offset", hasIncident,
+         CASE WHEN t1 THEN trim(regexp_replace(name, '\s+', ' ', 'g')) ELSE name END AS name,
+         CASE WHEN t2 THEN upper(trim(regexp_replace(address, '\s+', ' ', 'g'))) ELSE address END AS address,
+         CASE WHEN t3 THEN NULL ELSE age END AS age,
+         CASE WHEN t3 THEN 0.0 ELSE premium END AS premium,
+         list_filter([CASE WHEN t1 THEN 'trim_name' END, CASE WHEN t2 THEN 'upper_address' END,
+                      CASE WHEN t3 THEN 'age_sanity' END], lambda x: x IS NOT NULL) AS f1
+  FROM c0
+), c2 AS (
+  SELECT *, coalesce(age BETWEEN 26 AND 64, false) AS m1, coalesce(age BETWEEN 18 AND 25, false) AS m2,
+         coalesce(hasIncident, false) AS m3, coalesce(premium > 1100, false) AS m4 FROM c1
+), c3 AS (
+  SELECT topic, "partition", "offset", name, address, age,
+         CASE WHEN m4 THEN 1100.0 ELSE
+           CASE WHEN m3 THEN (CASE WHEN m2 THEN 840.0 WHEN m1 THEN 510.0 ELSE premium END) * 1.5
+                ELSE (CASE WHEN m2 THEN 840.0 WHEN m1 THEN 510.0 ELSE premium END) END END AS premium,
+         list_concat(f1, list_filter([CASE WHEN m1 THEN 'base_adult' END, CASE WHEN m2 THEN 'base_young' END,
+                      CASE WHEN m3 THEN 'incident_load' END, CASE WHEN m4 THEN 'ceiling' END], lambda x: x IS NOT NULL)) AS f2
+  FROM c2
+), c4 AS (
+  SELECT *, coalesce(address LIKE '%, KL', false) AS k, coalesce(address LIKE '%, OH', false) AS o FROM c3
+)
+SELECT topic, "partition", "offset", name, address, age,
+       premium + CASE WHEN k THEN 60 ELSE 0 END + CASE WHEN o THEN 35 ELSE 0 END AS premium,
+       list_concat(f2, list_filter([CASE WHEN k THEN 'region_kl' END, CASE WHEN o THEN 'region_oh' END], lambda x: x IS NOT NULL)) AS fired_rules,
+       [1, 4, 1] AS versions
+FROM c4
+"""
