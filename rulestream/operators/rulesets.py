@@ -140,6 +140,45 @@ def check_expression(spark: SparkSession, text: str | None, role: str, target: s
     return _CHECK_CACHE[key]
 
 
+def _version_is_clean(spark: SparkSession, rows: list) -> bool:
+    """Check all expressions of one version with a single analysis and one probe.
+
+    Most released versions are valid, so this is the usual path; any failure
+    sends the caller to the per-expression checks that name the reason.
+    """
+    entries = []
+    for r in rows:
+        if r["condition"] is not None:
+            entries.append(("condition", r["condition"], None))
+        for target, text in (r["actions"] or {}).items():
+            entries.append(("action", text, target))
+    if all((role, text, target) in _CHECK_CACHE for role, text, target in entries):
+        return not any(_CHECK_CACHE[(role, text, target)] for role, text, target in entries)
+    if any(role == "action" and (target not in RECORD_TYPES or text is None) for role, text, target in entries):
+        return False
+    records = _record_frame(spark)
+    try:
+        cols = []
+        for i, (role, text, target) in enumerate(entries):
+            e = F.expr(text)
+            cols.append((e.cast(RECORD_TYPES[target]) if role == "action" else e).alias(f"e{i}"))
+        if not cols:
+            return True
+        schema = records.select(*cols).schema
+        for (role, _text, _target), fld in zip(entries, schema.fields):
+            if role == "condition" and not isinstance(fld.dataType, (T.BooleanType, T.NullType)):
+                return False
+        probe = F.col("__probe_id").isNull()
+        for c in cols:
+            probe = probe | c.isNotNull()
+        records.limit(0).join(records.sparkSession.range(0).withColumnRenamed("id", "__probe_id"), probe).schema
+    except (ParseException, AnalysisException):
+        return False
+    for key in entries:
+        _CHECK_CACHE[key] = frozenset()
+    return True
+
+
 def rule_codes(spark: SparkSession, condition: str | None, actions: dict[str, str | None]) -> set[str]:
     codes = set(check_expression(spark, condition, "condition"))
     for target, text in (actions or {}).items():
@@ -260,7 +299,7 @@ def check_releases(spark: SparkSession, releases: DataFrame, rulebook: DataFrame
         if key[0] == BAND_RULESET:
             if _bands_overlap(rows):
                 codes.add(BAND_OVERLAP)
-        else:
+        elif rows and not _version_is_clean(spark, rows):
             for r in rows:
                 codes |= rule_codes(spark, r["condition"], dict(r["actions"] or {}))
         reasons[key] = tuple(sorted(codes))
