@@ -549,8 +549,8 @@ RULESET_CHAIN_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
   SELECT *, name IS NOT NULL AS t1, address IS NOT NULL AS t2, coalesce(age < 0 OR age > 120, false) AS t3 FROM valid_msg
 ), c1 AS (
   SELECT topic, "partition", "offset", hasIncident,
-         CASE WHEN t1 THEN trim(regexp_replace(name, '\s+', ' ', 'g')) ELSE name END AS name,
-         CASE WHEN t2 THEN upper(trim(regexp_replace(address, '\s+', ' ', 'g'))) ELSE address END AS address,
+         CASE WHEN t1 THEN trim(regexp_replace(name, '\\s+', ' ', 'g')) ELSE name END AS name,
+         CASE WHEN t2 THEN upper(trim(regexp_replace(address, '\\s+', ' ', 'g'))) ELSE address END AS address,
          CASE WHEN t3 THEN NULL ELSE age END AS age,
          CASE WHEN t3 THEN 0.0 ELSE premium END AS premium,
          list_filter([CASE WHEN t1 THEN 'trim_name' END, CASE WHEN t2 THEN 'upper_address' END,
