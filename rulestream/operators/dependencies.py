@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulestream.operators.rulesets import MAX_RULES
+from rulestream.operators.rulesets import MAX_RULES, expected_failures
 from rulestream.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from rulestream.session import work_root
 
@@ -23,6 +23,11 @@ def columns_read(spark: SparkSession, text: str | None) -> frozenset[str]:
         return frozenset()
     if text in _READS:
         return _READS[text]
+    with expected_failures():
+        return _columns_read(spark, text)
+
+
+def _columns_read(spark: SparkSession, text: str) -> frozenset[str]:
     records = spark.createDataFrame([], RECORD_SCHEMA)
     try:
         expr = F.expr(text)

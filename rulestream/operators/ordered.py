@@ -27,6 +27,12 @@ def offset_bucket(offset: str = "offset") -> Column:
     return F.floor(F.col(offset) / F.lit(OFFSET_BLOCK))
 
 
+def with_bucket(df: DataFrame, name: str, bucket: Column) -> DataFrame:
+    """Add the bucket column once; every later step partitions on the same column,
+    so Spark reuses the (key, bucket) partitioning instead of shuffling again."""
+    return df.withColumn(name, bucket)
+
+
 def _by_key(key: list[str]):
     return Window.partitionBy(*key) if key else Window
 
@@ -49,17 +55,18 @@ def prefix_aggregates(
     df: DataFrame,
     key: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: str,
     aggs: dict[str, tuple[str, Column]],
 ) -> DataFrame:
     """Add aggregates over each row's strictly earlier rows of the same key.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of count,
-    sum, max, min. ``bucket`` must not decrease along ``order``. Counts and sums
-    of no rows are 0; max and min of no rows are null.
+    sum, max, min. ``bucket`` names a column that must not decrease along
+    ``order`` (see ``with_bucket``). Counts and sums of no rows are 0; max and
+    min of no rows are null.
     """
-    b = "__bucket"
-    data = df.withColumn(b, bucket)
+    b = bucket
+    data = df
     inside = Window.partitionBy(*key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for name, (kind, col) in aggs.items():
         data = data.withColumn(f"__in_{name}", _agg(kind, col).over(inside))
@@ -80,14 +87,14 @@ def prefix_aggregates(
     out = data.join(before, [*key, b], "left")
     for name, (kind, _c) in aggs.items():
         out = out.withColumn(name, _merge(kind, F.col(f"__in_{name}"), F.col(f"__pre_{name}")))
-    return out.drop(b, *[c for c in out.columns if c.startswith("__in_") or c.startswith("__pre_")])
+    return out.drop(*[c for c in out.columns if c.startswith("__in_") or c.startswith("__pre_")])
 
 
 def neighbours(
     df: DataFrame,
     key: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: str,
     values: list[str],
     *,
     previous: bool = True,
@@ -97,10 +104,11 @@ def neighbours(
 
     Within a bucket this is ``lag``/``lead``; the first (last) row of a bucket
     takes the last (first) row of the nearest earlier (later) non-empty bucket.
-    Also adds ``has_prev`` / ``has_next``.
+    Also adds ``has_prev`` / ``has_next``. ``bucket`` names a column as for
+    ``prefix_aggregates``.
     """
-    b = "__bucket"
-    data = df.withColumn(b, bucket)
+    b = bucket
+    data = df
     w = Window.partitionBy(*key, b).orderBy(*order)
     data = data.withColumn("__rn", F.row_number().over(w)).withColumn(
         "__cnt", F.count(F.lit(1)).over(Window.partitionBy(*key, b))

@@ -13,6 +13,8 @@ expressions. Everything that touches records stays distributed.
 
 from __future__ import annotations
 
+import contextlib
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -73,6 +75,20 @@ def firing_order(rules: list[Rule]) -> list[Rule]:
 _CHECK_CACHE: dict[tuple[str, str, str | None], frozenset[str]] = {}
 
 
+@contextlib.contextmanager
+def expected_failures():
+    """Keep PySpark from logging, as errors, the analysis failures a check provokes on purpose."""
+    loggers = [logging.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    levels = [lg.level for lg in loggers]
+    for lg in loggers:
+        lg.setLevel(logging.CRITICAL + 1)
+    try:
+        yield
+    finally:
+        for lg, level in zip(loggers, levels):
+            lg.setLevel(level)
+
+
 def _record_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RECORD_SCHEMA)
 
@@ -88,6 +104,12 @@ def _analysis_codes(exc: Exception) -> set[str]:
 
 
 def check_expression(spark: SparkSession, text: str | None, role: str, target: str | None = None) -> frozenset[str]:
+    """Rejection codes for one rule expression (see ``_check_expression``)."""
+    with expected_failures():
+        return _check_expression(spark, text, role, target)
+
+
+def _check_expression(spark: SparkSession, text: str | None, role: str, target: str | None = None) -> frozenset[str]:
     """Rejection codes for one rule expression.
 
     ``role`` is ``'condition'`` or ``'action'``; an action also names the column
@@ -141,6 +163,12 @@ def check_expression(spark: SparkSession, text: str | None, role: str, target: s
 
 
 def _version_is_clean(spark: SparkSession, rows: list) -> bool:
+    """All expressions of one version pass (see ``_check_version``)."""
+    with expected_failures():
+        return _check_version(spark, rows)
+
+
+def _check_version(spark: SparkSession, rows: list) -> bool:
     """Check all expressions of one version with a single analysis and one probe.
 
     Most released versions are valid, so this is the usual path; any failure

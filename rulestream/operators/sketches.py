@@ -67,16 +67,10 @@ def heavy_hitters(df: DataFrame, column: str, *, share: float, error: float) ->
     """
     k = math.ceil(1.0 / error)
     summaries = frequency_summaries(df, column, k)
-    totals = summaries.filter("is_total").agg(F.sum("n").alias("total")).withColumn("__one", F.lit(1))
-    counts = (
-        summaries.filter(~F.col("is_total"))
-        .groupBy("value")
-        .agg(F.sum("n").alias("messages"))
-        .withColumn("__one", F.lit(1))
-    )
+    totals = summaries.filter("is_total").agg(F.sum("n").alias("total"))
+    counts = summaries.filter(~F.col("is_total")).groupBy("value").agg(F.sum("n").alias("messages"))
     threshold = (F.lit(share) - F.lit(1.0) / F.lit(k + 1)) * F.col("total")
-    return (
-        counts.join(F.broadcast(totals), "__one")
-        .filter(F.col("messages") >= threshold)
-        .select(F.col("value").alias(column), "messages")
+    # The threshold comes from the one-row total, joined as a range condition.
+    return counts.join(F.broadcast(totals), F.col("messages") >= threshold).select(
+        F.col("value").alias(column), "messages"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.records import region_code
 from rulestream.functions.time import DAY_MICROS, MINUTE_MICROS, utc_day
-from rulestream.operators.ordered import HOUR_MICROS, hour_bucket, neighbours, prefix_aggregates
+from rulestream.operators.ordered import HOUR_MICROS, hour_bucket, neighbours, prefix_aggregates, with_bucket
 from rulestream.plans.common import PARSED_MESSAGES_CTE, POSITION, valid, with_ctes
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -16,10 +16,10 @@ ORDER = ["timestamp", "partition", "offset"]
 def fact_history(messages: DataFrame) -> DataFrame:
     """Each message with counts and the greatest premium of its policy's earlier messages."""
     return prefix_aggregates(
-        messages,
+        with_bucket(messages, "hour", hour_bucket()),
         ["insuranceId"],
         ORDER,
-        hour_bucket(),
+        "hour",
         {
             "prior_messages": ("count", F.lit(1)),
             "prior_incidents": ("count", F.when(F.col("hasIncident"), 1)),
@@ -60,7 +60,11 @@ def rolling_incidents(messages: DataFrame, days: int = 30) -> DataFrame:
     ).select("insuranceId", F.col("a.t").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), *POSITION, F.col("a.sign").alias("sign"))
     events = incidents.unionByName(asks)
     counted = prefix_aggregates(
-        events, ["insuranceId"], ["t", "kind"], F.floor(F.col("t") / F.lit(HOUR_MICROS)), {"before": ("sum", F.col("w"))}
+        with_bucket(events, "hour", F.floor(F.col("t") / F.lit(HOUR_MICROS))),
+        ["insuranceId"],
+        ["t", "kind"],
+        "hour",
+        {"before": ("sum", F.col("w"))},
     )
     return (
         counted.filter(F.col("kind") == 0)
@@ -100,14 +104,14 @@ def incident_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each policy's messages split by at least ``gap_minutes`` of silence."""
     gap = gap_minutes * MINUTE_MICROS
-    m = messages.select("insuranceId", "timestamp", "partition", "offset", "hasIncident")
-    n = neighbours(m, ["insuranceId"], ORDER, hour_bucket(), ["timestamp"])
+    m = with_bucket(messages.select("insuranceId", "timestamp", "partition", "offset", "hasIncident"), "hour", hour_bucket())
+    n = neighbours(m, ["insuranceId"], ORDER, "hour", ["timestamp"])
     starts = n.withColumn(
         "__start",
         ~F.col("has_prev") | (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp") >= gap),
     )
     numbered = prefix_aggregates(
-        starts, ["insuranceId"], ORDER, hour_bucket(), {"before": ("count", F.when(F.col("__start"), 1))}
+        starts, ["insuranceId"], ORDER, "hour", {"before": ("count", F.when(F.col("__start"), 1))}
     ).withColumn("session_no", F.col("before") + F.when(F.col("__start"), 1).otherwise(0))
     return numbered.groupBy("insuranceId", "session_no").agg(
         F.min("timestamp").alias("session_start"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.records import region_code
 from rulestream.functions.time import hour_window, utc_day
 from rulestream.operators import rulesets as rs
-from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates
+from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates, with_bucket
 from rulestream.operators.rules import apply_rules, apply_rules_chained, apply_versions, fired_pairs
 from rulestream.plans.common import (
     CLEANUP,
@@ -123,13 +123,14 @@ def exact_quantiles(values: DataFrame, column: str, qs=QUANTILES, bucket_width:
     """
     counts = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     cum = prefix_aggregates(
-        counts, [], ["v"], F.floor(F.col("v") / F.lit(bucket_width)), {"before": ("sum", F.col("c"))}
+        with_bucket(counts, "vb", F.floor(F.col("v") / F.lit(bucket_width))), [], ["v"], "vb", {"before": ("sum", F.col("c"))}
     ).withColumn("upto", F.col("before") + F.col("c"))
-    n = values.agg(F.count(F.lit(1)).alias("n")).withColumn("__one", F.lit(1))
+    n = values.agg(F.count(F.lit(1)).alias("n"))
     targets = n.select(
-        "__one", "n", F.explode(F.array(*[F.struct(F.lit(q).alias("q"), _rank_target(q).alias("r")) for q in qs])).alias("t")
-    ).select("__one", "n", "t.q", "t.r")
-    hits = cum.withColumn("__one", F.lit(1)).join(F.broadcast(targets), "__one").filter(F.col("upto") >= F.col("r"))
+        "n", F.explode(F.array(*[F.struct(F.lit(q).alias("q"), _rank_target(q).alias("r")) for q in qs])).alias("t")
+    ).select("n", "t.q", "t.r")
+    # A range join against the three target ranks; the broadcast side has one row per q.
+    hits = cum.join(F.broadcast(targets), F.col("upto") >= F.col("r"))
     found = hits.groupBy("q").agg(F.min("v").alias("value"))
     return targets.join(found, "q", "left").select("q", "value", "n")
 
@@ -249,8 +250,8 @@ def ruleset_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def premium_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid messages whose priced premium differs from the policy's previous message."""
-    p = priced(spark, base_dir).select(*POSITION, "timestamp", "insuranceId", "premium")
-    n = neighbours(p, ["insuranceId"], ["timestamp", "partition", "offset"], hour_bucket(), ["premium"])
+    p = with_bucket(priced(spark, base_dir).select(*POSITION, "timestamp", "insuranceId", "premium"), "hour", hour_bucket())
+    n = neighbours(p, ["insuranceId"], ["timestamp", "partition", "offset"], "hour", ["premium"])
     return n.filter(F.col("has_prev") & ~F.col("prev_premium").eqNullSafe(F.col("premium"))).select(
         *POSITION, "insuranceId", F.col("prev_premium").alias("previous_premium"), "premium"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates
+from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates, with_bucket
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import (
     CLEANUP,
@@ -167,14 +167,14 @@ def normalize_register(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def scd2_history(messages: DataFrame) -> DataFrame:
     """Type-2 versions of each policy's name, address and age, ordered by message time."""
-    m = messages.select("insuranceId", *STATE_ORDER, "name", "address", "age")
-    n = neighbours(m, ["insuranceId"], STATE_ORDER, hour_bucket(), ["name", "address", "age"])
+    m = with_bucket(messages.select("insuranceId", *STATE_ORDER, "name", "address", "age"), "hour", hour_bucket())
+    n = neighbours(m, ["insuranceId"], STATE_ORDER, "hour", ["name", "address", "age"])
     same = F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_address").eqNullSafe(F.col("address")) & F.col("prev_age").eqNullSafe(F.col("age"))
     starts = n.withColumn("__start", ~F.col("has_prev") | ~same).filter("__start")
     counted = prefix_aggregates(
-        starts, ["insuranceId"], STATE_ORDER, hour_bucket(), {"before": ("count", F.lit(1))}
+        starts, ["insuranceId"], STATE_ORDER, "hour", {"before": ("count", F.lit(1))}
     ).withColumn("version_no", (F.col("before") + 1).cast("int"))
-    closed = neighbours(counted, ["insuranceId"], STATE_ORDER, hour_bucket(), ["timestamp"], previous=False, following=True)
+    closed = neighbours(counted, ["insuranceId"], STATE_ORDER, "hour", ["timestamp"], previous=False, following=True)
     return closed.select(
         "insuranceId",
         "version_no",

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rulestream.operators.ordered import neighbours, prefix_aggregates
+from rulestream.operators.ordered import neighbours, prefix_aggregates, with_bucket
 
 
 def frame(spark):
@@ -24,7 +24,7 @@ def _position(row):
 def test_prefix_aggregates_equal_windows(spark):
     df = frame(spark)
     got = prefix_aggregates(
-        df, ["k"], ["t", "o"], F.floor(F.col("t") / 7),
+        with_bucket(df, "b", F.floor(F.col("t") / 7)), ["k"], ["t", "o"], "b",
         {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "m": ("max", F.col("v")), "lo": ("min", F.col("v"))},
     )
     w = Window.partitionBy("k").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +41,7 @@ def test_prefix_aggregates_equal_windows(spark):
 
 def test_neighbours_equal_lag_and_lead(spark):
     df = frame(spark)
-    got = neighbours(df, ["k"], ["t", "o"], F.floor(F.col("t") / 7), ["o"], previous=True, following=True)
+    got = neighbours(with_bucket(df, "b", F.floor(F.col("t") / 7)), ["k"], ["t", "o"], "b", ["o"], previous=True, following=True)
     w = Window.partitionBy("k").orderBy("t", "o")
     want = df.select("k", "o", F.lag("o").over(w).alias("prev_o"), F.lead("o").over(w).alias("next_o"))
     a = sorted((r["k"], r["o"], r["prev_o"], r["next_o"], r["has_prev"], r["has_next"]) for r in got.collect())
