@@ -17,7 +17,10 @@ from rulestream.session import run_dir
 from rulestream.sources.tables import parse_messages, read_table, read_topic_stream
 from rulestream.sources.uploads import upload_records
 from rulestream.streaming.aggregates import current_table, start_changelog
-from rulestream.streaming.pricing import PricingStream, StreamLayout
+from rulestream.operators.rules import apply_rules
+from rulestream.plans.common import effective
+from rulestream.schema import TOPIC_SCHEMA
+from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
 
 RESULT_COLUMNS = [
@@ -156,3 +159,26 @@ def reference_memory_count(spark: SparkSession, base_dir: str, table: str | None
     return spark.sql(
         f"SELECT count(*) AS records, count_if(valid) AS valid_records FROM {table}"
     )
+
+
+def dedupe_redelivered_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic without producer retries, filtered as a stream with time-bounded state."""
+    layout = StreamLayout(run_dir(spark, "retry_filter"))
+    query = RetryFilterStream(layout).start(spark, read_topic_stream(spark, base_dir))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_batches(spark, layout.results).select(*TOPIC_SCHEMA.fieldNames())
+
+
+def hourly_premium_windows_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly result counts and premium totals of the main job, updated as late rows arrive."""
+    ruleset = effective(spark, base_dir)
+    priced = apply_rules(_stream_messages(spark, base_dir).filter("valid"), ruleset).filter(F.col("premium") > 0)
+    agg = priced.groupBy(hour_window(F.col("timestamp")).alias("w")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.when(~F.isnan("premium"), F.col("premium"))).alias("premium_sum"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "premium_sum")
+    return _changelog(spark, "hourly_premium", agg, ["window_start"]).select(
+        "window_start", "window_end", "records", "premium_sum"
+    )

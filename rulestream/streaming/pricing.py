@@ -38,6 +38,54 @@ from rulestream.streaming.sinks import document_key, write_batch
 PRICING = "pricing"
 
 
+def drop_retries_with_state(
+    spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, window_minutes: int, max_lateness_minutes: int
+) -> DataFrame:
+    """Rows of one micro-batch that are not retries of anything seen so far.
+
+    The state is the set of recent messages a later retry could still match:
+    those within ``max_lateness_minutes + window_minutes`` of the newest
+    timestamp seen. Batch n reads the state written by batch n-1 and writes its
+    own, so a retried batch recomputes the same answer and the state stays
+    bounded in time.
+    """
+    cols = TOPIC_SCHEMA.fieldNames()
+    try:
+        state = spark.read.schema(TOPIC_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id - 1}")
+    except AnalysisException:
+        state = spark.createDataFrame([], TOPIC_SCHEMA)
+    both = batch.select(*cols, F.lit(False).alias("__old")).unionByName(state.select(*cols, F.lit(True).alias("__old")))
+    keep_us = (max_lateness_minutes + window_minutes) * 60_000_000
+    horizon = both.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
+    if horizon is not None:
+        both.filter(F.unix_micros("timestamp") >= F.lit(horizon - keep_us)).select(*cols).write.mode("overwrite").parquet(
+            f"{state_dir}/batch_id={batch_id}"
+        )
+    flagged = retry_flags(both, window_minutes)
+    return flagged.filter(~F.col("__old") & ~F.col("is_retry")).select(*cols)
+
+
+@dataclass
+class RetryFilterStream:
+    """A stream that passes the topic through with producer retries removed."""
+
+    layout: "StreamLayout"
+    window_minutes: int = 10
+    max_lateness_minutes: int = 3 * 24 * 60
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = drop_retries_with_state(
+            spark, spread(batch), batch_id, self.layout.dedupe_state, self.window_minutes, self.max_lateness_minutes
+        )
+        write_batch(kept, self.layout.results, batch_id)
+
+    def start(self, spark: SparkSession, source: DataFrame, *, available_now: bool = True) -> StreamingQuery:
+        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.layout.checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
+
+
 @dataclass
 class StreamLayout:
     """Folders of one pricing stream under a shared root."""
@@ -124,21 +172,9 @@ class PricingStream:
     # -- retries ------------------------------------------------------------
 
     def _drop_retries(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
-        window = self.dedupe_minutes
-        cols = TOPIC_SCHEMA.fieldNames()
-        try:
-            state = spark.read.schema(TOPIC_SCHEMA).parquet(f"{self.layout.dedupe_state}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            state = spark.createDataFrame([], TOPIC_SCHEMA)
-        both = batch.select(*cols, F.lit(False).alias("__old")).unionByName(state.select(*cols, F.lit(True).alias("__old")))
-        keep_us = (self.max_lateness_minutes + window) * 60_000_000
-        horizon = both.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
-        if horizon is not None:
-            both.filter(F.unix_micros("timestamp") >= F.lit(horizon - keep_us)).select(*cols).write.mode("overwrite").parquet(
-                f"{self.layout.dedupe_state}/batch_id={batch_id}"
-            )
-        flagged = retry_flags(both, window)
-        return flagged.filter(~F.col("__old") & ~F.col("is_retry")).select(*cols)
+        return drop_retries_with_state(
+            spark, batch, batch_id, self.layout.dedupe_state, self.dedupe_minutes, self.max_lateness_minutes
+        )
 
     # -- the batch function ---------------------------------------------------
 
