@@ -577,3 +577,31 @@ SELECT topic, "partition", "offset", name, address, age,
        [1, 4, 1] AS versions
 FROM c4
 """
+
+
+# Released valid pricing versions 1, 2 and 4; a rule fires when its condition
+# holds on the input record.
+RULE_FIRE_COUNTS_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, n AS (SELECT count(*) AS messages FROM valid_msg),
+f AS (
+  SELECT * FROM (VALUES
+    (1, 'base_adult'), (1, 'base_senior'), (1, 'base_young'), (1, 'incident_load'), (1, 'ceiling'),
+    (2, 'base_adult'), (2, 'base_young'), (2, 'loyalty'), (2, 'incident_load'), (2, 'ceiling'),
+    (4, 'base_adult'), (4, 'base_young'), (4, 'incident_load'), (4, 'ceiling')
+  ) AS t(version, rule_id)
+)
+SELECT f.version, f.rule_id,
+  (SELECT count(*) FROM valid_msg m WHERE CASE
+     WHEN f.version = 1 AND f.rule_id = 'base_adult' THEN m.age BETWEEN 26 AND 59
+     WHEN f.version = 1 AND f.rule_id = 'base_senior' THEN m.age BETWEEN 60 AND 84
+     WHEN f.version = 1 AND f.rule_id = 'base_young' THEN m.age BETWEEN 18 AND 25
+     WHEN f.version = 2 AND f.rule_id = 'base_young' THEN m.age BETWEEN 18 AND 25
+     WHEN f.version = 4 AND f.rule_id = 'base_young' THEN m.age BETWEEN 18 AND 25
+     WHEN f.rule_id = 'base_adult' THEN m.age BETWEEN 26 AND 64
+     WHEN f.rule_id = 'loyalty' THEN m.premium > 0 AND NOT m.hasIncident
+     WHEN f.rule_id = 'incident_load' THEN m.hasIncident
+     WHEN f.version = 4 THEN m.premium > 1100
+     ELSE m.premium > 1000 END) AS fired,
+  n.messages
+FROM f, n
+"""

@@ -315,3 +315,24 @@ WITH book AS (
 )
 SELECT * FROM q WHERE premium > 0
 """
+
+
+# Cleanup version 1, the release in force: collapse white space in names, then
+# in upper-cased addresses, and blank out impossible ages.
+NORMALIZE_REGISTER_SQL = """
+WITH book AS (
+  SELECT *, name IS NOT NULL AS t1, address IS NOT NULL AS t2, coalesce(age < 0 OR age > 120, false) AS t3
+  FROM policy_book
+  WHERE insuranceId IS NOT NULL AND age IS NOT NULL AND hasIncident IS NOT NULL AND premium IS NOT NULL
+)
+SELECT insuranceId,
+       CASE WHEN t1 THEN trim(regexp_replace(name, '\\s+', ' ', 'g')) ELSE name END AS name,
+       CASE WHEN t3 THEN NULL ELSE age END AS age,
+       hasIncident,
+       CASE WHEN t2 THEN upper(trim(regexp_replace(address, '\\s+', ' ', 'g'))) ELSE address END AS address,
+       CASE WHEN t3 THEN 0.0 ELSE premium END AS premium,
+       updated_at,
+       list_filter([CASE WHEN t1 THEN 'trim_name' END, CASE WHEN t2 THEN 'upper_address' END,
+                    CASE WHEN t3 THEN 'age_sanity' END], lambda x: x IS NOT NULL) AS fired_rules
+FROM book
+"""
