@@ -605,3 +605,31 @@ SELECT f.version, f.rule_id,
   n.messages
 FROM f, n
 """
+
+
+# Every message with its outcome class.
+STREAM_ROUTES_SQL = _PRICED + """
+SELECT topic, "partition", "offset", 'invalid' AS route, CAST(NULL AS DOUBLE) AS premium FROM parsed WHERE NOT valid
+UNION ALL
+SELECT topic, "partition", "offset",
+       CASE WHEN premium IS NULL THEN 'unpriced' WHEN premium > 0 THEN 'with_rules' ELSE 'without_rules' END, premium
+FROM priced
+"""
+
+# The main job over the topic without producer retries.
+PRICED_UNIQUE_MESSAGES_SQL = with_ctes(
+    """
+kept AS (
+  SELECT t.* FROM policy_topic t
+  WHERE NOT EXISTS (
+    SELECT 1 FROM policy_topic e
+    WHERE e.topic = t.topic AND e."partition" = t."partition" AND e."offset" < t."offset"
+      AND e.key IS NOT DISTINCT FROM t.key AND e.value IS NOT DISTINCT FROM t.value
+      AND abs(epoch_us(e."timestamp") - epoch_us(t."timestamp")) <= 600000000
+  )
+)""",
+    PARSED_MESSAGES_CTE.replace("FROM policy_topic", "FROM kept"),
+    PRICED_V4_CTE,
+) + """
+SELECT topic, "partition", "offset", insuranceId, premium, fired_rules, rule_version FROM results
+"""

@@ -15,6 +15,8 @@ CASES = {
     "incident_counts_per_policy": (streams.incident_counts_per_policy, history.INCIDENT_COUNTS_PER_POLICY_SQL),
     "incident_burst_alerts": (streams.incident_burst_alerts_stream, history.INCIDENT_BURST_ALERTS_SQL),
     "latest_policy_state": (streams.latest_policy_state_stream, register.LATEST_POLICY_STATE_SQL),
+    "stream_route_to_collections": (streams.stream_route_to_collections, pricing.STREAM_ROUTES_SQL),
+    "priced_unique_messages": (streams.priced_unique_messages, pricing.PRICED_UNIQUE_MESSAGES_SQL),
 }
 
 
