@@ -194,6 +194,21 @@ def element_is_valid_record(element: Column) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def conform(df: DataFrame, on_invalid: str = "fail") -> DataFrame:
+    """Insist that parsed records are valid before rules run.
+
+    ``'fail'`` stops the query at the first invalid record, naming the reason
+    and field; ``'quarantine'`` keeps only the valid rows (send the others to a
+    quarantine with ``df.filter(~F.col('valid'))``).
+    """
+    if on_invalid == "quarantine":
+        return df.filter(F.col("valid"))
+    if on_invalid != "fail":
+        raise ValueError("on_invalid must be 'fail' or 'quarantine'")
+    message = F.concat(F.lit("invalid record: "), F.col("reason"), F.lit(" "), F.coalesce(F.col("field"), F.lit("")))
+    return df.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+
+
 def region_code(address: Column) -> Column:
     """Last two characters of the trimmed, upper-cased address; null when shorter."""
     trimmed = F.upper(F.regexp_replace(address, r"^\s+|\s+$", ""))

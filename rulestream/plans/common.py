@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulestream.operators import rulesets as rs
+from rulestream.operators.routing import keep
 from rulestream.operators.rules import apply_rules
 from rulestream.sources.tables import parsed_topic, read_table
 
@@ -40,7 +41,7 @@ def priced(spark: SparkSession, base_dir: str, ruleset: rs.RuleSet | None = None
 
 def positive(df: DataFrame) -> DataFrame:
     """Rows left with a positive premium; NaN counts as positive."""
-    return df.filter(F.col("premium") > 0)
+    return keep(df)
 
 
 def results(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from rulestream.streaming.aggregates import current_table, start_changelog
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import effective
 from rulestream.schema import TOPIC_SCHEMA
+from rulestream.streaming.history import OUTPUT as HISTORY_COLUMNS
+from rulestream.streaming.history import KeyedHistoryStream
 from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
 
@@ -182,3 +184,13 @@ def hourly_premium_windows_stream(spark: SparkSession, base_dir: str) -> DataFra
     return _changelog(spark, "hourly_premium", agg, ["window_start"]).select(
         "window_start", "window_end", "records", "premium_sum"
     )
+
+
+def keyed_fact_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prior-message facts per valid message, kept by a stream with one state row per policy."""
+    job = KeyedHistoryStream(run_dir(spark, "keyed_history"))
+    query = job.start(spark, read_topic_stream(spark, base_dir))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_batches(spark, job.results).select(*HISTORY_COLUMNS)

@@ -58,3 +58,24 @@ def upload_records(uploads: DataFrame) -> DataFrame:
 def valid_element_count(elements: F.Column) -> F.Column:
     """Number of array elements that are records with all required fields correctly typed."""
     return F.size(F.filter(elements, element_is_valid_record))
+
+
+def read_array_files(spark, path: str, pattern: str = "*.json") -> DataFrame:
+    """Records from a folder of files that each hold one JSON array.
+
+    Each file is read whole, parsed once, and its elements become rows with
+    ``file_path`` and 0-based ``position``; files that are not exactly one JSON
+    array yield no records. Work is spread across files.
+    """
+    files = (
+        spark.read.option("wholetext", True)
+        .option("pathGlobFilter", pattern)
+        .text(path)
+        .select(F.input_file_name().alias("file_path"), F.col("value").alias("body"))
+    )
+    u = with_body_array(files.withColumn("uploaded_at", F.current_timestamp()))
+    elements = u.filter(F.col("elements").isNotNull()).select(
+        "file_path", F.posexplode("elements").alias("position", "element")
+    )
+    parsed = parse_record_columns(elements.withColumn("position", F.col("position").cast("int")), "file_path", element=F.col("element"))
+    return parsed.drop("element")

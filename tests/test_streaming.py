@@ -136,3 +136,28 @@ def test_dedupe_state_gives_the_batch_answer(spark, staged):
     kept = parse_messages(drop_retries(read_topic(spark, src), 10)).filter("valid")
     want = apply_rules(kept, effective(spark, src, PRICING)).filter("premium > 0")
     assert keyset(read_batches(spark, layout.results)) == keyset(want)
+
+
+def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
+    from rulestream.plans import history
+    from rulestream.streaming.history import KeyedHistoryStream
+
+    src = os.path.join(data_root, "sf0.001")
+    base = str(tmp_path / "in")
+    os.makedirs(base)
+    topic = spark.read.parquet(os.path.join(src, "policy_topic.parquet"))
+    # Chunks by event time, so each policy's messages arrive in time order.
+    cuts = ["2026-03-08", "2026-03-20"]
+    bounds = [("1900-01-01", cuts[0]), (cuts[0], cuts[1]), (cuts[1], "2100-01-01")]
+    for i, (lo, hi) in enumerate(bounds):
+        part = topic.filter((F.col("timestamp") >= F.to_timestamp(F.lit(lo))) & (F.col("timestamp") < F.to_timestamp(F.lit(hi))))
+        part.coalesce(1).write.parquet(str(tmp_path / f"chunk{i}"))
+        land(str(tmp_path / f"chunk{i}"), base, i)
+    job = KeyedHistoryStream(str(tmp_path / "out"))
+    q = job.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1))
+    q.awaitTermination()
+    got = read_batches(spark, job.results)
+    assert got.select("batch_id").distinct().count() == 3
+    cols = ["topic", "partition", "offset", "prior_messages", "prior_incidents", "prior_max_premium"]
+    want = history.keyed_fact_history(spark, src)
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
