@@ -12,6 +12,8 @@ in the row's own bucket or one of its two neighbours:
 Each row is copied once into each neighbouring bucket, and running aggregates
 ordered by offset inside (group, bucket) answer all three questions. A group of
 identical messages, however hot, is split by time, and no pairs are formed.
+Groups are formed on 128-bit fingerprints of key and value, and the neighbour
+copies carry no payload, so the shuffle moves each message's bytes once.
 """
 
 from __future__ import annotations
@@ -19,22 +21,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP = ["topic", "partition", "key", "value"]
+GROUP = ["topic", "partition", "__k1", "__k2", "__v1", "__v2"]
+
+
+def _fingerprint(df: DataFrame) -> DataFrame:
+    """Add a 128-bit fingerprint of key and of value (two independent 64-bit hashes each).
+
+    Grouping on fingerprints instead of the raw bytes keeps message payloads out
+    of the neighbour copies; a null and an empty payload hash differently.
+    """
+    out = df
+    for col, tag in (("key", "k"), ("value", "v")):
+        present = F.col(col).isNotNull()
+        out = out.withColumn(f"__{tag}1", F.when(present, F.xxhash64(F.col(col))).otherwise(F.lit(-1)))
+        out = out.withColumn(f"__{tag}2", F.when(present, F.xxhash64(F.lit("rulestream"), F.col(col), F.length(col))).otherwise(F.lit(-1)))
+    return out
 
 
 def retry_flags(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
     """All topic rows with an ``is_retry`` column."""
     width = window_minutes * 60_000_000
-    rows = topic.withColumn("__ts", F.unix_micros("timestamp")).withColumn(
+    rows = _fingerprint(topic).withColumn("__ts", F.unix_micros("timestamp")).withColumn(
         "__b", F.floor(F.col("__ts") / F.lit(width))
     )
     home = rows.withColumn("__role", F.lit(0))
-    as_prev = rows.select(*[c for c in rows.columns if c != "__b"], (F.col("__b") + 1).alias("__b")).withColumn(
-        "__role", F.lit(-1)
-    )
-    as_next = rows.select(*[c for c in rows.columns if c != "__b"], (F.col("__b") - 1).alias("__b")).withColumn(
-        "__role", F.lit(1)
-    )
+    # Neighbour copies carry only what the comparison needs, not the payload.
+    slim = rows.select(*GROUP, "offset", "__ts", "__b")
+    payload = [c for c in rows.columns if c not in set(slim.columns)]
+    blanks = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload]
+    as_prev = slim.select(*GROUP, "offset", "__ts", (F.col("__b") + 1).alias("__b"), *blanks).withColumn("__role", F.lit(-1))
+    as_next = slim.select(*GROUP, "offset", "__ts", (F.col("__b") - 1).alias("__b"), *blanks).withColumn("__role", F.lit(1))
     allrows = home.unionByName(as_prev).unionByName(as_next)
     w = Window.partitionBy(*GROUP, "__b").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     flagged = (
@@ -48,7 +64,8 @@ def retry_flags(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
         | F.coalesce(F.col("__prev_max") >= F.col("__ts") - width, F.lit(False))
         | F.coalesce(F.col("__next_min") <= F.col("__ts") + width, F.lit(False))
     )
-    return flagged.withColumn("is_retry", is_retry).drop("__ts", "__b", "__role", "__same", "__prev_max", "__next_min")
+    helper = [*GROUP, "__ts", "__b", "__role", "__same", "__prev_max", "__next_min"]
+    return flagged.withColumn("is_retry", is_retry).drop(*helper)
 
 
 def drop_retries(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
