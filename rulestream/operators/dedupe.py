@@ -64,7 +64,7 @@ def retry_flags(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
         | F.coalesce(F.col("__prev_max") >= F.col("__ts") - width, F.lit(False))
         | F.coalesce(F.col("__next_min") <= F.col("__ts") + width, F.lit(False))
     )
-    helper = [*GROUP, "__ts", "__b", "__role", "__same", "__prev_max", "__next_min"]
+    helper = ["__k1", "__k2", "__v1", "__v2", "__ts", "__b", "__role", "__same", "__prev_max", "__next_min"]
     return flagged.withColumn("is_retry", is_retry).drop(*helper)
 
 
