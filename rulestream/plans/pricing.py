@@ -248,6 +248,28 @@ def ruleset_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def release_premium_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each pricing release did to the traffic it was in force for.
+
+    Every valid message is priced by the release in force at its timestamp;
+    per release: messages, how many ended with a positive premium, the total
+    and average of those premiums (NaN left out), and the first and last
+    message time it priced.
+    """
+    from rulestream.plans.common import priced_as_published
+
+    p = priced_as_published(spark, base_dir, valid(spark, base_dir))
+    won = (F.col("premium") > 0) & ~F.isnan("premium")
+    return p.groupBy("release_seq", "rule_version").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("premium") > 0, 1)).alias("priced"),
+        F.sum(F.when(won, F.col("premium"))).alias("premium_sum"),
+        F.avg(F.when(won, F.col("premium"))).alias("premium_avg"),
+        F.min("timestamp").alias("first_message"),
+        F.max("timestamp").alias("last_message"),
+    )
+
+
 def premium_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid messages whose priced premium differs from the policy's previous message."""
     p = with_bucket(priced(spark, base_dir).select(*POSITION, "timestamp", "insuranceId", "premium"), "hour", hour_bucket())
@@ -498,8 +520,8 @@ WHERE rn > 1 AND prev IS DISTINCT FROM premium
 
 # Pricing as published: version 1 until seq 4 took effect, version 2 (seq 4,
 # then seq 7 after the broken seq 6) until seq 10, version 4 from then on.
-STREAM_RULES_AS_PUBLISHED_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
-, spans AS (
+AS_PUBLISHED_CTE = """
+spans AS (
   SELECT * FROM (VALUES
     (1::BIGINT, 1, TIMESTAMPTZ '2026-02-20 00:00:00+00', TIMESTAMPTZ '2026-03-10 09:30:00+00'),
     (4::BIGINT, 2, TIMESTAMPTZ '2026-03-10 09:30:00+00', TIMESTAMPTZ '2026-03-18 14:25:00+00'),
@@ -539,11 +561,21 @@ STREAM_RULES_AS_PUBLISHED_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
       ELSE [CASE WHEN v2a THEN 'base_adult' END, CASE WHEN v2y THEN 'base_young' END,
             CASE WHEN inc THEN 'incident_load' END, CASE WHEN c1100 THEN 'ceiling' END] END, lambda x: x IS NOT NULL) AS fired_rules
   FROM p
-)
+)"""
+
+STREAM_RULES_AS_PUBLISHED_SQL = with_ctes(PARSED_MESSAGES_CTE, AS_PUBLISHED_CTE) + """
 SELECT topic, "partition", "offset", insuranceId, age, hasIncident, final AS premium, fired_rules, release_seq, rule_version
 FROM q WHERE final > 0
 """
 
+RELEASE_PREMIUM_SUMMARY_SQL = with_ctes(PARSED_MESSAGES_CTE, AS_PUBLISHED_CTE) + """
+SELECT release_seq, rule_version, count(*) AS messages, count(*) FILTER (WHERE final > 0) AS priced,
+       sum(final) FILTER (WHERE final > 0 AND NOT isnan(final)) AS premium_sum,
+       avg(final) FILTER (WHERE final > 0 AND NOT isnan(final)) AS premium_avg,
+       min("timestamp") AS first_message, max("timestamp") AS last_message
+FROM q GROUP BY 1, 2
+"""
+
 # Cleanup v1, then pricing v4, then surcharge v1, each on the previous stage's record.
 RULESET_CHAIN_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
 , c0 AS (

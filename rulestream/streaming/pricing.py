@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rulestream.operators import rulesets as rs
 from rulestream.operators.dedupe import retry_flags
 from rulestream.operators.rules import apply_rules
+from rulestream.plans.common import priced_as_published
 from rulestream.plans.pricing import route_column
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
 from rulestream.sources.tables import parse_messages, read_table, spread
@@ -150,24 +151,7 @@ class PricingStream:
         return self._compiled[key]
 
     def _price_as_published(self, spark: SparkSession, valid: DataFrame) -> DataFrame:
-        validated = rs.validated_releases(spark, self.rules_dir)
-        timeline = rs.release_timeline(validated, read_table(spark, self.rules_dir, "rule_releases")).filter(
-            F.col("ruleset") == self.ruleset
-        )
-        spans = timeline.collect()  # one row per release interval; bounded by the release log
-        rulebook = read_table(spark, self.rules_dir, "rulebook")
-        m = valid.alias("m").join(
-            F.broadcast(timeline.select("seq", "version", "valid_from", "valid_to").alias("t")),
-            (F.col("m.timestamp") >= F.col("t.valid_from"))
-            & (F.col("t.valid_to").isNull() | (F.col("m.timestamp") < F.col("t.valid_to"))),
-        ).select("m.*", F.col("t.seq").alias("release_seq"), F.col("t.version").alias("rule_version"))
-        parts = []
-        for v in sorted({s["version"] for s in spans}):
-            ruleset = rs.load_ruleset(rulebook, self.ruleset, v)
-            m = apply_rules(m, ruleset, fired_col=f"__fired_v{v}", version_col=None, guard=F.col("rule_version") == v)
-            parts.append(F.col(f"__fired_v{v}"))
-        fired = F.concat(*parts) if parts else F.array().cast("array<string>")
-        return m.withColumn("fired_rules", fired).drop(*[c for c in m.columns if c.startswith("__fired_v")])
+        return priced_as_published(spark, self.rules_dir, valid, self.ruleset)
 
     # -- retries ------------------------------------------------------------
 
