@@ -69,7 +69,12 @@ def learn_rules_from_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ruleset = effective(spark, base_dir)
     p = priced(spark, base_dir, ruleset).filter(F.col("age").isNotNull())
-    outcome = F.when(F.isnan("premium"), F.lit("NaN")).otherwise(F.col("premium").cast("string"))
+    # The outcome is kept as a Spark SQL literal, so a proposal is a runnable rule.
+    outcome = (
+        F.when(F.col("premium").isNull(), F.lit("NULL"))
+        .when(F.isnan("premium"), F.lit("CAST('NaN' AS DOUBLE)"))
+        .otherwise(F.col("premium").cast("string"))
+    )
     counts = p.groupBy("hasIncident", "age", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("hasIncident", "age").agg(
         F.max_by("outcome", F.struct("n", F.col("outcome"))).alias("outcome"),
@@ -106,7 +111,12 @@ def premium_anomaly_scores(spark: SparkSession, base_dir: str, threshold: float
     |premium - median| / (1.4826 * MAD), with median and MAD from Spark's
     mergeable quantile sketch; NaN premiums are always flagged.
     """
-    v = valid(spark, base_dir).withColumn("peer_age", F.floor(F.col("age") / 10) * 10)
+    return robust_scores(valid(spark, base_dir), threshold)
+
+
+def robust_scores(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Robust z-scores of ``premium`` within (age decade, hasIncident) peer groups."""
+    v = messages.withColumn("peer_age", F.floor(F.col("age") / 10) * 10)
     group = ["peer_age", "hasIncident"]
     finite = v.filter(~F.isnan("premium"))
     med = finite.groupBy(*group).agg(F.percentile_approx("premium", 0.5, 10_000).alias("median"))
