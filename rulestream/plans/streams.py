@@ -17,11 +17,12 @@ from rulestream.session import run_dir
 from rulestream.sources.tables import parse_messages, read_table, read_topic_stream
 from rulestream.sources.uploads import upload_records
 from rulestream.streaming.aggregates import current_table, start_changelog
+from rulestream.streaming.sinks import latest_per_key
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import effective
 from rulestream.schema import TOPIC_SCHEMA
 from rulestream.streaming.history import OUTPUT as HISTORY_COLUMNS
-from rulestream.streaming.history import KeyedHistoryStream
+from rulestream.streaming.history import SCD2_KEY, KeyedHistoryStream, Scd2HistoryStream
 from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
 
@@ -194,3 +195,14 @@ def keyed_fact_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return read_batches(spark, job.results).select(*HISTORY_COLUMNS)
+
+
+def policy_scd2_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 policy history merged batch by batch into a versions table."""
+    job = Scd2HistoryStream(run_dir(spark, "policy_history"))
+    query = job.start(spark, read_topic_stream(spark, base_dir))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    history = latest_per_key(read_batches(spark, job.changelog), SCD2_KEY)
+    return history.select("insuranceId", "version_no", "name", "address", "age", "valid_from", "valid_to")

@@ -80,3 +80,76 @@ class KeyedHistoryStream:
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
+
+
+SCD2_STATE = "insuranceId bigint, version_no int, name string, address string, age bigint, valid_from timestamp"
+SCD2_KEY = ["insuranceId", "version_no"]
+
+
+@dataclass
+class Scd2HistoryStream:
+    """Type-2 history of name, address and age, merged batch by batch.
+
+    The state holds each policy's open version (one row per policy). A batch
+    puts that version in front of its own messages, finds where the values
+    change, continues the numbering, closes the open version when a change
+    arrives, and appends every touched version to a changelog keyed by
+    (insuranceId, version_no); the newest changelog row per key is the history.
+    Exact when each policy's messages arrive in event-time order.
+    """
+
+    root: str
+
+    @property
+    def changelog(self) -> str:
+        return f"{self.root}/versions"
+
+    @property
+    def state(self) -> str:
+        return f"{self.root}/open_versions"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+    def _open_versions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        try:
+            return spark.read.schema(SCD2_STATE).parquet(f"{self.state}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            return spark.createDataFrame([], SCD2_STATE)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from rulestream.plans.register import scd2_history
+
+        spark = batch.sparkSession
+        messages = parse_messages(spread(batch)).filter("valid").select(
+            "insuranceId", "timestamp", "partition", "offset", "name", "address", "age"
+        )
+        open_now = self._open_versions(spark, batch_id)
+        touched = open_now.join(messages.select("insuranceId").distinct(), "insuranceId", "left_semi")
+        # The open version enters as a message placed before every new one.
+        seeds = touched.select(
+            "insuranceId",
+            F.col("valid_from").alias("timestamp"),
+            F.lit(-1).cast("int").alias("partition"),
+            F.lit(-1).cast("bigint").alias("offset"),
+            "name",
+            "address",
+            "age",
+        )
+        versions = scd2_history(messages.unionByName(seeds))
+        base = touched.select("insuranceId", F.col("version_no").alias("__open_no"))
+        renumbered = versions.join(base, "insuranceId", "left").withColumn(
+            "version_no", (F.col("version_no") + F.coalesce(F.col("__open_no") - 1, F.lit(0))).cast("int")
+        ).drop("__open_no")
+        write_batch(renumbered, self.changelog, batch_id)
+        latest = renumbered.filter(F.col("valid_to").isNull()).select(
+            "insuranceId", "version_no", "name", "address", "age", "valid_from"
+        )
+        kept = open_now.join(latest.select("insuranceId"), "insuranceId", "left_anti")
+        kept.unionByName(latest).write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
+
+    def start(self, spark: SparkSession, source: DataFrame, *, available_now: bool = True) -> StreamingQuery:
+        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()

@@ -138,21 +138,26 @@ def test_dedupe_state_gives_the_batch_answer(spark, staged):
     assert keyset(read_batches(spark, layout.results)) == keyset(want)
 
 
-def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
-    from rulestream.plans import history
-    from rulestream.streaming.history import KeyedHistoryStream
-
-    src = os.path.join(data_root, "sf0.001")
+def stage_by_time(spark, src, tmp_path):
+    """Land the topic in three files cut by event time, so each policy's messages arrive in time order."""
     base = str(tmp_path / "in")
     os.makedirs(base)
     topic = spark.read.parquet(os.path.join(src, "policy_topic.parquet"))
-    # Chunks by event time, so each policy's messages arrive in time order.
     cuts = ["2026-03-08", "2026-03-20"]
     bounds = [("1900-01-01", cuts[0]), (cuts[0], cuts[1]), (cuts[1], "2100-01-01")]
     for i, (lo, hi) in enumerate(bounds):
         part = topic.filter((F.col("timestamp") >= F.to_timestamp(F.lit(lo))) & (F.col("timestamp") < F.to_timestamp(F.lit(hi))))
         part.coalesce(1).write.parquet(str(tmp_path / f"chunk{i}"))
         land(str(tmp_path / f"chunk{i}"), base, i)
+    return base
+
+
+def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
+    from rulestream.plans import history
+    from rulestream.streaming.history import KeyedHistoryStream
+
+    src = os.path.join(data_root, "sf0.001")
+    base = stage_by_time(spark, src, tmp_path)
     job = KeyedHistoryStream(str(tmp_path / "out"))
     q = job.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1))
     q.awaitTermination()
@@ -161,3 +166,21 @@ def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
     cols = ["topic", "partition", "offset", "prior_messages", "prior_incidents", "prior_max_premium"]
     want = history.keyed_fact_history(spark, src)
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_scd2_merge_closes_open_versions_across_batches(spark, data_root, tmp_path):
+    from rulestream.plans import register
+    from rulestream.streaming.history import SCD2_KEY, Scd2HistoryStream
+    from rulestream.streaming.sinks import latest_per_key
+
+    src = os.path.join(data_root, "sf0.001")
+    base = stage_by_time(spark, src, tmp_path)
+    job = Scd2HistoryStream(str(tmp_path / "out"))
+    q = job.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1))
+    q.awaitTermination()
+    assert q.exception() is None
+    got = latest_per_key(read_batches(spark, job.changelog), SCD2_KEY)
+    cols = ["insuranceId", "version_no", "name", "address", "age", "valid_from", "valid_to"]
+    want = register.policy_scd2_history(spark, src)
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+    assert read_batches(spark, job.changelog).select("batch_id").distinct().count() == 3
