@@ -53,7 +53,13 @@ class KeyedHistoryStream:
         spark = batch.sparkSession
         valid = parse_messages(spread(batch)).filter("valid").select(
             "topic", "partition", "offset", "timestamp", "insuranceId", "hasIncident", "premium"
-        )
+        ).persist()
+        try:
+            self._fold(spark, valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _fold(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
         before = self._previous_state(spark, batch_id)
         within = fact_history(valid)
         rows = within.join(before, "insuranceId", "left").select(
@@ -143,7 +149,9 @@ class Scd2HistoryStream:
             "version_no", (F.col("version_no") + F.coalesce(F.col("__open_no") - 1, F.lit(0))).cast("int")
         ).drop("__open_no")
         write_batch(renumbered, self.changelog, batch_id)
-        latest = renumbered.filter(F.col("valid_to").isNull()).select(
+        # The next state comes from the rows just written, so the batch is not recomputed.
+        written = spark.read.parquet(f"{self.changelog}/batch_id={batch_id}")
+        latest = written.filter(F.col("valid_to").isNull()).select(
             "insuranceId", "version_no", "name", "address", "age", "valid_from"
         )
         kept = open_now.join(latest.select("insuranceId"), "insuranceId", "left_anti")
