@@ -138,12 +138,14 @@ def latest_policy_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.select("insuranceId", *[F.col(f"r.{c}").alias(c) for c in ["name", "age", "hasIncident", "address", "premium", "timestamp", "partition", "offset"]])
 
 
-def reference_memory_count(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+def reference_memory_count(spark: SparkSession, base_dir: str, table: str | None = None, sink: str = "table") -> DataFrame:
     """Feed every record of the latest accepted uploads through a stream into a named table, then count.
 
-    The records are staged as files, streamed with ``availableNow``, and written
-    with ``toTable`` into an external table, which SQL can query by name from
-    any session of the cluster.
+    The records are staged as files and streamed with ``availableNow``. With
+    ``sink='table'`` they go through ``toTable`` into an external table, which
+    SQL can query by name from any session of the cluster; ``sink='memory'``
+    uses Spark's in-memory sink instead, which keeps every row on the driver
+    and so suits small inputs only.
     """
     root = run_dir(spark, "upload_stream")
     records = upload_records(read_table(spark, base_dir, "policy_uploads")).select(
@@ -152,12 +154,11 @@ def reference_memory_count(spark: SparkSession, base_dir: str, table: str | None
     records.write.mode("overwrite").parquet(f"{root}/staged")
     table = table or f"upload_records_{root.rsplit('/', 1)[-1]}"
     source = spark.readStream.schema(records.schema).parquet(f"{root}/staged")
-    query = (
-        source.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-        .option("path", f"{root}/table")
-        .trigger(availableNow=True)
-        .toTable(table)
-    )
+    writer = source.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+    if sink == "memory":
+        query = writer.format("memory").queryName(table).start()
+    else:
+        query = writer.option("path", f"{root}/table").toTable(table)
     query.awaitTermination()
     return spark.sql(
         f"SELECT count(*) AS records, count_if(valid) AS valid_records FROM {table}"

@@ -65,3 +65,10 @@ def test_upload_audit_and_memory_count(spark, data_root, scale):
     priced = uploads.upload_rules_to_table(spark, base)
     assert priced.count() <= count["valid_records"]
     assert priced.filter("premium <= 0").count() == 0
+
+
+def test_memory_sink_gives_the_same_count(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    table = streams.reference_memory_count(spark, base).first()
+    memory = streams.reference_memory_count(spark, base, sink="memory").first()
+    assert tuple(table) == tuple(memory)
