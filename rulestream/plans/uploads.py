@@ -9,7 +9,7 @@ from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import PRICING, effective, positive
 from rulestream.session import run_dir
 from rulestream.sources.tables import read_table
-from rulestream.sources.uploads import upload_records, upload_status, valid_element_count, with_body_array
+from rulestream.sources.uploads import upload_records, upload_status, valid_element_count
 
 
 def upload_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rulestream.plans import pricing
 from rulestream.plans.common import PRICING
-from rulestream.schema import TOPIC_SCHEMA
 from rulestream.sources.tables import read_table, read_topic_stream
 from rulestream.streaming.aggregates import current_table, start_changelog
 from rulestream.streaming.pricing import PricingStream, StreamLayout
