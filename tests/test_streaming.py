@@ -183,3 +183,50 @@ def test_scd2_merge_closes_open_versions_across_batches(spark, data_root, tmp_pa
     want = register.policy_scd2_history(spark, src)
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
     assert read_batches(spark, job.changelog).select("batch_id").distinct().count() == 3
+
+
+def _publish(spark, base, ruleset, version):
+    """Append a release row to the staged release log (rewrites the test's own copy)."""
+    releases = read_table(spark, base, "rule_releases")
+    newer = releases.agg(F.max("seq").alias("s")).first()["s"] + 1
+    row = releases.limit(1).select(
+        F.lit(ruleset).alias("ruleset"), F.lit(newer).cast("bigint").alias("seq"), F.lit(version).cast("int").alias("version"),
+        "published_at", "published_by",
+    )
+    updated = releases.unionByName(row).toPandas()
+    staged = os.path.join(base, f"rule_releases_{newer}")
+    spark.createDataFrame(updated, releases.schema).coalesce(1).write.parquet(staged)
+    part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+    os.remove(os.path.join(base, "rule_releases.parquet"))
+    shutil.copy(os.path.join(staged, part), os.path.join(base, "rule_releases.parquet"))
+
+
+def test_broken_release_keeps_the_last_good_one(spark, staged):
+    src, base, chunks, out = staged
+    layout = StreamLayout(out)
+    stream = PricingStream(rules_dir=base, layout=layout, release="batch")
+    land(chunks[0], base, 0)
+    run(spark, stream, base)
+    _publish(spark, base, "pricing", 3)  # version 3 repeats a rule id and names an unknown column
+    land(chunks[1], base, 1)
+    run(spark, stream, base)
+    used = {r["batch_id"]: (r["release_seq"], r["rule_version"]) for r in read_batches(spark, layout.results).select("batch_id", "release_seq", "rule_version").distinct().collect()}
+    assert used == {0: (10, 4), 1: (10, 4)}
+
+
+def test_crash_between_write_and_commit_neither_loses_nor_repeats(spark, staged):
+    src, base, chunks, out = staged
+    layout = StreamLayout(out)
+    for i, c in enumerate(chunks):
+        land(c, base, i)
+    run(spark, PricingStream(rules_dir=base, layout=layout), base)
+    # Forget that the last batch was committed, as if the job died after writing it.
+    commits = os.path.join(layout.checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run(spark, PricingStream(rules_dir=base, layout=layout), base)
+    got = read_batches(spark, layout.results)
+    assert got.count() == got.select("_id").distinct().count()
+    assert keyset(got) == keyset(pricing.main_results(spark, src))
