@@ -42,7 +42,7 @@ def test_pricing_path_has_no_python_and_one_exchange(spark, data_root):
     priced = apply_rules(parsed(spark, base), effective(spark, base))
     priced.collect()
     details = plan_formatted(priced)
-    final = details.split("ResultQueryStage")[0]
+    final = re.split(r"^\(\d+\) ResultQueryStage", details, flags=re.M)[0]
     # In the final plan every projection, filter and generator of parsing and
     # pricing runs inside one whole-stage codegen span.
     nodes = re.findall(r"^\(\d+\) (Project|Filter|Generate)(.*)$", final, re.M)
