@@ -125,7 +125,7 @@ def exact_quantiles(values: DataFrame, column: str, qs=QUANTILES, bucket_width:
     cum = prefix_aggregates(
         with_bucket(counts, "vb", F.floor(F.col("v") / F.lit(bucket_width))), [], ["v"], "vb", {"before": ("sum", F.col("c"))}
     ).withColumn("upto", F.col("before") + F.col("c"))
-    n = values.agg(F.count(F.lit(1)).alias("n"))
+    n = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
     targets = n.select(
         "n", F.explode(F.array(*[F.struct(F.lit(q).alias("q"), _rank_target(q).alias("r")) for q in qs])).alias("t")
     ).select("n", "t.q", "t.r")
