@@ -20,6 +20,7 @@ the recent messages a retry could still match as state between batches.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,7 @@ from rulestream.sources.tables import parse_messages, read_table, spread
 from rulestream.streaming.sinks import document_key, write_batch
 
 PRICING = "pricing"
+LOG = logging.getLogger(__name__)
 
 
 def drop_retries_with_state(
@@ -128,6 +130,7 @@ class PricingStream:
     sink_format: str = "parquet"
     sink_options: dict = field(default_factory=dict)
     _fixed: rs.RuleSet | None = None
+    _last: rs.RuleSet | None = None
     _compiled: dict = field(default_factory=dict)
 
     # -- release resolution -------------------------------------------------
@@ -141,14 +144,23 @@ class PricingStream:
         except AnalysisException:
             used = None
         if used is None:
-            eff = rs.effective_ruleset(spark, self.rules_dir, self.ruleset)
+            try:
+                eff = rs.effective_ruleset(spark, self.rules_dir, self.ruleset)
+            except Exception as exc:
+                # The rule tables could not be read or resolved: keep pricing with
+                # the last good release and try again at the next batch.
+                if self._last is None:
+                    raise
+                LOG.warning("batch %s keeps release %s: rule reload failed: %s", batch_id, self._last.seq, exc)
+                eff = self._last
             spark.createDataFrame([(eff.seq, eff.version)], "seq bigint, version int").write.mode("overwrite").json(path)
             used = {"seq": eff.seq, "version": eff.version}
         key = (used["seq"], used["version"])
         if key not in self._compiled:
             rulebook = read_table(spark, self.rules_dir, "rulebook")
             self._compiled[key] = rs.load_ruleset(rulebook, self.ruleset, used["version"], used["seq"])
-        return self._compiled[key]
+        self._last = self._compiled[key]
+        return self._last
 
     def _price_as_published(self, spark: SparkSession, valid: DataFrame) -> DataFrame:
         return priced_as_published(spark, self.rules_dir, valid, self.ruleset)

@@ -230,3 +230,20 @@ def test_crash_between_write_and_commit_neither_loses_nor_repeats(spark, staged)
     got = read_batches(spark, layout.results)
     assert got.count() == got.select("_id").distinct().count()
     assert keyset(got) == keyset(pricing.main_results(spark, src))
+
+
+def test_unreadable_rules_keep_the_last_good_release(spark, staged):
+    src, base, chunks, out = staged
+    layout = StreamLayout(out)
+    stream = PricingStream(rules_dir=base, layout=layout, release="batch")
+    land(chunks[0], base, 0)
+    run(spark, stream, base)
+    # Made-up damage: the release log is overwritten with bytes that are not Parquet.
+    os.remove(os.path.join(base, "rule_releases.parquet"))
+    with open(os.path.join(base, "rule_releases.parquet"), "wb") as fh:
+        fh.write(b"not a parquet file")
+    land(chunks[1], base, 1)
+    run(spark, stream, base)
+    got = read_batches(spark, layout.results)
+    used = {r["batch_id"]: r["rule_version"] for r in got.select("batch_id", "rule_version").distinct().collect()}
+    assert used == {0: 4, 1: 4}
