@@ -52,8 +52,8 @@ def incident_propensity_model(
     train = feats.filter(F.col("timestamp") < cut)
     test = feats.filter(F.col("timestamp") >= cut)
     model = _pipeline().fit(train)
-    model.write().overwrite().save(f"{model_dir}/model")
-    spark.createDataFrame([(cutoff,)], "training_cutoff string").write.mode("overwrite").json(f"{model_dir}/meta")
+    model.write().save(f"{model_dir}/model")
+    spark.createDataFrame([(cutoff,)], "training_cutoff string").write.mode("errorifexists").json(f"{model_dir}/meta")
     scored = model.transform(test)
     return scored.select(*POSITION, vector_to_array("probability")[1].alias("p_incident"))
 

@@ -137,17 +137,17 @@ def batch_rules_to_table(spark: SparkSession, base_dir: str, out_dir: str | None
     """Price the whole register with the effective release and write the priced rows.
 
     Rows missing a required field go to a quarantine folder beside the result.
-    Each run overwrites its own output folder.
+    Each run writes a fresh output folder and never replaces an existing one.
     """
     out_dir = out_dir or run_dir(spark, "batch_pricing")
     book = read_table(spark, base_dir, "policy_book")
     ok = _book_valid(book)
-    book.filter(~ok).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    book.filter(~ok).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     ruleset = effective(spark, base_dir, PRICING)
     priced = positive(apply_rules(book.filter(ok), ruleset)).select(
         "insuranceId", "name", "age", "hasIncident", "address", "premium", "updated_at", "fired_rules", "rule_version"
     )
-    priced.write.mode("overwrite").parquet(f"{out_dir}/results")
+    priced.write.mode("errorifexists").parquet(f"{out_dir}/results")
     return spark.read.parquet(f"{out_dir}/results")
 
 
@@ -156,12 +156,12 @@ def normalize_register(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "normalized_register")
     book = read_table(spark, base_dir, "policy_book")
     ok = _book_valid(book)
-    book.filter(~ok).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    book.filter(~ok).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     ruleset = effective(spark, base_dir, CLEANUP)
     clean = apply_rules(book.filter(ok), ruleset, version_col=None).select(
         "insuranceId", "name", "age", "hasIncident", "address", "premium", "updated_at", "fired_rules"
     )
-    clean.write.mode("overwrite").parquet(f"{out_dir}/register")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/register")
     return spark.read.parquet(f"{out_dir}/register")
 
 

@@ -151,7 +151,7 @@ def reference_memory_count(spark: SparkSession, base_dir: str, table: str | None
     records = upload_records(read_table(spark, base_dir, "policy_uploads")).select(
         "file_path", "position", "name", "age", "hasIncident", "address", "insuranceId", "premium", "valid"
     )
-    records.write.mode("overwrite").parquet(f"{root}/staged")
+    records.write.mode("errorifexists").parquet(f"{root}/staged")
     table = table or f"upload_records_{root.rsplit('/', 1)[-1]}"
     source = spark.readStream.schema(records.schema).parquet(f"{root}/staged")
     writer = source.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)

@@ -34,16 +34,16 @@ def upload_rules_to_table(spark: SparkSession, base_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "upload_pricing")
     uploads = read_table(spark, base_dir, "policy_uploads")
     status = upload_status(uploads)
-    status.filter(F.col("status") == "rejected").select("file_path", "uploaded_at").write.mode("overwrite").parquet(
+    status.filter(F.col("status") == "rejected").select("file_path", "uploaded_at").write.mode("errorifexists").parquet(
         f"{out_dir}/rejected_files"
     )
     records = upload_records(uploads)
-    records.filter(~F.col("valid")).select("file_path", "position", "reason", "field").write.mode("overwrite").parquet(
+    records.filter(~F.col("valid")).select("file_path", "position", "reason", "field").write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine"
     )
     ruleset = effective(spark, base_dir, PRICING)
     priced = positive(apply_rules(records.filter("valid"), ruleset)).select(
         "file_path", "position", "name", "age", "hasIncident", "address", "insuranceId", "premium", "fired_rules", "rule_version"
     )
-    priced.write.mode("overwrite").parquet(f"{out_dir}/results")
+    priced.write.mode("errorifexists").parquet(f"{out_dir}/results")
     return spark.read.parquet(f"{out_dir}/results")
