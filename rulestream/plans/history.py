@@ -34,6 +34,7 @@ def keyed_fact_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_incident_flag(spark: SparkSession, base_dir: str, threshold: int = 3) -> DataFrame:
+    """Valid messages whose policy already reported at least three incidents in earlier messages."""
     h = keyed_fact_history(spark, base_dir)
     return h.filter(F.col("prior_incidents") >= threshold).select(*POSITION, "insuranceId", "prior_incidents")
 
@@ -74,6 +75,7 @@ def rolling_incidents(messages: DataFrame, days: int = 30) -> DataFrame:
 
 
 def rolling_incident_30d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each valid message, the policy's incident messages in the thirty days of event time before it."""
     return rolling_incidents(valid(spark, base_dir))
 
 
@@ -122,10 +124,12 @@ def sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def quote_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each policy's valid messages grouped into sessions split by at least thirty minutes of silence."""
     return sessions(valid(spark, base_dir))
 
 
 def daily_incident_rate_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily incident rate of valid messages per region code."""
     v = valid(spark, base_dir)
     g = v.groupBy(utc_day(F.col("timestamp")).alias("day"), region_code(F.col("address")).alias("region")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("hasIncident"), 1)).alias("incidents")

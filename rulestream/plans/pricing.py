@@ -78,11 +78,13 @@ def routed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_results_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per UTC day and outcome route: invalid, unpriced, with_rules or without_rules."""
     r = routed(spark, base_dir)
     return r.groupBy(utc_day(F.col("timestamp")).alias("day"), "route").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def premium_totals_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Result count, premium total and average per region code taken from the address (NaN premiums left out of the sums)."""
     r = results(spark, base_dir)
     return r.groupBy(region_code(F.col("address")).alias("region")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -136,6 +138,7 @@ def exact_quantiles(values: DataFrame, column: str, qs=QUANTILES, bucket_width:
 
 
 def premium_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact 50th, 90th and 99th percentiles of the priced premium (the smallest value with at least q*n values at or below it)."""
     r = results(spark, base_dir).filter(~F.isnan("premium")).select("premium")
     return exact_quantiles(r, "premium")
 

@@ -42,6 +42,7 @@ def book_snapshot(book: DataFrame) -> DataFrame:
 
 
 def policy_book_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The register reduced to one current row per policy, with the number of distinct versions it had."""
     return book_snapshot(read_table(spark, base_dir, "policy_book"))
 
 
