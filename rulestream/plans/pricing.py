@@ -116,16 +116,36 @@ def _rank_target(q: float) -> F.Column:
     return F.ceil(F.lit(dq).cast("decimal(12,6)") * F.col("n").cast("decimal(20,0)")).cast("bigint")
 
 
-def exact_quantiles(values: DataFrame, column: str, qs=QUANTILES, bucket_width: float = 16.0) -> DataFrame:
+def value_bucket(v: F.Column, per_octave: int = 64) -> F.Column:
+    """A bucket index that never decreases as ``v`` grows: ``per_octave`` buckets per
+    power of two on each side of zero, so any double range gives at most a few
+    hundred thousand buckets and each bucket spans about 1% of its values."""
+    span = 1100 * per_octave  # covers the binary exponents of doubles, -1074 to 1024
+    size = F.abs(v)
+    finite = (size > 0) & (size < F.lit(float("inf")))
+    octave = F.when(finite, F.floor(F.log2(size) * F.lit(per_octave))).otherwise(F.lit(0))
+    mag = F.when(finite, octave + F.lit(span)).otherwise(F.lit(2 * span))
+    centre = 2 * span + 1
+    return (
+        F.when(F.isnan(v), F.lit(2 * centre + 1))
+        .when(v > 0, F.lit(centre + 1) + mag)
+        .when(v < 0, F.lit(centre - 1) - mag)
+        .otherwise(F.lit(centre))
+        .cast("bigint")
+    )
+
+
+def exact_quantiles(values: DataFrame, column: str, qs=QUANTILES) -> DataFrame:
     """Smallest v with at least q*n values <= v, for each q.
 
     Distinct values are counted with a partial aggregation, then cumulative
-    counts come from the two-level prefix sum over value ranges, so no step
-    needs all values in one task.
+    counts come from the two-level prefix sum over log-scale value buckets, so
+    no step needs all values in one task and the per-bucket summary stays
+    bounded whatever the value range.
     """
     counts = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     cum = prefix_aggregates(
-        with_bucket(counts, "vb", F.floor(F.col("v") / F.lit(bucket_width))), [], ["v"], "vb", {"before": ("sum", F.col("c"))}
+        with_bucket(counts, "vb", value_bucket(F.col("v"))), [], ["v"], "vb", {"before": ("sum", F.col("c"))}
     ).withColumn("upto", F.col("before") + F.col("c"))
     n = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
     targets = n.select(

@@ -60,3 +60,21 @@ def test_learned_rules_cover_every_priced_message(spark, base):
     total = rules.agg(F.sum("messages")).first()[0]
     assert total == valid(spark, base).filter(F.col("age").isNotNull()).count()
     assert rules.filter(F.col("matches") > F.col("messages")).count() == 0
+
+
+def test_exact_quantiles_over_extreme_values(spark):
+    import math
+    import random
+
+    from rulestream.plans.pricing import exact_quantiles, value_bucket
+
+    rnd = random.Random(11)
+    values = [0.0, -0.0, 5e-324, -1e-300, 1.0, 1.01, -2.5, 1e300, -1e300, float("inf"), float("-inf"), 510.0, 510.0, 510.25]
+    values += [rnd.uniform(-1e6, 1e6) for _ in range(200)] + [510.0] * 50
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(df.select("v", value_bucket(F.col("v")).alias("b")).collect(), key=lambda r: r["v"])
+    assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, "v").collect()}
+    data = sorted(values)
+    for q in (0.5, 0.9, 0.99):
+        assert got[q] == data[math.ceil(q * len(data)) - 1]
