@@ -78,3 +78,21 @@ def test_exact_quantiles_over_extreme_values(spark):
     data = sorted(values)
     for q in (0.5, 0.9, 0.99):
         assert got[q] == data[math.ceil(q * len(data)) - 1]
+
+
+def test_saved_model_reproduces_scores(spark, base, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    model_dir = str(tmp_path / "model")
+    scores = learning.incident_propensity_model(spark, base, model_dir=model_dir)
+    assert spark.read.json(f"{model_dir}/meta").first()["training_cutoff"] == learning.TRAINING_CUTOFF
+    test_rows = learning.incident_features(valid(spark, base)).filter(
+        F.col("timestamp") >= F.to_timestamp(F.lit(learning.TRAINING_CUTOFF))
+    )
+    again = PipelineModel.load(f"{model_dir}/model").transform(test_rows).select(
+        "topic", "partition", "offset", vector_to_array("probability")[1].alias("p_again")
+    )
+    joined = scores.join(again, ["topic", "partition", "offset"])
+    assert joined.count() == scores.count()
+    assert joined.filter(F.abs(F.col("p_incident") - F.col("p_again")) > 1e-12).count() == 0
