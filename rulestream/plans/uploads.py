@@ -47,3 +47,51 @@ def upload_rules_to_table(spark: SparkSession, base_dir: str, out_dir: str | Non
     )
     priced.write.mode("errorifexists").parquet(f"{out_dir}/results")
     return spark.read.parquet(f"{out_dir}/results")
+
+
+# Reference SQL (DuckDB): bodies that are exactly one JSON array after dropping
+# one byte-order mark and surrounding white space, and their valid elements.
+_UPLOAD_ELEMENTS_CTE = """
+ranked AS (
+  SELECT *, row_number() OVER () AS rid, max(uploaded_at) OVER (PARTITION BY file_path) AS newest,
+         count(*) OVER (PARTITION BY file_path, uploaded_at) AS same_time
+  FROM policy_uploads
+), bodies AS (
+  SELECT *, trim(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END,
+                 ' ' || chr(9) || chr(10) || chr(13)) AS txt
+  FROM ranked
+), arrays AS (
+  -- DuckDB accepts trailing commas, which strict JSON does not.
+  SELECT *, CASE WHEN starts_with(txt, '[') AND json_valid(txt) AND NOT regexp_matches(txt, ',\\s*[\\]}]')
+                      AND json_type(CASE WHEN json_valid(txt) THEN txt END) = 'ARRAY'
+                 THEN txt END AS arr
+  FROM bodies
+), elements AS (
+  SELECT rid, file_path, uploaded_at, newest, same_time, unnest(CAST(json_extract(arr, '$[*]') AS VARCHAR[])) AS e
+  FROM arrays WHERE arr IS NOT NULL
+), checked AS (
+  SELECT *, json_type(e) = 'OBJECT'
+         AND json_type(e, '$.age') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(e, '$.age') AS BIGINT) IS NOT NULL
+         AND json_type(e, '$.insuranceId') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(e, '$.insuranceId') AS BIGINT) IS NOT NULL
+         AND json_type(e, '$.hasIncident') = 'BOOLEAN'
+         AND (json_type(e, '$.premium') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              OR (json_type(e, '$.premium') = 'VARCHAR' AND json_extract_string(e, '$.premium') = 'NaN')) AS ok
+  FROM elements
+)"""
+
+REFERENCE_MEMORY_COUNT_SQL = "WITH " + _UPLOAD_ELEMENTS_CTE + """
+SELECT count(*) AS records, count(*) FILTER (WHERE coalesce(ok, false)) AS valid_records
+FROM checked WHERE uploaded_at = newest AND same_time = 1
+"""
+
+UPLOAD_FILE_AUDIT_SQL = "WITH " + _UPLOAD_ELEMENTS_CTE + """
+, per_file AS (
+  SELECT rid, count(*) AS n, count(*) FILTER (WHERE coalesce(ok, false)) AS v FROM checked GROUP BY 1
+), uploads AS (SELECT rid, file_path, uploaded_at, newest, same_time, arr FROM arrays)
+SELECT u.file_path, u.uploaded_at,
+       CASE WHEN u.uploaded_at < u.newest THEN 'superseded' WHEN u.same_time > 1 THEN 'rejected'
+            WHEN u.arr IS NOT NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN u.arr IS NOT NULL THEN coalesce(p.n, 0) END AS records,
+       CASE WHEN u.arr IS NOT NULL THEN coalesce(p.v, 0) END AS valid_records
+FROM uploads u LEFT JOIN per_file p ON p.rid = u.rid
+"""
