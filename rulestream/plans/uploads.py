@@ -95,3 +95,38 @@ SELECT u.file_path, u.uploaded_at,
        CASE WHEN u.arr IS NOT NULL THEN coalesce(p.v, 0) END AS valid_records
 FROM uploads u LEFT JOIN per_file p ON p.rid = u.rid
 """
+
+
+# Valid records of the latest accepted uploads priced by pricing version 4,
+# the release in force in the shipped rule tables.
+UPLOAD_RULES_TO_TABLE_SQL = "WITH " + _UPLOAD_ELEMENTS_CTE.replace(
+    "unnest(CAST(json_extract(arr, '$[*]') AS VARCHAR[])) AS e",
+    "unnest(CAST(json_extract(arr, '$[*]') AS VARCHAR[])) AS e, "
+    "CAST(generate_subscripts(CAST(json_extract(arr, '$[*]') AS VARCHAR[]), 1) - 1 AS INTEGER) AS position",
+) + """
+, recs AS (
+  SELECT file_path, position,
+         CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+         TRY_CAST(json_extract_string(e, '$.age') AS BIGINT) AS age,
+         CAST(json_extract_string(e, '$.hasIncident') AS BOOLEAN) AS hasIncident,
+         CASE WHEN json_type(e, '$.address') = 'VARCHAR' THEN json_extract_string(e, '$.address') END AS address,
+         TRY_CAST(json_extract_string(e, '$.insuranceId') AS BIGINT) AS insuranceId,
+         CASE WHEN json_type(e, '$.premium') = 'VARCHAR' THEN CAST('NaN' AS DOUBLE)
+              ELSE CAST(json_extract_string(e, '$.premium') AS DOUBLE) END AS premium
+  FROM checked WHERE coalesce(ok, false) AND uploaded_at = newest AND same_time = 1
+), cond AS (
+  SELECT *, coalesce(age BETWEEN 26 AND 64, false) AS m1, coalesce(age BETWEEN 18 AND 25, false) AS m2,
+         coalesce(hasIncident, false) AS m3, coalesce(premium > 1100, false) AS m4
+  FROM recs
+), priced AS (
+  SELECT file_path, position, name, age, hasIncident, address, insuranceId,
+         CASE WHEN m4 THEN 1100.0 ELSE
+           CASE WHEN m3 THEN (CASE WHEN m2 THEN 840.0 WHEN m1 THEN 510.0 ELSE premium END) * 1.5
+                ELSE (CASE WHEN m2 THEN 840.0 WHEN m1 THEN 510.0 ELSE premium END) END END AS premium,
+         list_filter([CASE WHEN m1 THEN 'base_adult' END, CASE WHEN m2 THEN 'base_young' END,
+                      CASE WHEN m3 THEN 'incident_load' END, CASE WHEN m4 THEN 'ceiling' END], lambda x: x IS NOT NULL) AS fired_rules,
+         4 AS rule_version
+  FROM cond
+)
+SELECT * FROM priced WHERE premium > 0
+"""
