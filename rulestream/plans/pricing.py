@@ -400,8 +400,8 @@ FROM results GROUP BY 1
 """
 
 HOURLY_PREMIUM_WINDOWS_SQL = _PRICED + """
-SELECT time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') AS window_start,
-       time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (time_bucket(INTERVAL 1 HOUR, "timestamp" AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
        count(*) AS records, sum(premium) FILTER (WHERE NOT isnan(premium)) AS premium_sum
 FROM results GROUP BY 1, 2
 """
