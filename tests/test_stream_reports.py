@@ -31,3 +31,10 @@ def test_stream_report_matches_reference(spark, dataset, name):
     base, con = dataset
     fn, sql = CASES[name]
     assert_same(fn(spark, base), con, sql)
+
+
+def test_hot_reload_run_prices_like_the_main_job(spark, dataset):
+    base, con = dataset
+    got = streams.hot_rule_reload(spark, base)
+    assert {(r["release_seq"], r["rule_version"]) for r in got.select("release_seq", "rule_version").distinct().collect()} == {(10, 4)}
+    assert_same(got.drop("release_seq", "batch_id"), con, pricing.MAIN_RESULTS_SQL)
