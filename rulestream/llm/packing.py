@@ -99,7 +99,10 @@ class Encoder:
         return new
 
 
-encoder = cache(Encoder)
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for each file in a Python worker, with the words it has seen."""
+    return Encoder(path)
 
 
 def _pieces(tokenizer: str, length: int, end_id: int, with_ids: bool):
