@@ -29,7 +29,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 # Texts of each language that the machines are fitted on at most, about.
-SAMPLE = 1000
+SAMPLE = 500
 TRIGRAMS = 4096
 _LETTER = re.compile(r"[^\W\d_]")
 
