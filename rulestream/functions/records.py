@@ -44,27 +44,32 @@ def is_blank(text: Column) -> Column:
 
 
 def wrap_single(text: Column) -> Column:
-    """Parse ``[text]`` as JSON.
+    """Parse ``[text, hash]`` as JSON, where the hash is that of the text.
 
-    Wrapping makes trailing garbage a parse error and makes ``a, b`` a two-element
-    array, so "exactly one JSON value" is ``array_size(...) = 1``.
+    The parser stops after one value, so a text that closes the array itself could
+    hide what follows. Such a text loses the hash; see ``is_single_value``.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def _elements(wrapped: Column) -> Column:
     return F.try_variant_get(wrapped, "$", "array<variant>")
 
 
-def is_single_object(text: Column, wrapped: Column) -> Column:
-    """True when the text is exactly one JSON object."""
+def is_single_value(text: Column, wrapped: Column) -> Column:
+    """True when the text is exactly one JSON value: the array holds it and then its hash."""
     return (
         wrapped.isNotNull()
-        & (F.array_size(_elements(wrapped)) == 1)
-        & F.regexp_like(text, F.lit(r"^\s*\{"))
+        & (F.array_size(_elements(wrapped)) == 2)
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
     )
 
 
+def is_single_object(text: Column, wrapped: Column) -> Column:
+    """True when the text is exactly one JSON object."""
+    return is_single_value(text, wrapped) & F.regexp_like(text, F.lit(r"^\s*\{"))
+
+
 def _kind(var: Column) -> Column:
     return F.schema_of_variant(var)
 
@@ -206,7 +211,7 @@ def conform(df: DataFrame, on_invalid: str = "fail") -> DataFrame:
     if on_invalid != "fail":
         raise ValueError("on_invalid must be 'fail' or 'quarantine'")
     message = F.concat(F.lit("invalid record: "), F.col("reason"), F.lit(" "), F.coalesce(F.col("field"), F.lit("")))
-    return df.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+    return df.filter(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
 
 
 def region_code(address: Column) -> Column:

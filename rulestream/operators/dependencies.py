@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulestream.operators.rulesets import MAX_RULES, expected_failures
+from rulestream.operators.rulesets import expected_failures
 from rulestream.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from rulestream.session import work_root
 
@@ -51,9 +51,7 @@ def rule_dependencies(spark: SparkSession, rulebook: DataFrame) -> DataFrame:
     Reachability is a transitive closure computed with joins until no new pair
     appears; rule sets are small, so this converges in a few rounds.
     """
-    rows = rulebook.select("ruleset", "version", "rule_id", "condition", "actions").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
+    rows = rulebook.select("ruleset", "version", "rule_id", "condition", "actions").collect()
     reads = spark.createDataFrame(
         [(r["ruleset"], r["version"], r["rule_id"], sorted(columns_read(spark, r["condition"]))) for r in rows],
         "ruleset string, version int, rule_id string, reads array<string>",

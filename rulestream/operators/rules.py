@@ -185,12 +185,14 @@ def apply_versions(df: DataFrame, rulesets: dict[str, RuleSet], columns: list[st
     ``<column>_<suffix>`` with ``fired_<suffix>``; every rule set starts from the
     original record. The input columns are returned unchanged.
     """
-    saved = {c: f"__orig_{c}" for c in columns}
+    written = {c for r in rulesets.values() for c in r.written if c in df.columns}
+    saved = {c: f"__orig_{c}" for c in sorted(written | set(columns))}
     out = df
     for c, keep in saved.items():
         out = out.withColumn(keep, F.col(c))
     for suffix, ruleset in rulesets.items():
         out = apply_rules(out, ruleset, fired_col=f"fired_{suffix}", version_col=None)
         for c, keep in saved.items():
-            out = out.withColumnRenamed(c, f"{c}_{suffix}").withColumn(c, F.col(keep))
+            out = out.withColumnRenamed(c, f"{c}_{suffix}") if c in columns else out
+            out = out.withColumn(c, F.col(keep))
     return out.drop(*saved.values())

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -32,12 +33,15 @@ DUPLICATE_RULE_ID = "duplicate_rule_id"
 UNKNOWN_COLUMN = "unknown_column"
 CONDITION_NOT_BOOLEAN = "condition_not_boolean"
 NONDETERMINISTIC = "nondeterministic"
+NOT_ROW_EXPRESSION = "not_row_expression"
 BAD_EXPRESSION = "bad_expression"
 BAND_OVERLAP = "band_overlap"
 
-# Upper bound on rules compiled into one plan; a rule table larger than this is
-# a data error, not a rule set.
-MAX_RULES = 10_000
+# Functions that read the clock: deterministic within a query, not between runs.
+_CLOCK = re.compile(
+    r"\b(?:current_(?:date|time|timestamp)|localtimestamp|curdate|now\s*\(|unix_timestamp\s*\(\s*\))", re.I
+)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
 
 
 @dataclass(frozen=True)
@@ -103,6 +107,24 @@ def _analysis_codes(exc: Exception) -> set[str]:
     return {BAD_EXPRESSION}
 
 
+def _reads_clock(text: str) -> bool:
+    return bool(_CLOCK.search(_QUOTED.sub("''", text)))
+
+
+def _probe(records: DataFrame, exprs: list) -> None:
+    """Fail analysis unless every expression gives one fixed value for each record.
+
+    A join condition takes no nondeterministic expression, aggregate, window or
+    generator, and the body of a higher-order function takes no subquery.
+    """
+    other = records.sparkSession.range(0).withColumnRenamed("id", "__probe_id")
+    condition = F.col("__probe_id").isNull()
+    for e in exprs:
+        condition = condition | e.isNotNull()
+    records.limit(0).join(other, condition).schema
+    records.select(F.transform(F.array(F.lit(1)), lambda _: F.array(*[e.isNotNull() for e in exprs]))).schema
+
+
 def check_expression(spark: SparkSession, text: str | None, role: str, target: str | None = None) -> frozenset[str]:
     """Rejection codes for one rule expression (see ``_check_expression``)."""
     with expected_failures():
@@ -126,18 +148,27 @@ def _check_expression(spark: SparkSession, text: str | None, role: str, target:
             codes.add(BAD_EXPRESSION)
         _CHECK_CACHE[key] = frozenset(codes)
         return _CHECK_CACHE[key]
+    if _reads_clock(text):
+        codes.add(NONDETERMINISTIC)
     records = _record_frame(spark)
-    try:
-        expr = F.expr(text)
-        schema = records.select(expr.alias("x")).schema
-    except ParseException:
-        codes.add(BAD_EXPRESSION)
-        _CHECK_CACHE[key] = frozenset(codes)
-        return _CHECK_CACHE[key]
-    except AnalysisException as exc:
-        codes |= _analysis_codes(exc)
-        _CHECK_CACHE[key] = frozenset(codes)
-        return _CHECK_CACHE[key]
+    while True:
+        try:
+            expr = F.expr(text)
+            schema = records.select(expr.alias("x")).schema
+            break
+        except ParseException:
+            codes.add(BAD_EXPRESSION)
+            _CHECK_CACHE[key] = frozenset(codes)
+            return _CHECK_CACHE[key]
+        except AnalysisException as exc:
+            found = _analysis_codes(exc)
+            codes |= found if UNKNOWN_COLUMN not in codes else set()
+            missing = (exc.getMessageParameters() or {}).get("objectName", "").strip("`")
+            if found != {UNKNOWN_COLUMN} or not missing or "`" in missing or missing in records.columns:
+                _CHECK_CACHE[key] = frozenset(codes)
+                return _CHECK_CACHE[key]
+            # with the missing column as null, the other checks can still run
+            records = records.withColumn(missing, F.lit(None))
     dtype = schema.fields[0].dataType
     if role == "condition" and not isinstance(dtype, (T.BooleanType, T.NullType)):
         codes.add(CONDITION_NOT_BOOLEAN)
@@ -146,18 +177,12 @@ def _check_expression(spark: SparkSession, text: str | None, role: str, target:
             records.select(expr.cast(RECORD_TYPES[target])).schema
         except AnalysisException:
             codes.add(BAD_EXPRESSION)
-    # Spark accepts nondeterministic expressions only in a few operators; a join
-    # condition is not one of them, so analysis fails exactly when the
-    # expression can give different results for the same input.
     try:
-        records.limit(0).join(
-            records.sparkSession.range(0).withColumnRenamed("id", "__probe_id"),
-            expr.isNotNull() | F.col("__probe_id").isNull(),
-        ).schema
+        _probe(records, [expr])
     except AnalysisException as exc:
         cond = (getattr(exc, "getCondition", lambda: "")() or "")
-        if "NON_DETERMINISTIC" in cond or "nondeterministic" in str(exc).lower():
-            codes.add(NONDETERMINISTIC)
+        nondeterministic = "NON_DETERMINISTIC" in cond or "nondeterministic" in str(exc).lower()
+        codes.add(NONDETERMINISTIC if nondeterministic else NOT_ROW_EXPRESSION)
     _CHECK_CACHE[key] = frozenset(codes)
     return _CHECK_CACHE[key]
 
@@ -184,6 +209,8 @@ def _check_version(spark: SparkSession, rows: list) -> bool:
         return not any(_CHECK_CACHE[(role, text, target)] for role, text, target in entries)
     if any(role == "action" and (target not in RECORD_TYPES or text is None) for role, text, target in entries):
         return False
+    if any(text is not None and _reads_clock(text) for _role, text, _target in entries):
+        return False
     records = _record_frame(spark)
     try:
         cols = []
@@ -196,10 +223,7 @@ def _check_version(spark: SparkSession, rows: list) -> bool:
         for (role, _text, _target), fld in zip(entries, schema.fields):
             if role == "condition" and not isinstance(fld.dataType, (T.BooleanType, T.NullType)):
                 return False
-        probe = F.col("__probe_id").isNull()
-        for c in cols:
-            probe = probe | c.isNotNull()
-        records.limit(0).join(records.sparkSession.range(0).withColumnRenamed("id", "__probe_id"), probe).schema
+        _probe(records, cols)
     except (ParseException, AnalysisException):
         return False
     for key in entries:
@@ -224,20 +248,9 @@ def distinct_releases(releases: DataFrame) -> DataFrame:
     return releases.dropDuplicates(["seq"])
 
 
-# Size guards for the control tables brought to the driver.
-MAX_RELEASES = 100_000
-MAX_BANDS = 10_000
-
 VALIDATION_SCHEMA = "ruleset string, seq bigint, version int, valid boolean, reasons array<string>"
 
 
-def _bounded(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}; refusing to bring them to the driver")
-    return rows
-
-
 def _bands_overlap(bands: list) -> bool:
     """True when two bands share an age for some incident value (sorted sweep, no pairs)."""
     for value in (False, True):
@@ -277,37 +290,24 @@ class ReleaseState:
 def check_releases(spark: SparkSession, releases: DataFrame, rulebook: DataFrame, bands: DataFrame) -> ReleaseState:
     """Validate every published release.
 
-    The release log, the rules of released versions and the released band
-    tables are control data written by people; each is brought to the driver
-    with a size guard, because the rules must be compiled there anyway and
-    every expression is checked by Spark's parser and analyzer.
+    The release log and the rules and bands of released versions are brought to
+    the driver, because the rules must be compiled there anyway and every
+    expression is checked by Spark's parser and analyzer. Drafts stay where they
+    are, however many the rulebook holds.
     """
+    released = releases.select("ruleset", "version").distinct()
+    rules_in_use = rulebook.filter(F.col("ruleset") != BAND_RULESET).join(released, ["ruleset", "version"], "left_semi")
+    bands_in_use = bands.filter(F.col("ruleset") == BAND_RULESET).join(released, ["ruleset", "version"], "left_semi")
     # The three reads are independent small jobs; running them side by side
     # keeps release resolution short for every job that needs it.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        rel_f = pool.submit(
-            _bounded, distinct_releases(releases).select("ruleset", "seq", "version"), MAX_RELEASES, "releases"
-        )
-        rules_f = pool.submit(
-            _bounded,
-            rulebook.filter(F.col("ruleset") != BAND_RULESET).select(
-                "ruleset", "version", "rule_id", "priority", "condition", "actions"
-            ),
-            MAX_RULES,
-            "rules",
-        )
-        bands_f = pool.submit(
-            _bounded,
-            bands.filter(F.col("ruleset") == BAND_RULESET).select(
-                "ruleset", "version", "band_id", "age_lo", "age_hi", "incident"
-            ),
-            MAX_BANDS,
-            "bands",
-        )
-        rel, all_rules, all_bands = rel_f.result(), rules_f.result(), bands_f.result()
+        reads = [
+            distinct_releases(releases).select("ruleset", "seq", "version"),
+            rules_in_use.select("ruleset", "version", "rule_id", "priority", "condition", "actions"),
+            bands_in_use.select("ruleset", "version", "band_id", "age_lo", "age_hi", "incident"),
+        ]
+        rel, rule_rows, band_rows = pool.map(lambda df: df.collect(), reads)
     versions = {(r["ruleset"], r["version"]) for r in rel}
-    rule_rows = [r for r in all_rules if (r["ruleset"], r["version"]) in versions]
-    band_rows = [b for b in all_bands if (b["ruleset"], b["version"]) in versions]
     rules: dict = {}
     for r in rule_rows:
         rules.setdefault((r["ruleset"], r["version"]), []).append(r)
@@ -452,13 +452,10 @@ def _ruleset_from_rows(name: str, version: int, rows: list, seq: int | None = No
 
 def load_ruleset(rulebook: DataFrame, name: str, version: int, seq: int | None = None) -> RuleSet:
     """The rules of one rule-set version, in firing order."""
-    rows = _bounded(
-        rulebook.filter((F.col("ruleset") == name) & (F.col("version") == version)).select(
-            "rule_id", "priority", "condition", "actions"
-        ),
-        MAX_RULES,
-        f"rules in {name} v{version}",
+    rows = rulebook.filter((F.col("ruleset") == name) & (F.col("version") == version)).select(
+        "rule_id", "priority", "condition", "actions"
     )
+    rows = rows.collect()
     return _ruleset_from_rows(name, version, rows, seq)
 
 

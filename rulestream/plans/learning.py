@@ -41,14 +41,14 @@ def _pipeline() -> Pipeline:
 def incident_propensity_model(
     spark: SparkSession, base_dir: str, cutoff: str = TRAINING_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Train on valid messages before ``cutoff``, score the rest with P(incident).
+    """Train on valid messages before ``cutoff`` (UTC), score the rest with P(incident).
 
     The fitted pipeline is saved with its training cut-off so scores can be
     reproduced and audited.
     """
     model_dir = model_dir or run_dir(spark, "incident_model")
     feats = incident_features(valid(spark, base_dir)).withColumn("label", F.col("hasIncident").cast("double"))
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.to_timestamp(F.lit(f"{cutoff}+00:00"))
     train = feats.filter(F.col("timestamp") < cut)
     test = feats.filter(F.col("timestamp") >= cut)
     model = _pipeline().fit(train)
@@ -107,9 +107,11 @@ def learn_rules_from_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 def premium_anomaly_scores(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
     """Robust z-score of each valid message's incoming premium within its peer group.
 
-    Peers share an age decade and incident status. The score is
-    |premium - median| / (1.4826 * MAD), with median and MAD from Spark's
-    mergeable quantile sketch; NaN premiums are always flagged.
+    Only quotes are compared: most messages carry no premium yet, and their zero is
+    not unusual. Peers share an age decade and incident status. The score is
+    |premium - median| / spread, with spread 1.4826 * MAD but at least a tenth of the
+    median, so that a group of equal quotes does not flag its neighbours. Median and MAD
+    come from Spark's mergeable quantile sketch; NaN premiums are always flagged.
     """
     return robust_scores(valid(spark, base_dir), threshold)
 
@@ -118,15 +120,15 @@ def robust_scores(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Robust z-scores of ``premium`` within (age decade, hasIncident) peer groups."""
     v = messages.withColumn("peer_age", F.floor(F.col("age") / 10) * 10)
     group = ["peer_age", "hasIncident"]
-    finite = v.filter(~F.isnan("premium"))
+    finite = v.filter(~F.isnan("premium") & (F.col("premium") != 0))
     med = finite.groupBy(*group).agg(F.percentile_approx("premium", 0.5, 10_000).alias("median"))
     dev = finite.join(med, group).groupBy(*group).agg(
         F.percentile_approx(F.abs(F.col("premium") - F.col("median")), 0.5, 10_000).alias("mad"),
         F.first("median").alias("median"),
     )
     scored = v.join(dev, group, "left")
-    spread = F.greatest(F.col("mad") * 1.4826, F.lit(1e-9))
-    score = F.when(F.isnan("premium"), F.lit(float("inf"))).otherwise(F.abs(F.col("premium") - F.col("median")) / spread)
+    spread = F.greatest(F.col("mad") * 1.4826, F.abs("median") / 10, F.lit(1e-9))
+    score = F.when(F.isnan("premium"), F.lit(float("inf"))).when(F.col("premium") == 0, 0.0).otherwise(F.abs(F.col("premium") - F.col("median")) / spread)
     return scored.select(
         *POSITION,
         "insuranceId",

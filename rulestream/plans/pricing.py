@@ -306,18 +306,13 @@ def premium_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
 # Decision tables
 # ---------------------------------------------------------------------------
 
-MAX_BANDS = 10_000
-
 
 def effective_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the age-band table in force, checked to be small enough to broadcast."""
+    """Rows of the age-band table in force."""
     eff = rs.release_state(spark, base_dir).effective(BAND_RULESET)
     bands = read_table(spark, base_dir, "rate_bands").filter(F.col("ruleset") == BAND_RULESET)
     # With no valid release no band is in force, and every record keeps its premium.
-    bands = bands.filter(F.col("version") == eff[1]) if eff is not None else bands.limit(0)
-    if bands.limit(MAX_BANDS + 1).count() > MAX_BANDS:
-        raise ValueError(f"decision table has more than {MAX_BANDS} bands")
-    return bands
+    return bands.filter(F.col("version") == eff[1]) if eff is not None else bands.limit(0)
 
 
 def _band_match(band: str = "b") -> F.Column:
@@ -332,7 +327,7 @@ def broadcast_rule_match(spark: SparkSession, base_dir: str) -> DataFrame:
     bands = effective_bands(spark, base_dir).select("band_id", "age_lo", "age_hi", "incident", "base")
     m = valid(spark, base_dir).alias("m")
     cond = _band_match() & (F.col("b.incident").isNull() | (F.col("b.incident") == F.col("m.hasIncident")))
-    j = m.join(F.broadcast(bands.alias("b")), cond, "left")
+    j = m.join(bands.alias("b"), cond, "left")
     return j.select(
         "m.topic",
         "m.partition",
@@ -348,7 +343,7 @@ def incident_rate_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incident rate of valid messages per age band of the effective table."""
     bands = effective_bands(spark, base_dir).select("age_lo", "age_hi").distinct()
     m = valid(spark, base_dir).select("age", "hasIncident").alias("m")
-    j = m.join(F.broadcast(bands.alias("b")), _band_match(), "left")
+    j = m.join(bands.alias("b"), _band_match(), "left")
     g = j.groupBy(F.col("b.age_lo").alias("age_lo"), F.col("b.age_hi").alias("age_hi")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("m.hasIncident"), 1)).alias("incidents")
     )

@@ -18,20 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy parsing.
-
-    A dump stored as a few large row groups scans as a few tasks, which would
-    then parse every message on a few cores. Only in that case the raw rows
-    are dealt round-robin to the session's default parallelism; a scan that
-    is already wide (many files or row groups, as on a cluster) is untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic dump as a bounded DataFrame with the Kafka source's columns."""
     return read_table(spark, base_dir, "policy_topic").select(*TOPIC_SCHEMA.fieldNames())
@@ -57,10 +43,8 @@ def read_topic_stream(
         return reader.load()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # The file source watches a folder; the topic dump is the folder's
-    # policy_topic file(s), and new files matching the name are picked up as
-    # they land.
-    return reader.schema(TOPIC_SCHEMA).option("pathGlobFilter", "policy_topic*.parquet").load(base_dir)
+    # Matches a single dump file, a folder of part files, and dumps that land later.
+    return reader.schema(TOPIC_SCHEMA).load(f"{base_dir.rstrip('/')}/policy_topic*.parquet")
 
 
 def parse_messages(topic: DataFrame) -> DataFrame:
@@ -78,7 +62,7 @@ def parse_messages(topic: DataFrame) -> DataFrame:
 
 
 def parsed_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_messages(spread(read_topic(spark, base_dir)))
+    return parse_messages(read_topic(spark, base_dir))
 
 
 def valid_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulestream.functions.records import element_is_valid_record, parse_record_columns, wrap_single
+from rulestream.functions.records import element_is_valid_record, is_single_value, parse_record_columns, wrap_single
 
 BOM = "﻿"
 
 
+# Bodies above this size can exceed what Spark parses into one VARIANT. One that does not
+# parse is then not known to be bad, so the job stops instead of rejecting it.
+PARSED_BYTES = 100 * 1024 * 1024
+
+
 def clean_body(body: F.Column) -> F.Column:
     """Body without one leading byte-order mark."""
     return F.when(F.startswith(body, F.lit(BOM)), F.substring(body, 2, 1 << 30)).otherwise(body)
@@ -25,12 +30,11 @@ def with_body_array(uploads: DataFrame) -> DataFrame:
     """Add ``elements`` (array of VARIANT) when the body is exactly one JSON array, else null."""
     text = clean_body(F.col("body"))
     wrapped = wrap_single(text)
-    is_array = (
-        wrapped.isNotNull()
-        & (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1)
-        & F.regexp_like(text, F.lit(r"^\s*\["))
-    )
-    return uploads.withColumn("elements", F.when(is_array, F.try_variant_get(wrapped, "$[0]", "array<variant>")))
+    is_array = is_single_value(text, wrapped) & F.regexp_like(text, F.lit(r"^\s*\["))
+    too_large = wrapped.isNull() & (F.octet_length(text) > PARSED_BYTES)
+    message = F.concat(F.lit("upload is too large to parse as one value, split it: "), F.col("file_path"))
+    elements = F.when(is_array, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    return uploads.withColumn("elements", F.when(too_large, F.raise_error(message)).otherwise(elements))
 
 
 def upload_status(uploads: DataFrame) -> DataFrame:

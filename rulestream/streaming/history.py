@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rulestream.plans.history import fact_history
-from rulestream.sources.tables import parse_messages, spread
+from rulestream.sources.tables import parse_messages
 from rulestream.streaming.sinks import write_batch
 
 STATE_SCHEMA = "insuranceId bigint, messages bigint, incidents bigint, max_premium double"
@@ -51,7 +51,7 @@ class KeyedHistoryStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = parse_messages(spread(batch)).filter("valid").select(
+        valid = parse_messages(batch).filter("valid").select(
             "topic", "partition", "offset", "timestamp", "insuranceId", "hasIncident", "premium"
         ).persist()
         try:
@@ -128,7 +128,7 @@ class Scd2HistoryStream:
         from rulestream.plans.register import scd2_history
 
         spark = batch.sparkSession
-        messages = parse_messages(spread(batch)).filter("valid").select(
+        messages = parse_messages(batch).filter("valid").select(
             "insuranceId", "timestamp", "partition", "offset", "name", "address", "age"
         )
         open_now = self._open_versions(spark, batch_id)

@@ -34,7 +34,7 @@ from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import priced_as_published
 from rulestream.plans.pricing import route_column
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
-from rulestream.sources.tables import parse_messages, read_table, spread
+from rulestream.sources.tables import parse_messages, read_table
 from rulestream.streaming.sinks import document_key, write_batch
 
 PRICING = "pricing"
@@ -48,7 +48,8 @@ def drop_retries_with_state(
 
     The state is the set of recent messages a later retry could still match:
     those within ``max_lateness_minutes + window_minutes`` of the newest
-    timestamp seen. Batch n reads the state written by batch n-1 and writes its
+    timestamp seen in their own partition, as a retry stays in its partition
+    and partitions can lag behind each other. Batch n reads the state written by batch n-1 and writes its
     own, so a retried batch recomputes the same answer and the state stays
     bounded in time.
     """
@@ -59,11 +60,9 @@ def drop_retries_with_state(
         state = spark.createDataFrame([], TOPIC_SCHEMA)
     both = batch.select(*cols, F.lit(False).alias("__old")).unionByName(state.select(*cols, F.lit(True).alias("__old")))
     keep_us = (max_lateness_minutes + window_minutes) * 60_000_000
-    horizon = both.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
-    if horizon is not None:
-        both.filter(F.unix_micros("timestamp") >= F.lit(horizon - keep_us)).select(*cols).write.mode("overwrite").parquet(
-            f"{state_dir}/batch_id={batch_id}"
-        )
+    newest = both.groupBy("topic", "partition").agg(F.max(F.unix_micros("timestamp")).alias("__newest"))
+    recent = both.join(newest, ["topic", "partition"]).filter(F.unix_micros("timestamp") >= F.col("__newest") - F.lit(keep_us))
+    recent.select(*cols).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
     flagged = retry_flags(both, window_minutes)
     return flagged.filter(~F.col("__old") & ~F.col("is_retry")).select(*cols)
 
@@ -79,7 +78,7 @@ class RetryFilterStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         kept = drop_retries_with_state(
-            spark, spread(batch), batch_id, self.layout.dedupe_state, self.window_minutes, self.max_lateness_minutes
+            spark, batch, batch_id, self.layout.dedupe_state, self.window_minutes, self.max_lateness_minutes
         )
         write_batch(kept, self.layout.results, batch_id)
 
@@ -176,7 +175,6 @@ class PricingStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch)
         if self.dedupe_minutes:
             batch = self._drop_retries(spark, batch, batch_id)
         parsed = parse_messages(batch).persist()

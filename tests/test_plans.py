@@ -33,12 +33,12 @@ def test_parse_runs_once_per_row(spark, data_root):
     assert len(re.findall(r"parseJson", text)) == 1
 
 
-def test_pricing_path_has_no_python_and_one_exchange(spark, data_root):
+def test_pricing_path_has_no_python_and_no_exchange(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     text = plan(pricing.main_results(spark, base))
     assert "Python" not in text and "ArrowEval" not in text
-    # Only the round-robin spread of a narrow scan; rules and filters are narrow.
-    assert len(re.findall(r"Exchange ", text)) <= 1
+    # Rules and filters are narrow.
+    assert not re.findall(r"Exchange ", text)
     priced = apply_rules(parsed(spark, base), effective(spark, base))
     priced.collect()
     details = plan_formatted(priced)
