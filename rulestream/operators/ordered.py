@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulestream.session import run_dir
+
 HOUR_MICROS = 3_600_000_000
 OFFSET_BLOCK = 1 << 16
 
@@ -27,10 +29,19 @@ def offset_bucket(offset: str = "offset") -> Column:
     return F.floor(F.col(offset) / F.lit(OFFSET_BLOCK))
 
 
-def with_bucket(df: DataFrame, name: str, bucket: Column) -> DataFrame:
-    """Add the bucket column once; every later step partitions on the same column,
-    so Spark reuses the (key, bucket) partitioning instead of shuffling again."""
-    return df.withColumn(name, bucket)
+def with_bucket(df: DataFrame, name: str, bucket: Column, *, write: bool = False) -> DataFrame:
+    """Add the bucket column once; every later step partitions on the same column.
+
+    With ``write`` the rows are first written as a table in the work folder. That pays
+    where they are costly to make again, such as parsed messages, because the steps
+    below read their input several times.
+    """
+    out = df.withColumn(name, bucket)
+    if not write:
+        return out
+    path = run_dir(df.sparkSession, "ordered")
+    out.write.parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def _by_key(key: list[str]):

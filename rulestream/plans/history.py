@@ -16,7 +16,7 @@ ORDER = ["timestamp", "partition", "offset"]
 def fact_history(messages: DataFrame) -> DataFrame:
     """Each message with counts and the greatest premium of its policy's earlier messages."""
     return prefix_aggregates(
-        with_bucket(messages, "hour", hour_bucket()),
+        with_bucket(messages, "hour", hour_bucket(), write=True),
         ["insuranceId"],
         ORDER,
         "hour",
@@ -61,7 +61,7 @@ def rolling_incidents(messages: DataFrame, days: int = 30) -> DataFrame:
     ).select("insuranceId", F.col("a.t").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("w"), *POSITION, F.col("a.sign").alias("sign"))
     events = incidents.unionByName(asks)
     counted = prefix_aggregates(
-        with_bucket(events, "hour", F.floor(F.col("t") / F.lit(HOUR_MICROS))),
+        with_bucket(events, "hour", F.floor(F.col("t") / F.lit(HOUR_MICROS)), write=True),
         ["insuranceId"],
         ["t", "kind"],
         "hour",
@@ -106,7 +106,7 @@ def incident_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each policy's messages split by at least ``gap_minutes`` of silence."""
     gap = gap_minutes * MINUTE_MICROS
-    m = with_bucket(messages.select("insuranceId", "timestamp", "partition", "offset", "hasIncident"), "hour", hour_bucket())
+    m = with_bucket(messages.select("insuranceId", "timestamp", "partition", "offset", "hasIncident"), "hour", hour_bucket(), write=True)
     n = neighbours(m, ["insuranceId"], ORDER, "hour", ["timestamp"])
     starts = n.withColumn(
         "__start",

@@ -295,7 +295,7 @@ def release_premium_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def premium_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid messages whose priced premium differs from the policy's previous message."""
-    p = with_bucket(priced(spark, base_dir).select(*POSITION, "timestamp", "insuranceId", "premium"), "hour", hour_bucket())
+    p = with_bucket(priced(spark, base_dir).select(*POSITION, "timestamp", "insuranceId", "premium"), "hour", hour_bucket(), write=True)
     n = neighbours(p, ["insuranceId"], ["timestamp", "partition", "offset"], "hour", ["premium"])
     return n.filter(F.col("has_prev") & ~F.col("prev_premium").eqNullSafe(F.col("premium"))).select(
         *POSITION, "insuranceId", F.col("prev_premium").alias("previous_premium"), "premium"

@@ -168,7 +168,7 @@ def normalize_register(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def scd2_history(messages: DataFrame) -> DataFrame:
     """Type-2 versions of each policy's name, address and age, ordered by message time."""
-    m = with_bucket(messages.select("insuranceId", *STATE_ORDER, "name", "address", "age"), "hour", hour_bucket())
+    m = with_bucket(messages.select("insuranceId", *STATE_ORDER, "name", "address", "age"), "hour", hour_bucket(), write=True)
     n = neighbours(m, ["insuranceId"], STATE_ORDER, "hour", ["name", "address", "age"])
     same = F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_address").eqNullSafe(F.col("address")) & F.col("prev_age").eqNullSafe(F.col("age"))
     starts = n.withColumn("__start", ~F.col("has_prev") | ~same).filter("__start")
