@@ -13,62 +13,66 @@ Each row is copied once into each neighbouring bucket, and running aggregates
 ordered by offset inside (group, bucket) answer all three questions. A group of
 identical messages, however hot, is split by time, and no pairs are formed.
 Groups are formed on 128-bit fingerprints of key and value, and the neighbour
-copies carry no payload, so the shuffle moves each message's bytes once.
+copies carry no payload, so the topic is read once and the shuffle moves each
+message's bytes once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP = ["topic", "partition", "__k1", "__k2", "__v1", "__v2"]
+GROUP = ["topic", "partition", "key_a", "key_b", "value_a", "value_b"]
+SEEN = (
+    "topic string, partition int, key_a bigint, key_b bigint, value_a bigint, value_b bigint, "
+    "offset bigint, sent_us bigint"
+)
 
 
-def _fingerprint(df: DataFrame) -> DataFrame:
-    """Add a 128-bit fingerprint of key and of value (two independent 64-bit hashes each).
+def _hashes(col: str) -> list[Column]:
+    """Two independent 64-bit hashes; a null and an empty payload differ."""
+    present = F.col(col).isNotNull()
+    return [
+        F.when(present, F.xxhash64(F.col(col))).otherwise(F.lit(-1)).alias(f"{col}_a"),
+        F.when(present, F.xxhash64(F.lit("rulestream"), F.col(col), F.length(col))).otherwise(F.lit(-1)).alias(f"{col}_b"),
+    ]
 
-    Grouping on fingerprints instead of the raw bytes keeps message payloads out
-    of the neighbour copies; a null and an empty payload hash differently.
-    """
-    out = df
-    for col, tag in (("key", "k"), ("value", "v")):
-        present = F.col(col).isNotNull()
-        out = out.withColumn(f"__{tag}1", F.when(present, F.xxhash64(F.col(col))).otherwise(F.lit(-1)))
-        out = out.withColumn(f"__{tag}2", F.when(present, F.xxhash64(F.lit("rulestream"), F.col(col), F.length(col))).otherwise(F.lit(-1)))
-    return out
+
+def fingerprints(topic: DataFrame, *payload: Column) -> DataFrame:
+    """What decides whether a later message repeats one of these, besides any ``payload``."""
+    return topic.select(
+        "topic", "partition", *_hashes("key"), *_hashes("value"), "offset", F.unix_micros("timestamp").alias("sent_us"), *payload
+    )
 
 
-def retry_flags(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
-    """All topic rows with an ``is_retry`` column."""
+def retry_flags(topic: DataFrame, window_minutes: int = 10, seen: DataFrame | None = None) -> DataFrame:
+    """All topic rows with an ``is_retry`` column.
+
+    ``seen`` holds the fingerprints of messages that came before these.
+    """
     width = window_minutes * 60_000_000
-    rows = _fingerprint(topic).withColumn("__ts", F.unix_micros("timestamp")).withColumn(
-        "__b", F.floor(F.col("__ts") / F.lit(width))
-    )
-    home = rows.withColumn("__role", F.lit(0))
-    # Neighbour copies carry only what the comparison needs, not the payload.
-    slim = rows.select(*GROUP, "offset", "__ts", "__b")
-    payload = [c for c in rows.columns if c not in set(slim.columns)]
-    blanks = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload]
-    as_prev = slim.select(*GROUP, "offset", "__ts", (F.col("__b") + 1).alias("__b"), *blanks).withColumn("__role", F.lit(-1))
-    as_next = slim.select(*GROUP, "offset", "__ts", (F.col("__b") - 1).alias("__b"), *blanks).withColumn("__role", F.lit(1))
-    allrows = home.unionByName(as_prev).unionByName(as_next)
-    w = Window.partitionBy(*GROUP, "__b").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (
-        allrows.withColumn("__same", F.count(F.when(F.col("__role") == 0, 1)).over(w))
-        .withColumn("__prev_max", F.max(F.when(F.col("__role") == -1, F.col("__ts"))).over(w))
-        .withColumn("__next_min", F.min(F.when(F.col("__role") == 1, F.col("__ts"))).over(w))
-        .filter(F.col("__role") == 0)
+    rows = fingerprints(topic, F.struct(*topic.columns).alias("message"))
+    if seen is not None:
+        rows = rows.unionByName(seen, allowMissingColumns=True)
+    # Side 0 is the row in its own bucket, -1 and 1 are its copies in the next and the previous one.
+    sides = F.explode(F.array(F.lit(0), F.lit(-1), F.lit(1))).alias("side")
+    copies = rows.select("*", sides).withColumn("message", F.when(F.col("side") == 0, F.col("message")))
+    placed = copies.withColumn("bucket", F.floor(F.col("sent_us") / F.lit(width)) - F.col("side"))
+    earlier = Window.partitionBy(*GROUP, "bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    compared = (
+        placed.withColumn("same", F.count(F.when(F.col("side") == 0, 1)).over(earlier))
+        .withColumn("latest", F.max(F.when(F.col("side") == -1, F.col("sent_us"))).over(earlier))
+        .withColumn("soonest", F.min(F.when(F.col("side") == 1, F.col("sent_us"))).over(earlier))
+        .filter(F.col("message").isNotNull())
     )
     is_retry = (
-        (F.col("__same") > 0)
-        | F.coalesce(F.col("__prev_max") >= F.col("__ts") - width, F.lit(False))
-        | F.coalesce(F.col("__next_min") <= F.col("__ts") + width, F.lit(False))
+        (F.col("same") > 0)
+        | F.coalesce(F.col("latest") >= F.col("sent_us") - width, F.lit(False))
+        | F.coalesce(F.col("soonest") <= F.col("sent_us") + width, F.lit(False))
     )
-    helper = ["__k1", "__k2", "__v1", "__v2", "__ts", "__b", "__role", "__same", "__prev_max", "__next_min"]
-    return flagged.withColumn("is_retry", is_retry).drop(*helper)
+    return compared.select("message.*", is_retry.alias("is_retry"))
 
 
-def drop_retries(topic: DataFrame, window_minutes: int = 10) -> DataFrame:
+def drop_retries(topic: DataFrame, window_minutes: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """Topic rows that are not retries, with the topic's columns unchanged."""
-    cols = topic.columns
-    return retry_flags(topic, window_minutes).filter(~F.col("is_retry")).select(*cols)
+    return retry_flags(topic, window_minutes, seen).filter(~F.col("is_retry")).drop("is_retry")

@@ -167,7 +167,10 @@ def normalize_register(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def scd2_history(messages: DataFrame) -> DataFrame:
-    """Type-2 versions of each policy's name, address and age, ordered by message time."""
+    """Type-2 versions of each policy's name, address and age, ordered by message time.
+
+    ``valid_from``, ``from_partition`` and ``from_offset`` place a version's first message.
+    """
     m = with_bucket(messages.select("insuranceId", *STATE_ORDER, "name", "address", "age"), "hour", hour_bucket(), write=True)
     n = neighbours(m, ["insuranceId"], STATE_ORDER, "hour", ["name", "address", "age"])
     same = F.col("prev_name").eqNullSafe(F.col("name")) & F.col("prev_address").eqNullSafe(F.col("address")) & F.col("prev_age").eqNullSafe(F.col("age"))
@@ -184,11 +187,13 @@ def scd2_history(messages: DataFrame) -> DataFrame:
         "age",
         F.col("timestamp").alias("valid_from"),
         F.col("next_timestamp").alias("valid_to"),
+        F.col("partition").alias("from_partition"),
+        F.col("offset").alias("from_offset"),
     )
 
 
 def policy_scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scd2_history(valid(spark, base_dir))
+    return scd2_history(valid(spark, base_dir)).drop("from_partition", "from_offset")
 
 
 def enrich_with_register(spark: SparkSession, base_dir: str) -> DataFrame:

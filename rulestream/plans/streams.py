@@ -17,12 +17,10 @@ from rulestream.session import run_dir
 from rulestream.sources.tables import parse_messages, read_table, read_topic_stream
 from rulestream.sources.uploads import upload_records
 from rulestream.streaming.aggregates import current_table, start_changelog
-from rulestream.streaming.sinks import latest_per_key
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import effective
 from rulestream.schema import TOPIC_SCHEMA
-from rulestream.streaming.history import OUTPUT as HISTORY_COLUMNS
-from rulestream.streaming.history import SCD2_KEY, KeyedHistoryStream, Scd2HistoryStream
+from rulestream.streaming.history import KeyedHistoryStream, Scd2HistoryStream
 from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
 
@@ -189,13 +187,13 @@ def hourly_premium_windows_stream(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def keyed_fact_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prior-message facts per valid message, kept by a stream with one state row per policy."""
+    """Prior-message facts per valid message, kept by a stream that corrects them when messages arrive late."""
     job = KeyedHistoryStream(run_dir(spark, "keyed_history"))
     query = job.start(spark, read_topic_stream(spark, base_dir))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_batches(spark, job.results).select(*HISTORY_COLUMNS)
+    return job.current(spark)
 
 
 def policy_scd2_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,5 +203,4 @@ def policy_scd2_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    history = latest_per_key(read_batches(spark, job.changelog), SCD2_KEY)
-    return history.select("insuranceId", "version_no", "name", "address", "age", "valid_from", "valid_to")
+    return job.current(spark).select("insuranceId", "version_no", "name", "address", "age", "valid_from", "valid_to")

@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rulestream.operators import rulesets as rs
-from rulestream.operators.dedupe import retry_flags
+from rulestream.operators.dedupe import SEEN, drop_retries, fingerprints
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import priced_as_published
 from rulestream.plans.pricing import route_column
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
 from rulestream.sources.tables import parse_messages, read_table
-from rulestream.streaming.sinks import document_key, write_batch
+from rulestream.streaming.sinks import document_key, state_before, write_batch
 
 PRICING = "pricing"
 LOG = logging.getLogger(__name__)
@@ -46,25 +46,20 @@ def drop_retries_with_state(
 ) -> DataFrame:
     """Rows of one micro-batch that are not retries of anything seen so far.
 
-    The state is the set of recent messages a later retry could still match:
-    those within ``max_lateness_minutes + window_minutes`` of the newest
-    timestamp seen in their own partition, as a retry stays in its partition
-    and partitions can lag behind each other. Batch n reads the state written by batch n-1 and writes its
-    own, so a retried batch recomputes the same answer and the state stays
-    bounded in time.
+    The state is the set of recent messages a later retry could still match, as
+    fingerprints without their payload: those within ``max_lateness_minutes +
+    window_minutes`` of the newest timestamp seen in their own partition, as a retry
+    stays in its partition and partitions can lag behind each other. Batch n reads the
+    state written by batch n-1 and writes its own, so a retried batch recomputes the
+    same answer and the state stays bounded in time.
     """
-    cols = TOPIC_SCHEMA.fieldNames()
-    try:
-        state = spark.read.schema(TOPIC_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        state = spark.createDataFrame([], TOPIC_SCHEMA)
-    both = batch.select(*cols, F.lit(False).alias("__old")).unionByName(state.select(*cols, F.lit(True).alias("__old")))
+    seen = state_before(spark, state_dir, SEEN, batch_id)
+    both = fingerprints(batch).unionByName(seen)
     keep_us = (max_lateness_minutes + window_minutes) * 60_000_000
-    newest = both.groupBy("topic", "partition").agg(F.max(F.unix_micros("timestamp")).alias("__newest"))
-    recent = both.join(newest, ["topic", "partition"]).filter(F.unix_micros("timestamp") >= F.col("__newest") - F.lit(keep_us))
-    recent.select(*cols).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-    flagged = retry_flags(both, window_minutes)
-    return flagged.filter(~F.col("__old") & ~F.col("is_retry")).select(*cols)
+    newest = both.groupBy("topic", "partition").agg(F.max("sent_us").alias("newest"))
+    recent = both.join(newest, ["topic", "partition"]).filter(F.col("sent_us") >= F.col("newest") - F.lit(keep_us))
+    write_batch(recent.drop("newest"), state_dir, batch_id)
+    return drop_retries(batch.select(*TOPIC_SCHEMA.fieldNames()), window_minutes, seen)
 
 
 @dataclass

@@ -8,7 +8,7 @@ instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_FORMATS = ("parquet", "json", "orc", "csv")
@@ -46,3 +46,20 @@ def latest_per_key(changelog: DataFrame, key: list[str]) -> DataFrame:
     values = [c for c in changelog.columns if c not in key and c != "batch_id"]
     g = changelog.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
     return g.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
+
+
+def newest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that the newest batch wrote for each key, repeated ones included."""
+    newest = F.max("batch_id").over(Window.partitionBy(*key))
+    return rows.withColumn("__newest", newest).filter(F.col("batch_id") == F.col("__newest")).drop("__newest")
+
+
+def state_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The state that the previous batch left.
+
+    Only the first batch starts from nothing; later ones fail if their state is gone,
+    rather than begin again from zero.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")

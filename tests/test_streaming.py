@@ -1,9 +1,11 @@
 """Streaming jobs equal their batch definitions, survive restarts and reload rules."""
 
+import json
 import os
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rulestream.plans import pricing
@@ -32,7 +34,9 @@ def stage(spark, src, dst, parts=3):
 
 def land(chunk, dst, i):
     part = [f for f in os.listdir(chunk) if f.endswith(".parquet")][0]
-    shutil.copy(os.path.join(chunk, part), os.path.join(dst, f"policy_topic_{i}.parquet"))
+    arriving = os.path.join(dst, f"arriving_{i}")
+    shutil.copy(os.path.join(chunk, part), arriving)
+    os.replace(arriving, os.path.join(dst, f"policy_topic_{i}.parquet"))
 
 
 def run(spark, stream, base):
@@ -160,8 +164,8 @@ def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
     job = KeyedHistoryStream(str(tmp_path / "out"))
     q = job.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1))
     q.awaitTermination()
-    got = read_batches(spark, job.results)
-    assert got.select("batch_id").distinct().count() == 3
+    assert read_batches(spark, job.results).select("batch_id").distinct().count() == 3
+    got = job.current(spark)
     cols = ["topic", "partition", "offset", "prior_messages", "prior_incidents", "prior_max_premium"]
     want = history.keyed_fact_history(spark, src)
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
@@ -169,8 +173,7 @@ def test_keyed_history_state_carries_across_batches(spark, data_root, tmp_path):
 
 def test_scd2_merge_closes_open_versions_across_batches(spark, data_root, tmp_path):
     from rulestream.plans import register
-    from rulestream.streaming.history import SCD2_KEY, Scd2HistoryStream
-    from rulestream.streaming.sinks import latest_per_key
+    from rulestream.streaming.history import Scd2HistoryStream
 
     src = os.path.join(data_root, "sf0.001")
     base = stage_by_time(spark, src, tmp_path)
@@ -178,13 +181,64 @@ def test_scd2_merge_closes_open_versions_across_batches(spark, data_root, tmp_pa
     q = job.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1))
     q.awaitTermination()
     assert q.exception() is None
-    got = latest_per_key(read_batches(spark, job.changelog), SCD2_KEY)
+    got = job.current(spark)
     cols = ["insuranceId", "version_no", "name", "address", "age", "valid_from", "valid_to"]
     want = register.policy_scd2_history(spark, src)
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
     assert read_batches(spark, job.changelog).select("batch_id").distinct().count() == 3
 
 
+def test_history_streams_correct_earlier_rows_when_messages_arrive_late(spark, staged):
+    """Files in offset order hold messages older than some of the files before."""
+    from rulestream.plans import history, register
+    from rulestream.streaming.history import KeyedHistoryStream, Scd2HistoryStream
+
+    src, base, chunks, out = staged
+    for i, chunk in enumerate(chunks):
+        land(chunk, base, i)
+    for job, want in [
+        (KeyedHistoryStream(f"{out}/facts"), history.keyed_fact_history(spark, src)),
+        (Scd2HistoryStream(f"{out}/versions"), register.policy_scd2_history(spark, src)),
+    ]:
+        run(spark, job, base)
+        got = job.current(spark).select(want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_late_message_splits_a_version(spark, tmp_path):
+    from rulestream.streaming.history import KeyedHistoryStream, Scd2HistoryStream
+
+    def batch(*messages):
+        rows = [
+            ("t", 0, offset, f"2026-03-{day:02d} 00:00:00", json.dumps(
+                {"name": "A", "age": age, "hasIncident": False, "address": "B", "insuranceId": 7, "premium": float(age)}
+            ))
+            for offset, day, age in messages
+        ]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, at string, text string")
+        return df.select(
+            "topic", "partition", "offset", F.to_timestamp("at").alias("timestamp"),
+            F.lit(b"7").alias("key"), F.encode("text", "utf-8").alias("value"),
+        )
+
+    versions, facts = Scd2HistoryStream(str(tmp_path / "versions")), KeyedHistoryStream(str(tmp_path / "facts"))
+    for i, messages in enumerate([[(0, 1, 30), (1, 10, 30)], [(2, 5, 40)], [(3, 20, 30)]]):
+        versions.process(batch(*messages), i)
+        facts.process(batch(*messages), i)
+    rows = versions.current(spark).orderBy("version_no").collect()
+    assert [(r["version_no"], r["age"], r["valid_from"].day) for r in rows] == [(1, 30, 1), (2, 40, 5), (3, 30, 10)]
+    assert rows[-1]["valid_to"] is None
+    seen = {r["offset"]: (r["prior_messages"], r["prior_max_premium"]) for r in facts.current(spark).collect()}
+    assert seen == {0: (0, None), 2: (1, 30.0), 1: (2, 40.0), 3: (3, 40.0)}
+
+
+def test_lost_state_stops_the_stream(spark, tmp_path):
+    from rulestream.streaming.sinks import state_before
+
+    with pytest.raises(AnalysisException):
+        state_before(spark, str(tmp_path / "gone"), "id bigint", 1)
+
+
 def _publish(spark, base, ruleset, version):
     """Append a release row to the staged release log (rewrites the test's own copy)."""
     releases = read_table(spark, base, "rule_releases")
@@ -214,6 +268,24 @@ def test_broken_release_keeps_the_last_good_one(spark, staged):
     assert used == {0: (10, 4), 1: (10, 4)}
 
 
+def test_running_stream_switches_to_a_new_release(spark, staged):
+    src, base, chunks, out = staged
+    layout = StreamLayout(out)
+    stream = PricingStream(rules_dir=base, layout=layout, release="batch")
+    land(chunks[0], base, 0)
+    query = stream.start(spark, read_topic_stream(spark, base, max_files_per_trigger=1), available_now=False)
+    try:
+        query.processAllAvailable()
+        _publish(spark, base, "pricing", 2)
+        land(chunks[1], base, 1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    used = read_batches(spark, layout.results).select("batch_id", "release_seq", "rule_version").distinct().collect()
+    assert {tuple(r) for r in used} == {(0, 10, 4), (1, 11, 2)}
+
+
 def test_crash_between_write_and_commit_neither_loses_nor_repeats(spark, staged):
     src, base, chunks, out = staged
     layout = StreamLayout(out)
