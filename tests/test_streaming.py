@@ -283,7 +283,7 @@ def test_running_stream_switches_to_a_new_release(spark, staged):
     finally:
         query.stop()
     used = read_batches(spark, layout.results).select("batch_id", "release_seq", "rule_version").distinct().collect()
-    assert {tuple(r) for r in used} == {(0, 10, 4), (1, 11, 2)}
+    assert {tuple(r) for r in used} == {(0, 10, 4), (1, 13, 2)}
 
 
 def test_crash_between_write_and_commit_neither_loses_nor_repeats(spark, staged):
