@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulestream.llm.components import components
-from rulestream.llm.tables import written
+from rulestream.llm.tables import small_side, written
 
 BANDS, ROWS = 32, 8
 COORDINATES = BANDS * ROWS
@@ -201,8 +201,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_shi
     )
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     # equal sets are one node, named after its smallest document
-    nodes = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
-    names = usable.select("doc_id", "set_key").join(nodes.select("set_key", "node"), "set_key").select("doc_id", "node")
+    nodes = usable.groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")
+    )
+    # only sets with copies need a name looked up, and many copies of one set need not meet for it
+    copied = written(nodes.where("copies > 1").select("set_key", "node"), "copied")
+    names = usable.select("doc_id", "set_key").join(small_side(copied), "set_key", "left")
+    names = names.select("doc_id", F.coalesce("node", "doc_id").alias("node"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     groups = written(
