@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Halves of a value with more characters than this enter each number as their hash.
+LONG_HALF = 128
 # 400 years of days, the product of the two halves a date is split into.
 FIRST_DAY, DAY_HALVES = "DATE'1800-01-01'", (189, 773)
 
-CREDENTIAL = r"""\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,200}"""
+CREDENTIAL = r"""\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,}+"""
 MAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 LOCAL_PHONE = r"(?<![\w-])(?:\(\d{3}\) ?|\d{3}[.-])\d{2,3}[.-]\d{4}(?![\w-])"
@@ -48,10 +50,13 @@ def _permuted_text(key: str, value: str) -> str:
 
     def shifted(half: str, other: str) -> str:
         def turn(first: int, size: int) -> str:
-            return f"char({first} + (ascii(c) - {first} + {_number(key, 'r', 'i', other)}) % {size})"
+            return f"char({first} + (ascii(c) - {first} + {_number(key, 'r', 'i', 'o')}) % {size})"
 
-        return f"""array_join(transform(split({half}, ''), (c, i) -> case when c between '0' and '9' then {turn(48, 10)}
-            when c between 'a' and 'z' then {turn(97, 26)} when c between 'A' and 'Z' then {turn(65, 26)} else c end), '')"""
+        # a long half is hashed once, so that the work doesn't grow with the square of a value's length
+        other = f"if(length({other}) > {LONG_HALF}, sha2({other}, 256), {other})"
+        return f"""transform(array({other}), o -> array_join(transform(split({half}, ''), (c, i) -> case
+            when c between '0' and '9' then {turn(48, 10)} when c between 'a' and 'z' then {turn(97, 26)}
+            when c between 'A' and 'Z' then {turn(65, 26)} else c end), ''))[0]"""
 
     return f"""aggregate(sequence(1, {ROUNDS}),
         struct(left({value}, length({value}) div 2) as a, substr({value}, length({value}) div 2 + 1) as b),

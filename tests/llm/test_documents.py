@@ -126,6 +126,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert all(found[i].text == text for i, text in rows[2:])
 
 
+def test_long_credentials_are_replaced_to_their_end(spark):
+    # made up for the test: random letters, no real credentials
+    secrets = [words(k, n // 5).replace(" ", "") for k, n in enumerate((10, 200, 1000, 100_000))]
+    docs = spark.createDataFrame([(i, f'token={s}, "next" word') for i, s in enumerate(secrets)], TEXT)
+    found = {r.doc_id: r for r in pseudonymise(docs, "secret").collect()}
+    for i, s in enumerate(secrets):
+        new = re.fullmatch(r'token=([a-z]+), "next" word', found[i].text)[1]
+        assert found[i].n_replaced == 1 and len(new) == len(s)
+        assert all(new[k : k + 10] != s[k : k + 10] for k in range(0, len(s), 10))
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(20_000).selectExpr("id as doc_id", "cast(date_add(date'1950-01-01', cast(id as int)) as string) as text")
     assert pseudonymise(days, "k").select("text").distinct().count() == 20_000
