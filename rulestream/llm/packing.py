@@ -56,14 +56,15 @@ class Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies never merge across a space, so their ids are looked up
-    word by word; other tokenizers encode each whole text. Strings of special
-    tokens inside a text are ordinary text.
+    word by word; other tokenizers encode each whole text, and so are texts that contain
+    the string of an added token, which is that token.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.byte_level = _byte_level(json.loads(self.tokenizer.to_str()))
+        about = json.loads(self.tokenizer.to_str())
+        self.added = [t["content"] for t in about["added_tokens"]]
+        self.byte_level = _byte_level(about)
         self.known: dict[str, bytes] = {}
         if self.byte_level:
             tokens = self.byte_level.token_byte_values()
@@ -71,7 +72,7 @@ class Encoder:
             self.width[[self.byte_level.encode_single_token(t) for t in tokens]] = list(map(len, tokens))
 
     def encode(self, text: str) -> bytes:
-        if not self.byte_level:
+        if not self.byte_level or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if "\0" in text or _SPACE_RUN.search(text):
             return np.array(self.byte_level.encode_ordinary(text), "<u4").tobytes()

@@ -64,11 +64,10 @@ def test_texts_without_language(spark):
 
 def test_packed_ids_are_the_tokenizer_s(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", " ", "a  b", "a   b \n\n c ", "it's <|endoftext|> é　ß", "tab\t \tend  ", "x" * 3000, *[words(i, 9 * i) for i in range(40)]]
+    texts = [None, "", " ", "a  b", "a   b \n\n c ", "it's <|endoftext|> é　ß", "a <|endoftext|> b", "tab\t \tend  ", "x" * 3000, *[words(i, 9 * i) for i in range(40)]]
     docs = spark.createDataFrame(list(enumerate(texts)), TEXT)
     packed = pack(token_pieces(docs, path, 64, with_ids=True), 64, task_pieces=50).cache()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = {}
     for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(pieces.setdefault(r.doc_id, [])) and len(r.ids) == r.length
