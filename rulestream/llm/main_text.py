@@ -25,7 +25,10 @@ SURGE = 80
 ASIDE = set(
     "head nav footer aside form button select textarea dialog menu iframe object canvas audio video map noscript".split()
 )
-# Words in class, id or role that mark such parts.
+# Those of them that don't hold it either where they have most of the text of a page.
+NEVER = ASIDE - {"form"}
+# Words in class, id or role that mark such parts: every word of the name has to be one of
+# them or a word for a place or a box.
 ASIDE_WORDS = set(
     """ad ads advert adverts advertisement advertising adbox adslot sponsor sponsored promo promotion banner cookie
     cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login share
@@ -33,6 +36,10 @@ ASIDE_WORDS = set(
     replies related recommended recommendations pagination pager widget toolbar contentinfo complementary search
     paywall tracking""".split()
 )
+PLACE_WORDS = set(
+    """area bar block bottom box button buttons container desktop global group inner item items left link links list main
+    mobile outer page panel primary right row secondary section site slot top unit wrap wrapper""".split()
+)
 # The same for parts that are headers of the page, but may be headings inside an article.
 HEADER_WORDS = {"header", "masthead", "topbar"}
 BLOCKS = set(
@@ -40,6 +47,7 @@ BLOCKS = set(
     h3 h4 h5 h6 header hgroup hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul title
     aside head option""".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
@@ -49,7 +57,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -58,8 +66,51 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
         return True
     if not rest or tag in ("html", "body", "article", "main"):
         return False
-    words = {w.lower() for names in _NAMES.findall(rest) for w in _WORD.findall(" ".join(names))}
-    return bool(words & ASIDE_WORDS or not in_article and words & HEADER_WORDS)
+    marks = ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
+    # ids of headings and of an article's sections are link targets made of their titles
+    titled = tag in HEADINGS or tag == "section" and in_article
+    for kind, *names in _NAMES.findall(rest):
+        if titled and kind.lower() == "id":
+            continue
+        for name in "".join(names).split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if words & marks and words <= marks | PLACE_WORDS:
+                return True
+    return False
+
+
+def _holders(page: str, found: list[re.Match]) -> set[int]:
+    """Places in ``found`` of the elements that hold the article, or most of its text. On
+    pages that don't name an article, that is most of the text of the page."""
+    size, at, before = 0, 0, []
+    opened: dict[str, list[int]] = {}
+    spans: dict[int, int] = {}
+    for k, m in enumerate(found):
+        size += len(page[at : m.start()].strip())
+        at = m.end()
+        before.append(size)
+        if not m["tag"] or (tag := m["tag"].lower()) in VOID:
+            continue
+        if tag in BLOCKS and opened.get("p"):
+            spans[opened["p"].pop()] = k
+        if not m["end"]:
+            opened.setdefault(tag, []).append(k)
+        elif opened.get(tag):
+            spans[opened[tag].pop()] = k
+    before.append(size + len(page[at:].strip()))
+    for k in (k for places in opened.values() for k in places):
+        spans[k] = len(found)
+    named = {t: [k for k in spans if found[k]["tag"].lower() == t] for t in ("article", "main")}
+    first, last = 0, len(found)
+    if names := named["article"] or named["main"]:
+        first = max(names, key=lambda k: (before[spans[k]] - before[k], -k))
+        last = spans[first]
+    half = (before[last] - (before[first] if names else 0)) / 2
+    return {
+        k
+        for k, end in spans.items()
+        if names and k < first and end >= last or (not names or first < k < last) and before[end] - before[k] > half
+    }
 
 
 def page_lines(page: str) -> tuple[list[str], list[int]]:
@@ -78,7 +129,9 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             lines.extend([""] * WINDOW)
             article.extend([articles if inside else 0] * WINDOW)
 
-    for m in _MARKUP.finditer(page):
+    found = list(_MARKUP.finditer(page))
+    holders = _holders(page, found)
+    for k, m in enumerate(found):
         if not skipped:
             text.append(page[at : m.start()])
         at = m.end()
@@ -95,7 +148,8 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             skipped = ""
             if ends and tag not in ("article", "main") or tag not in BLOCKS:
                 continue
-        if not ends and tag not in VOID and _is_aside(tag, m["rest"], inside > 0):
+        aside = not ends and tag not in VOID and _is_aside(tag, m["rest"], inside > 0)
+        if aside and (k not in holders or tag in NEVER):
             end_line(gap=True)
             skipped, depth = tag, 1
         elif tag in ("article", "main"):

@@ -90,6 +90,15 @@ def test_main_text(article):
     assert main_text(page) == f"Fish & chips\n{plain} More\nSo.\n{plain}"
 
 
+@pytest.mark.parametrize("article", ["div", "article"])
+def test_names_that_only_contain_a_marked_word(article):
+    long = " ".join(["A sentence of the story that is long enough to count."] * 3)
+    page = f"""<body><form id="search"><div class="content has-sidebar"><div class="right-sidebar"><{article}><h1>Fish</h1><p>{long}</p>
+    <h2 id="related-work">Related work</h2><p>Cod.</p><h2 id="search">Search</h2><section id="search-methods"><p>Nets.</p></section>
+    <div class="ad-slot top">Buy</div></{article}></div></div></form><div class="main-nav">Home</div></body>"""
+    assert main_text(page) == f"Fish\n{long}\nRelated work\nCod.\nSearch\nNets."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "<p", 7), (3, "<p", 7)], "page_id long, html string, n_chars int")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()][:2] == [(1, "", 0), (2, "", 0)]
