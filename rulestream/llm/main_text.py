@@ -1,9 +1,9 @@
 """Main text of web pages by line-block distribution.
 
-Each block element of a page is a line. Text lengths are summed over sliding windows
-of lines: where the sum surges the main text begins, and where it dives to nothing it
-ends. Menus, adverts and other parts that can't belong to an article count as empty
-lines, so the distribution dives at each of them.
+Each block element of a page is a line. Menus, adverts and other parts that can't belong to
+an article are left out and part the lines around them. Text lengths are summed over sliding
+windows of lines, across such gaps: the main text begins with the part in which the first
+window surges, ends with the part that the last such window reaches, and is whole in between.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -126,8 +127,8 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             article.append(articles if inside else 0)
         text.clear()
         if gap:
-            lines.extend([""] * WINDOW)
-            article.extend([articles if inside else 0] * WINDOW)
+            lines.append("")
+            article.append(articles if inside else 0)
 
     found = list(_MARKUP.finditer(page))
     holders = _holders(page, found)
@@ -169,24 +170,19 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks in order, joined by newlines."""
     lines, article = page_lines(page or "")
-    lengths = [len(x) for x in lines]
     sizes: dict[int, int] = {}
-    for n, a in zip(lengths, article):
-        sizes[a] = sizes.get(a, 0) + n
-    named = max((a for a in sizes if a and sizes[a]), key=sizes.get, default=0)
-    if named:
-        lengths = [n if a == named else 0 for n, a in zip(lengths, article)]
-    windows = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = 1 if named else min(SURGE, max(windows, default=0))
-    out, run, high = [], [], 0
-    for line, n, w in zip([*lines, ""], [*lengths, 0], [*windows, 0]):
-        high = max(high, w)
-        if n:
-            run.append(line)
-        if not w:
-            out += run if high >= surge else []
-            run, high = [], 0
-    return "\n".join(out)
+    for line, a in zip(lines, article):
+        sizes[a] = sizes.get(a, 0) + len(line)
+    if named := max((a for a in sizes if a and sizes[a]), key=sizes.get, default=0):
+        return "\n".join(x for x, a in zip(lines, article) if x and a == named)
+    parts = list(accumulate(not x for x in lines))
+    text = [(part, x) for part, x in zip(parts, lines) if x]
+    windows = [sum(len(x) for _, x in text[i : i + WINDOW]) for i in range(len(text))]
+    surges = [i for i, w in enumerate(windows) if w >= min(SURGE, max(windows))]
+    if not surges:
+        return ""
+    first, last = text[surges[0]][0], text[surges[-1] : surges[-1] + WINDOW][-1][0]
+    return "\n".join(x for part, x in text if first <= part <= last)
 
 
 def _extract(at: int):

@@ -99,6 +99,12 @@ def test_names_that_only_contain_a_marked_word(article):
     assert main_text(page) == f"Fish\n{long}\nRelated work\nCod.\nSearch\nNets."
 
 
+def test_adverts_do_not_end_the_main_text():
+    long, ad = " ".join(["A sentence of the story that is long enough to count."] * 3), '<div class="ad">Buy</div>'
+    page = f"<body><h1>Fish</h1>{ad}<p>{long}</p>{ad}<p>So.</p>{ad}<p>{long}</p>{ad}<p>The end.</p></body>"
+    assert main_text(page) == f"Fish\n{long}\nSo.\n{long}\nThe end."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "<p", 7), (3, "<p", 7)], "page_id long, html string, n_chars int")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()][:2] == [(1, "", 0), (2, "", 0)]
