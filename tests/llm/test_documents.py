@@ -39,6 +39,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i] == (text, 0) for i, text in rows[5:])
 
 
+def test_boilerplate_goes_from_short_documents_and_copies(spark):
+    notice, copy = words(1, 40), f"{words(2, 30)}\n{words(3, 30)}\n{words(4, 30)}"
+    rows = [(i, f"{words(50 + i, 10)}\n{notice}") for i in range(12)] + [(i, f"{copy}\n{notice}") for i in range(20, 24)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found == {i: text.removesuffix(f"\n{notice}") for i, text in rows}
+
+
 def test_template_with_a_changing_word(spark):
     names = ["ann", "ben", "cleo", "dan"]
     rows = [(i, f"{words(i, 60)}\nThis page was last edited in the spring by {n}") for i, n in enumerate(names)]
