@@ -46,6 +46,15 @@ def test_boilerplate_goes_from_short_documents_and_copies(spark):
     assert found == {i: text.removesuffix(f"\n{notice}") for i, text in rows}
 
 
+def test_long_lines_stay_in_the_first_document_and_its_copies(spark):
+    passage, own = words(1, 60), [f"{words(10 + i, 40)}\n{words(20 + i, 40)}" for i in range(4)]
+    rows = [(7, f"{own[0]}\n{passage}"), (3, f"{passage}\n{own[1]}"), (8, f"{passage}\n{own[1]}")]
+    # long lines that differ in a number are different texts
+    rows += [(20 + i, f"{words(5, 60)} {i}00 {words(6, 5)}\n{own[i]}") for i in (2, 3)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found == dict(rows) | {7: own[0]}
+
+
 def test_template_with_a_changing_word(spark):
     names = ["ann", "ben", "cleo", "dan"]
     rows = [(i, f"{words(i, 60)}\nThis page was last edited in the spring by {n}") for i, n in enumerate(names)]
