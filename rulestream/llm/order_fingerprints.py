@@ -2,9 +2,10 @@
 
 After "Locality-sensitive hashing for the edit distance" (Marçais, DeBlasio, Pandey,
 Kingsford, 2019). The k-mers of a text are pairs of neighbouring words, each numbered by
-its occurrence. A hash deals them into bins; every bin selects its two smallest, puts them
-in the order in which the text has them, and hashes that tuple. Two texts agree in a bin
-only if they share both k-mers and their order.
+its occurrence; texts with few spaces have runs of four characters instead. A hash deals them
+into bins; every bin selects its two smallest, puts them in the order in which the text has
+them, and hashes that tuple. A bin with fewer than two selects from the whole text, by a hash of
+its own. Two texts agree in a bin only if they share both k-mers and their order.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # Bins are the top bits of a hash; positions take its low bits while it is sorted, so the
 # order of words is exact up to 16 million words.
 BIN_BITS, PLACE_BITS = 6, 24
+# Mean characters between two spaces from which on a text counts as written without them.
+FEW_SPACES = 20
 _PLACE = (1 << PLACE_BITS) - 1
 
 
@@ -26,11 +29,15 @@ def _computed(df: DataFrame, name: str, sql: str) -> DataFrame:
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the fingerprint of the whole text in column ``text``.
 
-    It is an array of one number for each bin that is not empty. Equal texts have equal
+    It is an array of one number for each bin. Equal texts have equal
     fingerprints, and a null text has that of an empty one.
     """
     kept = df.columns
-    df = _computed(df, "__h", f"transform(split(replace(coalesce({text}, ''), '\\n', ' '), ' '), w -> xxhash64(w))")
+    plain = f"replace(coalesce({text}, ''), '\\n', ' ')"
+    joined = "zip_with({}, slice(c, {}, size(c)), (a, b) -> xxhash64(a, b))"
+    threes = f"transform(array(transform(split({plain}, ''), x -> xxhash64(x))), c -> {joined.format(joined.format('c', 2), 3)})[0]"
+    few = f"length({plain}) > {FEW_SPACES} * (length({plain}) - length(replace({plain}, ' ', '')) + 1)"
+    df = _computed(df, "__h", f"if({few}, {threes}, transform(split({plain}, ' '), w -> xxhash64(w)))")
     pairs = "zip_with(__h, slice(__h, 2, size(__h)), (a, b) -> xxhash64(a, b))"
     df = _computed(df, "__k", f"array_sort(transform({pairs}, (x, i) -> (x & ~{_PLACE}L) | (i & {_PLACE})))")
     df = df.select(*kept, "__k")
@@ -43,11 +50,17 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = _computed(df, "__r", f"array_sort({ranked})").select(*kept, "__r")
     bin_of = f"shiftrightunsigned({{}}, {64 - BIN_BITS})"
     first = f"i = 0 or {bin_of.format('x')} != {bin_of.format('get(__r, i - 1)')}"
-    after = f"if({bin_of.format('x')} = {bin_of.format('get(__r, i + 1)')}, get(__r, i + 1), null)"
-    chosen = f"filter(transform(__r, (x, i) -> if({first}, struct(x as a, {after} as b), null)), p -> p is not null)"
+    second = f"{bin_of.format('x')} = {bin_of.format('get(__r, i + 1)')}"
+    chosen = f"""filter(transform(__r, (x, i) -> if(({first}) and {second},
+        struct({bin_of.format('x')} as bin, x as a, get(__r, i + 1) as b), null)), p -> p is not null)"""
+    df = _computed(df, "__p", chosen)
+    again = f"(xxhash64(x & ~{_PLACE}L, k) & ~{_PLACE}L) | (x & {_PLACE})"
+    rest = f"array_except(sequence(0L, {(1 << BIN_BITS) - 1}L), transform(__p, p -> p.bin))"
+    whole = f"""transform(transform({rest}, k -> struct(k, slice(sort_array(transform(__r, x -> {again})), 1, 2) as two)),
+        q -> struct(q.k as bin, q.two[0] as a, get(q.two, 1) as b))"""
     a, b = f"p.a & ~{_PLACE}L", f"p.b & ~{_PLACE}L"
     ordered = f"if(p.b is null or (p.a & {_PLACE}) < (p.b & {_PLACE}), xxhash64({a}, {b}), xxhash64({b}, {a}))"
-    bins = f"transform({chosen}, p -> shiftleft({bin_of.format('p.a')}, 32) | ({ordered} & 4294967295))"
+    bins = f"sort_array(transform(concat(__p, {whole}), p -> shiftleft(p.bin, 32) | ({ordered} & 4294967295)))"
     return df.withColumn(name, F.expr(bins)).select(*[c for c in kept if c != name], name)
 
 

@@ -137,6 +137,15 @@ def test_order_fingerprints(spark):
     assert 0.1 < like[0, 2] < 0.8 and like[0, 3] < 0.2 and like[0, 4] < 0.2 and like[0, 5] < 0.2
 
 
+def test_order_in_short_texts_and_texts_without_spaces(spark):
+    short = [words(k, 40).split() for k in range(40)]
+    joined = [words(k, 60).replace(" ", "") for k in range(40)]
+    pairs = [(0, " ".join(t), " ".join(t[20:] + t[:20])) for t in short] + [(1, t, t[:150] + "z" + t[151:]) for t in joined]
+    marked = add_fingerprint(add_fingerprint(spark.createDataFrame(pairs, "kind int, a string, b string"), "a", "f"), "b", "g")
+    like = {r.kind: r.l for r in marked.groupBy("kind").agg(F.avg(likeness("f", "g")).alias("l")).collect()}
+    assert 0.5 < like[0] < 0.75 and like[1] > 0.9
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # made up for the test: no real person's data
     rows = [
