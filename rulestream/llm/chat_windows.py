@@ -1,8 +1,8 @@
 """Conversations as training texts of bounded length.
 
 A long conversation becomes several windows that begin and end between turns. Prefix sums
-of the turns' tokens choose the spans. Each later window starts with the system turn and
-the turns just before it, as context; only assistant turns that are new in a window carry
+of the turns' tokens choose the spans. Each later window starts with the system turn, the
+turn that its first answer replies to and the turns just before it, as context; only assistant turns that are new in a window carry
 loss, so every one of them is a target exactly once.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.operators.ordered import neighbours, prefix_aggregates
+from rulestream.llm.tables import written
+from rulestream.operators.ordered import prefix_aggregates
 
 # A turn is START role MIDDLE text END.
 START, MIDDLE, END = "<|", "|>\n", "<|end|>\n"
@@ -33,10 +34,12 @@ def unescaped(text: Column) -> Column:
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Format ``turns(conv_id, turn, role, text)`` into windows of at most ``budget`` tokens.
 
-    Tokens are counted as words and marks of punctuation. A window repeats the first turn if
-    its role is system, and up to two turns before it if together they take at most
-    ``history`` tokens. A turn that is too long to share a window has one of its own, which
-    is the only kind that can exceed the budget. Returns ``conv_id``, ``window`` (increasing,
+    Tokens are counted as words and marks of punctuation. A conversation that fits the budget
+    is one window. A later window repeats the first turn if
+    its role is system, and all turns just before it that together take at most ``history``
+    tokens. If it starts with an assistant turn, it also repeats the last turn of another role,
+    whatever its length. A turn that is too long to share a window has one of its own. Only
+    windows with such a turn, new or repeated, can exceed the budget. Returns ``conv_id``, ``window`` (increasing,
     with gaps), ``text``, ``repeated`` (how many leading turns are context) and ``loss``
     (``start`` and ``length`` of each target in ``text``, in characters from 0).
 
@@ -53,41 +56,42 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
         text.alias("text"),
     )
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + MARKS)
-    rows = rows.withColumn("step", F.floor(F.col("turn") / TURNS)).withColumn("me", F.struct("role", "text", "tokens"))
-    order = ["turn", "role", "text"]
-    rows = prefix_aggregates(rows, ["key"], order, "step", {"before": ("sum", F.col("tokens"))})
-    rows = rows.withColumn("place", F.col("before"))
-    near = neighbours(rows, ["key"], ["place"], "step", ["me"]).withColumn("two", F.array("prev_me", "me"))
-    near = neighbours(near, ["key"], ["place"], "step", ["two"]).drop("prev_me", "two")
-    lead = near.where("place = 0 and role = 'system'").select("key", F.col("me").alias("system"))
-    near = near.join(lead, "key", "left")
-    width = F.floor(F.greatest(budget - history - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4)) / 2)
-    long = (F.col("tokens") > width).cast("long")
-    near = near.withColumn("window", 2 * F.floor(F.col("place") / width) + long)
-    own = F.struct("place", "role", "text", F.lit(True).alias("new"))
-    windows = near.groupBy("key", "window").agg(
-        F.first("conv_id").alias("conv_id"),
-        F.array_sort(F.collect_list(own)).alias("own"),
-        F.min_by(F.struct(F.col("prev_two").alias("two"), "system"), "place").alias("context"),
+    rows = rows.withColumn("step", F.floor(F.col("turn") / TURNS))
+    rows = prefix_aggregates(rows, ["key"], ["turn", "role", "text"], "step", {"place": ("sum", F.col("tokens"))})
+    asked = F.when(F.col("role") != "assistant", F.col("place"))
+    rows = prefix_aggregates(rows, ["key"], ["place"], "step", {"asked": ("max", asked)})
+    system = F.when((F.col("place") == 0) & (F.col("role") == "system"), F.struct("role", "text", "tokens"))
+    rows = rows.join(rows.groupBy("key").agg(F.max(system).alias("system"), F.sum("tokens").alias("total")), "key")
+    # a window's own turns take less than two widths, and the turn that is replied to one more
+    room = F.greatest(budget - history - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4))
+    width = F.when(F.col("total") <= budget, F.lit(budget)).otherwise(F.floor(room / 3))
+    rows = rows.withColumn("width", width).withColumn("span", F.floor(F.col("place") / F.col("width")))
+    rows = rows.withColumn("window", 2 * F.col("span") + (F.col("tokens") > F.col("width")).cast("long"))
+    rows = written(rows.drop("turn", "step", "tokens", "total"), "turns")
+    return _formatted(rows.withColumn("new", F.lit(True)).unionByName(_context(rows, history)))
+
+
+def _context(rows: DataFrame, history: int) -> DataFrame:
+    """The turns that each window repeats, found in the spans that they can lie in."""
+    first = F.min_by(F.struct("place", "width", F.when(F.col("role") == "assistant", F.col("asked")).alias("asked")), "place")
+    starts = rows.groupBy("key", "window").agg(first.alias("start")).where("start.place > 0")
+    near = f"sequence(floor(greatest(start.place - {history}, 0) / start.width), floor(start.place / start.width))"
+    spans = F.expr(f"array_distinct(array_compact(array_append({near}, floor(start.asked / start.width))))")
+    starts = starts.select("key", F.col("window").alias("to"), "start", F.explode(spans).alias("span"))
+    recent = (F.col("place") < F.col("start.place")) & (F.col("place") >= F.col("start.place") - history)
+    past = rows.join(starts, ["key", "span"]).where(recent | (F.col("place") == F.col("start.asked")))
+    return past.withColumn("window", F.col("to")).withColumn("new", F.lit(False)).drop("to", "start")
+
+
+def _formatted(rows: DataFrame) -> DataFrame:
+    turn = F.struct("place", "role", "text", "new")
+    out = rows.groupBy("key", "window").agg(
+        F.first("conv_id").alias("conv_id"), F.first("system").alias("system"), F.array_sort(F.collect_list(turn)).alias("turns")
     )
-    return _formatted(windows, history)
-
-
-def _formatted(windows: DataFrame, history: int) -> DataFrame:
-    piece = "named_struct('role', x.role, 'text', x.text, 'new', {})"
-    first = "own[0].place"
-    recent = f"""filter(coalesce(context.two, array()), x -> x is not null
-        and aggregate(filter(context.two, y -> y is not null), 0L, (n, y) -> n + y.tokens) <= {history})"""
-    # the system turn is not repeated where it is one of the turns just before
-    system = f"if({first} > context.system.tokens or size({recent}) = 0, array(context.system), array())"
-    old = f"if({first} > 0, filter(concat({system}, {recent}), x -> x is not null), array())"
-    out = windows.select(
-        "conv_id",
-        "window",
-        F.expr(f"transform({old}, x -> {piece.format('false')})").alias("old"),
-        F.expr(f"transform(own, x -> {piece.format('true')})").alias("own"),
-    )
-    out = out.select("conv_id", "window", F.size("old").alias("repeated"), F.inline(F.array(F.struct(F.concat("old", "own").alias("turns")))))
+    # the system turn is not repeated where it is one of the turns already
+    system = "if(turns[0].place > 0 and system is not null, array(struct(0L as place, system.role, system.text, false as new)), array())"
+    out = out.select("conv_id", "window", F.inline(F.array(F.struct(F.expr(f"concat({system}, turns)").alias("turns")))))
+    out = out.select("*", F.size(F.filter("turns", lambda x: ~x["new"])).alias("repeated"))
     parts = F.transform(
         "turns",
         lambda x: F.struct(

@@ -1,6 +1,7 @@
 """Round trips through archives and formatted conversations."""
 
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -57,3 +58,21 @@ def test_windows_keep_every_turn_once(spark):
     first, *later = [w for w in windows if w.conv_id == 1]
     assert later and first.repeated == 0 and all(w.repeated and w.text.startswith("<|system|>\nBe kind.") for w in later)
     assert all(len(w.text.split()) <= 400 for w in windows if w.conv_id == 1)
+
+
+def test_windows_repeat_what_fits_and_what_is_answered(spark):
+    # made up for the test: chats of short turns, and of questions longer than the history
+    chats = {1: lambda k: 3 + k % 5, 2: lambda k: (90, 20)[k % 2], 3: lambda k: (20, 90)[k % 2]}
+    said = {i: [(("user", "assistant")[k % 2], f"turn {k}" + " word" * size(k)) for k in range(120)] for i, size in chats.items()}
+    turns = spark.createDataFrame([(i, k, *t) for i, c in said.items() for k, t in enumerate(c)], "conv_id long, turn long, role string, text string")
+    answers = 0
+    for w in read_turns(chat_windows(turns, budget=400, history=60)).collect():
+        chat = said[w.conv_id]
+        at = start = chat.index(tuple(w.turns[0]))
+        while start and sum(len(text.split()) + 4 for _, text in chat[start - 1 : at]) <= 60:
+            start -= 1
+        if at and chat[at][0] == "assistant":
+            start, answers = min(start, at - 1), answers + 1
+        assert re.findall(r"<\|(\w+)\|>\n(.*)<\|end\|>", w.text)[: w.repeated] == chat[start:at]
+        assert len(w.text.split()) <= 400
+    assert answers
