@@ -14,6 +14,8 @@ from rulestream.llm.main_text import extract_main_text
 from rulestream.llm.near_duplicates import near_duplicates
 from rulestream.llm.packing import packed_documents
 from rulestream.llm.pseudonyms import pseudonymise
+from rulestream.llm.target_sampling import draw_like_target
+from rulestream.llm.vector_graphs import nearest_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +67,14 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None =
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, one row for each such pair."""
     return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents weighed by their likeness to the benchmark texts, five percent of them drawn."""
+    return draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
