@@ -95,6 +95,43 @@ def apply_rules(
     return plan_barrier(out, written) if barrier else out
 
 
+def explain_rules(df: DataFrame, ruleset: RuleSet, column: str = "premium") -> DataFrame:
+    """Single-pass firing as in ``apply_rules``, with one row for each rule that fired.
+
+    One fold over the rules carries the record along and notes every firing: ``step``
+    (from 1, in firing order), ``rule_id``, ``<column>_before`` and ``<column>_after``, and
+    ``changed``, the sorted names of the columns whose values the rule's writes changed
+    (null equals null and NaN equals NaN). The columns of ``df`` hold the final record.
+    Rows on which no rule fired are left out.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    base, rules = df.columns, list(ruleset.rules)
+    marks = [f"__m{i}" for i in range(len(rules))]
+    out, steps = df.select(*base, *[_condition(r).alias(m) for r, m in zip(rules, marks)]), []
+    for i, (rule, mark) in enumerate(zip(rules, marks)):
+        actions = rule.action_map
+        written = [F.when(F.col(mark), _typed(text, c, types)).otherwise(F.col(c)).alias(f"__new_{c}") for c, text in actions.items()]
+        changes = [F.when(~F.col(c).eqNullSafe(F.col(f"__new_{c}")), F.lit(c)) for c in sorted(actions)]
+        changed = F.array_compact(F.array(*changes)) if changes else F.array()
+        firing = F.struct(
+            F.lit(rule.rule_id).alias("rule_id"),
+            F.col(column).alias(f"{column}_before"),
+            F.col(f"__new_{column}" if column in actions else column).alias(f"{column}_after"),
+            changed.cast("array<string>").alias("changed"),
+        )
+        record = [F.col(f"__new_{c}").alias(c) if c in actions else F.col(c) for c in base]
+        out = out.select("*", *written).select(*record, *marks, *steps, F.when(F.col(mark), firing).alias(f"__step{i}"))
+        steps.append(f"__step{i}")
+    if not rules:
+        value = types[column].simpleString()
+        nothing = f"array<struct<rule_id: string, {column}_before: {value}, {column}_after: {value}, changed: array<string>>>"
+        fired = F.array().cast(nothing)
+    else:
+        fired = F.array_compact(F.array(*steps))
+    noted = out.select(*base, F.posexplode(fired).alias("__at", "__firing"))
+    return noted.select(*base, (F.col("__at") + 1).alias("step"), "__firing.*")
+
+
 def apply_rules_chained(
     df: DataFrame,
     ruleset: RuleSet,

@@ -39,9 +39,13 @@ def priced(spark: SparkSession, base_dir: str, ruleset: rs.RuleSet | None = None
     return apply_rules(valid(spark, base_dir), ruleset)
 
 
-def priced_as_published(spark: SparkSession, rules_dir: str, messages: DataFrame, name: str = PRICING) -> DataFrame:
+def priced_as_published(
+    spark: SparkSession, rules_dir: str, messages: DataFrame, name: str = PRICING, at: str = "timestamp"
+) -> DataFrame:
     """Price each message with the release of ``name`` in force at its own timestamp.
 
+    ``at`` names another column to take the time from, such as the start of its batch.
+
     The release timeline (one row per interval, bounded by the release log) is
     broadcast and matched on the message time; every version that was ever in
     force is compiled once and applied only to its own rows, all in one pass.
@@ -51,19 +55,23 @@ def priced_as_published(spark: SparkSession, rules_dir: str, messages: DataFrame
     validated = rs.validated_releases(spark, rules_dir)
     timeline = rs.release_timeline(validated, read_table(spark, rules_dir, "rule_releases")).filter(F.col("ruleset") == name)
     spans = timeline.select("version").distinct().collect()  # bounded by the release log
-    rulebook = read_table(spark, rules_dir, "rulebook")
     m = messages.alias("m").join(
         F.broadcast(timeline.select("seq", "version", "valid_from", "valid_to").alias("t")),
-        (F.col("m.timestamp") >= F.col("t.valid_from"))
-        & (F.col("t.valid_to").isNull() | (F.col("m.timestamp") < F.col("t.valid_to"))),
+        (F.col(f"m.{at}") >= F.col("t.valid_from"))
+        & (F.col("t.valid_to").isNull() | (F.col(f"m.{at}") < F.col("t.valid_to"))),
     ).select("m.*", F.col("t.seq").alias("release_seq"), F.col("t.version").alias("rule_version"))
-    parts = []
-    for v in sorted(r["version"] for r in spans):
+    return priced_by_version(spark, rules_dir, m, name, sorted(r["version"] for r in spans))
+
+
+def priced_by_version(spark: SparkSession, rules_dir: str, records: DataFrame, name: str, versions: list[int]) -> DataFrame:
+    """Apply to each record the version of ``name`` that its ``rule_version`` says, all in one pass."""
+    rulebook, parts = read_table(spark, rules_dir, "rulebook"), []
+    for v in versions:
         ruleset = rs.load_ruleset(rulebook, name, v)
-        m = apply_rules(m, ruleset, fired_col=f"__fired_v{v}", version_col=None, guard=F.col("rule_version") == v)
+        records = apply_rules(records, ruleset, fired_col=f"__fired_v{v}", version_col=None, guard=F.col("rule_version") == v)
         parts.append(F.col(f"__fired_v{v}"))
     fired = F.concat(*parts) if parts else F.array().cast("array<string>")
-    return m.withColumn("fired_rules", fired).drop(*[c for c in m.columns if c.startswith("__fired_v")])
+    return records.withColumn("fired_rules", fired).drop(*[c for c in records.columns if c.startswith("__fired_v")])
 
 
 def positive(df: DataFrame) -> DataFrame:

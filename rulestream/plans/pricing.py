@@ -11,7 +11,7 @@ from rulestream.functions.records import region_code
 from rulestream.functions.time import hour_window, utc_day
 from rulestream.operators import rulesets as rs
 from rulestream.operators.ordered import hour_bucket, neighbours, prefix_aggregates, with_bucket
-from rulestream.operators.rules import apply_rules, apply_rules_chained, apply_versions, fired_pairs
+from rulestream.operators.rules import apply_rules, apply_rules_chained, apply_versions, explain_rules, fired_pairs
 from rulestream.plans.common import (
     CLEANUP,
     POSITION,
@@ -26,7 +26,9 @@ from rulestream.plans.common import (
     valid,
     version,
 )
-from rulestream.schema import BAND_RULESET
+from rulestream.schema import BAND_RULESET, RECORD_COLUMNS
+from rulestream.session import job_dir
+from rulestream.sources.published import publish
 from rulestream.sources.tables import read_table
 from rulestream.plans.common import PARSED_MESSAGES_CTE, PRICED_V4_CTE, with_ctes
 
@@ -253,6 +255,14 @@ def apply_rules_chained_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def decision_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rule that fired on a valid message, with the premium before and after it."""
+    ruleset = effective(spark, base_dir)
+    return explain_rules(valid(spark, base_dir).select(*POSITION, *RECORD_COLUMNS), ruleset).select(
+        *POSITION, "step", "rule_id", "premium_before", "premium_after", "changed", F.lit(ruleset.version).cast("int").alias("rule_version")
+    )
+
+
 def ruleset_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleanup, then pricing, then surcharge, each on the previous stage's record."""
     state = rs.release_state(spark, base_dir)
@@ -355,21 +365,16 @@ def backfill_with_release(
 ) -> DataFrame:
     """Reprocess the whole topic with one named version and replace that version's output.
 
-    Refuses an invalid version. Output lives in ``<out_root>/ruleset=<name>/version=<n>``
-    and only that folder is overwritten, so reruns leave the same rows and other
-    versions' backfills are untouched.
+    Refuses an invalid version. Each version of a rule set has a table of its own, which a
+    rerun replaces; other versions' backfills are untouched.
     """
-    from rulestream.session import run_dir
-
     rs.require_valid(spark, base_dir, name, number)
-    out_root = out_root or run_dir(spark, "backfill")
-    target = f"{out_root}/ruleset={name}/version={number}"
+    out_root = out_root or job_dir(spark, "backfill", base_dir)
     ruleset = version(spark, base_dir, name, number)
     rows = positive(apply_rules(valid(spark, base_dir), ruleset)).select(
         *POSITION, "insuranceId", "premium", "fired_rules", "rule_version"
     )
-    rows.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish(rows, f"{out_root}/ruleset={name}/version={number}")
 
 
 # Reference SQL for the reports above (DuckDB, tables as views).
@@ -538,6 +543,35 @@ WHERE rn > 1 AND prev IS DISTINCT FROM premium
 
 # Pricing as published: version 1 until seq 4 took effect, version 2 (seq 4,
 # then seq 7 after the broken seq 6) until seq 10, version 4 from then on.
+DOCUMENT_COLLECTIONS_SQL = _PRICED + """
+SELECT CASE WHEN premium > 0 THEN 'AppliedWithRulesTest' ELSE 'AppliedWithOutRulesTest' END AS collection,
+       topic, "partition", "offset", name, age, hasIncident, address, insuranceId, premium
+FROM priced WHERE premium IS NOT NULL
+"""
+
+DECISION_AUDIT_LOG_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, fold AS (
+  SELECT *, premium AS p0, CASE WHEN age BETWEEN 26 AND 64 THEN 510.0 ELSE premium END AS p1 FROM valid_msg
+), fold2 AS (
+  SELECT *, CASE WHEN age BETWEEN 18 AND 25 THEN 840.0 ELSE p1 END AS p2 FROM fold
+), fold3 AS (
+  SELECT *, CASE WHEN hasIncident THEN p2 * 1.5 ELSE p2 END AS p3 FROM fold2
+), firings AS (
+  SELECT topic, "partition", "offset", 1 AS k, 'base_adult' AS rule_id, p0 AS premium_before, p1 AS premium_after FROM fold3 WHERE age BETWEEN 26 AND 64
+  UNION ALL
+  SELECT topic, "partition", "offset", 2, 'base_young', p1, p2 FROM fold3 WHERE age BETWEEN 18 AND 25
+  UNION ALL
+  SELECT topic, "partition", "offset", 3, 'incident_load', p2, p3 FROM fold3 WHERE hasIncident
+  UNION ALL
+  SELECT topic, "partition", "offset", 4, 'ceiling', p3, 1100.0 FROM fold3 WHERE premium > 1100
+)
+SELECT topic, "partition", "offset",
+       CAST(row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY k) AS INTEGER) AS step,
+       rule_id, premium_before, premium_after,
+       CASE WHEN premium_before IS DISTINCT FROM premium_after THEN ['premium'] ELSE [] END AS changed, 4 AS rule_version
+FROM firings
+"""
+
 AS_PUBLISHED_CTE = """
 spans AS (
   SELECT * FROM (VALUES

@@ -19,7 +19,8 @@ from rulestream.plans.common import (
     with_ctes,
 )
 from rulestream.schema import REQUIRED_FIELDS
-from rulestream.session import run_dir
+from rulestream.session import job_dir, run_dir
+from rulestream.sources.published import publish
 from rulestream.sources.tables import read_table
 
 BOOK_FIELDS = ["name", "age", "hasIncident", "address", "premium"]
@@ -119,15 +120,12 @@ def merged_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_policy_book(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the latest topic record of each policy into the register and write it as a new version.
+    """Upsert the latest topic record of each policy into the register and publish it as a new version.
 
-    The new version is a fresh folder written by one Spark job; its files appear
-    together when the job commits, so readers see the old or the new register,
-    never a mix. The same inputs always produce the same rows.
+    Readers see the old or the new register, never a mix. The same inputs always give the
+    same rows.
     """
-    out_dir = out_dir or run_dir(spark, "register")
-    merged_register(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return publish(merged_register(spark, base_dir), out_dir or job_dir(spark, "register", base_dir))
 
 
 def _book_valid(book: DataFrame) -> F.Column:
@@ -135,21 +133,20 @@ def _book_valid(book: DataFrame) -> F.Column:
 
 
 def batch_rules_to_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price the whole register with the effective release and write the priced rows.
+    """Price the whole register with the effective release and publish the priced rows.
 
-    Rows missing a required field go to a quarantine folder beside the result.
-    Each run writes a fresh output folder and never replaces an existing one.
+    Rows missing a required field go to a quarantine table beside the results. A run
+    replaces what an earlier run over the same tables left in both.
     """
-    out_dir = out_dir or run_dir(spark, "batch_pricing")
+    out_dir = out_dir or job_dir(spark, "batch_pricing", base_dir)
     book = read_table(spark, base_dir, "policy_book")
     ok = _book_valid(book)
-    book.filter(~ok).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    publish(book.filter(~ok), f"{out_dir}/quarantine")
     ruleset = effective(spark, base_dir, PRICING)
     priced = positive(apply_rules(book.filter(ok), ruleset)).select(
         "insuranceId", "name", "age", "hasIncident", "address", "premium", "updated_at", "fired_rules", "rule_version"
     )
-    priced.write.mode("errorifexists").parquet(f"{out_dir}/results")
-    return spark.read.parquet(f"{out_dir}/results")
+    return publish(priced, f"{out_dir}/results")
 
 
 def normalize_register(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

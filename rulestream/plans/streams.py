@@ -19,7 +19,8 @@ from rulestream.sources.uploads import upload_records
 from rulestream.streaming.aggregates import current_table, start_changelog
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import effective
-from rulestream.schema import TOPIC_SCHEMA
+from rulestream.schema import RECORD_COLUMNS, TOPIC_SCHEMA
+from rulestream.sources.collections import CollectionStore, as_document, read_collections
 from rulestream.streaming.history import KeyedHistoryStream, Scd2HistoryStream
 from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
@@ -74,6 +75,32 @@ def stream_route_to_collections(spark: SparkSession, base_dir: str) -> DataFrame
     return out.select(*POSITION, "route", "premium")
 
 
+WITH_RULES, WITHOUT_RULES, QUARANTINED = "AppliedWithRulesTest", "AppliedWithOutRulesTest", "Quarantined"
+
+
+def document_collections(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Stream every message into a store of JSON documents with one collection for each outcome.
+
+    Records left with a positive premium and those without go to collections of their own,
+    invalid messages and records without any premium to a third. Returns the documents of
+    the first two as read back from the store.
+    """
+    path = path or run_dir(spark, "collections")
+    spark.dataSource.register(CollectionStore)
+    priced = apply_rules(_stream_messages(spark, base_dir), effective(spark, base_dir), guard=F.col("valid"))
+    outcome = F.when(~F.col("valid") | F.col("premium").isNull(), QUARANTINED).when(F.col("premium") > 0, WITH_RULES).otherwise(WITHOUT_RULES)
+    record = as_document(*POSITION, *RECORD_COLUMNS)
+    rejected = as_document(*POSITION, "reason", "field", "raw")
+    documents = priced.select(outcome.alias("collection"), F.when(outcome == QUARANTINED, rejected).otherwise(record).alias("document"))
+    writer = documents.writeStream.format("collections").option("path", path).option("checkpointLocation", f"{path}/_checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    fields = "topic string, partition int, offset bigint, name string, age bigint, hasIncident boolean, address string, insuranceId bigint, premium double"
+    return read_collections(spark, path, fields, [WITH_RULES, WITHOUT_RULES]).select("collection", *POSITION, *RECORD_COLUMNS)
+
+
 def priced_unique_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job after dropping producer retries within ten minutes."""
     _layout, out = run_pricing_stream(spark, base_dir, "unique_pricing", release="start", dedupe_minutes=10)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -29,3 +30,8 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder that every run of ``job`` over the same input tables shares."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"

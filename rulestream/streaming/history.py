@@ -69,6 +69,18 @@ class KeyedHistoryStream:
         """The history as it stands after the last batch."""
         return newest_rows(read_batches(spark, self.results, schema=HISTORY), POSITION).select(*OUTPUT)
 
+    def corrections(self, spark: SparkSession) -> DataFrame:
+        """Rows that a late message changed: the facts as first reported, the final ones, and the last batch that changed them."""
+        facts = F.struct(*FACTS)
+        reported = read_batches(spark, self.results, schema=HISTORY).groupBy(*POSITION, "insuranceId").agg(
+            F.min_by("prior_messages", "batch_id").alias("first_prior_messages"),
+            F.max_by(facts, "batch_id").alias("final"),
+            F.min("batch_id").alias("first_batch"),
+            F.max("batch_id").alias("corrected_in"),
+        )
+        changed = reported.filter("corrected_in > first_batch")
+        return changed.select(*POSITION, "insuranceId", "first_prior_messages", "final.*", "corrected_in")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         valid = parse_messages(batch).filter("valid").select(

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["policy_topic", "policy_book", "policy_uploads", "rulebook", "rule_releases", "rate_bands"]
+TABLES = ["policy_topic", "policy_book", "policy_uploads", "rulebook", "rule_releases", "rate_bands", "topic_batches", "message_resends"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
