@@ -33,15 +33,17 @@ DUPLICATE_RULE_ID = "duplicate_rule_id"
 UNKNOWN_COLUMN = "unknown_column"
 CONDITION_NOT_BOOLEAN = "condition_not_boolean"
 NONDETERMINISTIC = "nondeterministic"
-NOT_ROW_EXPRESSION = "not_row_expression"
 BAD_EXPRESSION = "bad_expression"
 BAND_OVERLAP = "band_overlap"
 
-# Functions that read the clock: deterministic within a query, not between runs.
-_CLOCK = re.compile(
-    r"\b(?:current_(?:date|time|timestamp)|localtimestamp|curdate|now\s*\(|unix_timestamp\s*\(\s*\))", re.I
+# What reads the clock or the session: fixed within a query, but not between runs.
+_SURROUNDINGS = re.compile(
+    r"\b(?:current_(?:date|time|timestamp|timezone|user|database|schema|catalog)|localtimestamp|curdate|session_user"
+    r"|(?:now|user|unix_timestamp)\s*\(\s*\))",
+    re.I,
 )
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
+_LITERAL = re.compile(r"""(\b(?:date|timestamp(?:_ltz|_ntz)?)\s*)?('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")""", re.I)
+_MOVING_DATES = ("now", "today", "tomorrow", "yesterday")
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,10 @@ def _analysis_codes(exc: Exception) -> set[str]:
     return {BAD_EXPRESSION}
 
 
-def _reads_clock(text: str) -> bool:
-    return bool(_CLOCK.search(_QUOTED.sub("''", text)))
+def _reads_surroundings(text: str) -> bool:
+    """Whether an expression reads the clock, by function or as in ``date'today'``, or the session."""
+    moving = any(kind and value[1:-1].strip().lower() in _MOVING_DATES for kind, value in _LITERAL.findall(text))
+    return moving or bool(_SURROUNDINGS.search(_LITERAL.sub("''", text)))
 
 
 def _probe(records: DataFrame, exprs: list) -> None:
@@ -148,7 +152,7 @@ def _check_expression(spark: SparkSession, text: str | None, role: str, target:
             codes.add(BAD_EXPRESSION)
         _CHECK_CACHE[key] = frozenset(codes)
         return _CHECK_CACHE[key]
-    if _reads_clock(text):
+    if _reads_surroundings(text):
         codes.add(NONDETERMINISTIC)
     records = _record_frame(spark)
     while True:
@@ -162,7 +166,7 @@ def _check_expression(spark: SparkSession, text: str | None, role: str, target:
             return _CHECK_CACHE[key]
         except AnalysisException as exc:
             found = _analysis_codes(exc)
-            codes |= found if UNKNOWN_COLUMN not in codes else set()
+            codes |= found
             missing = (exc.getMessageParameters() or {}).get("objectName", "").strip("`")
             if found != {UNKNOWN_COLUMN} or not missing or "`" in missing or missing in records.columns:
                 _CHECK_CACHE[key] = frozenset(codes)
@@ -182,7 +186,7 @@ def _check_expression(spark: SparkSession, text: str | None, role: str, target:
     except AnalysisException as exc:
         cond = (getattr(exc, "getCondition", lambda: "")() or "")
         nondeterministic = "NON_DETERMINISTIC" in cond or "nondeterministic" in str(exc).lower()
-        codes.add(NONDETERMINISTIC if nondeterministic else NOT_ROW_EXPRESSION)
+        codes.add(NONDETERMINISTIC if nondeterministic else BAD_EXPRESSION)
     _CHECK_CACHE[key] = frozenset(codes)
     return _CHECK_CACHE[key]
 
@@ -209,7 +213,7 @@ def _check_version(spark: SparkSession, rows: list) -> bool:
         return not any(_CHECK_CACHE[(role, text, target)] for role, text, target in entries)
     if any(role == "action" and (target not in RECORD_TYPES or text is None) for role, text, target in entries):
         return False
-    if any(text is not None and _reads_clock(text) for _role, text, _target in entries):
+    if any(text is not None and _reads_surroundings(text) for _role, text, _target in entries):
         return False
     records = _record_frame(spark)
     try:

@@ -37,13 +37,18 @@ def test_conform_fails_whatever_is_selected(spark):
 @pytest.mark.parametrize(
     "condition, codes",
     [
-        ("max(premium) > 5", {"not_row_expression"}),
-        ("row_number() over (order by age) > 1", {"not_row_expression"}),
-        ("(select true)", {"not_row_expression"}),
-        ("explode(array(true))", {"not_row_expression"}),
+        ("max(premium) > 5", {"bad_expression"}),
+        ("row_number() over (order by age) > 1", {"bad_expression"}),
+        ("(select true)", {"bad_expression"}),
+        ("explode(array(true))", {"bad_expression"}),
         ("current_timestamp() > timestamp'2020-01-01'", {"nondeterministic"}),
         ("name = 'now()'", set()),
         ("rand() > foo", {"unknown_column", "nondeterministic"}),
+        ("foo > 1 and max(age) > 1", {"unknown_column", "bad_expression"}),
+        ("timestamp'now' > timestamp'2020-01-01'", {"nondeterministic"}),
+        ("date 'Today ' > date'2020-01-01'", {"nondeterministic"}),
+        ("current_user() = 'x'", {"nondeterministic"}),
+        ("name = \"date'today'\" or name = 'now()'", set()),
     ],
 )
 def test_rules_must_work_row_by_row(spark, condition, codes):
