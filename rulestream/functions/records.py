@@ -52,16 +52,11 @@ def wrap_single(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _elements(wrapped: Column) -> Column:
-    return F.try_variant_get(wrapped, "$", "array<variant>")
-
-
 def is_single_value(text: Column, wrapped: Column) -> Column:
     """True when the text is exactly one JSON value: the array holds it and then its hash."""
     return (
-        wrapped.isNotNull()
-        & (F.array_size(_elements(wrapped)) == 2)
-        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+        F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
 
 
@@ -124,21 +119,23 @@ def parse_record_columns(df: DataFrame, text_col: str, element: Column | None =
         wrapped = wrap_single(text)
         df = df.withColumn("__w", wrapped)
         obj = is_single_object(text, F.col("__w"))
-        base = "$[0]."
+        record = "$[0]"
         src = F.col("__w")
         df = df.withColumn("__obj", obj)
         blank = is_blank(text)
     else:
         df = df.withColumn("__w", element)
-        base = "$."
+        record = "$"
         src = F.col("__w")
         df = df.withColumn("__obj", F.startswith(F.schema_of_variant(src), F.lit("OBJECT")))
         blank = F.col("__w").isNull()
 
+    # one walk over the object takes out all fields, whatever their types
+    fields = F.try_variant_get(src, record, f"struct<{', '.join(f'{f}: variant' for f in RECORD_COLUMNS)}>")
+    df = df.withColumn("__fields", F.when(F.col("__obj"), fields))
     kinds = {}
     for field in RECORD_COLUMNS:
-        var = F.try_variant_get(src, base + field, "variant")
-        df = df.withColumn(f"__v_{field}", F.when(F.col("__obj"), var))
+        df = df.withColumn(f"__v_{field}", F.col(f"__fields.{field}"))
     for field in RECORD_COLUMNS:
         kinds[field] = _kind(F.col(f"__v_{field}"))
         df = df.withColumn(f"__k_{field}", kinds[field])

@@ -200,3 +200,13 @@ SELECT CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS day,
        (count(*) FILTER (WHERE hasIncident))::DOUBLE / count(*) AS rate
 FROM valid_msg GROUP BY 1, 2
 """
+
+UNANSWERED_INCIDENTS_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+, followed AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY insuranceId ORDER BY "timestamp", "partition", "offset") AS next_at FROM valid_msg
+)
+SELECT topic, "partition", "offset", insuranceId, "timestamp" AS incident_at, "timestamp" + INTERVAL 168 HOUR AS alert_at, next_at AS answered_at
+FROM followed
+WHERE hasIncident AND (next_at IS NULL OR next_at >= "timestamp" + INTERVAL 168 HOUR)
+  AND "timestamp" + INTERVAL 168 HOUR <= (SELECT max("timestamp") FROM policy_topic)
+"""

@@ -62,6 +62,9 @@ def count_results(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ROUTES = ("invalid", "unpriced", "with_rules", "without_rules")
+
+
 def route_column() -> F.Column:
     """Outcome class of a message after pricing."""
     return (

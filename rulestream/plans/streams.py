@@ -21,6 +21,7 @@ from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import effective
 from rulestream.schema import RECORD_COLUMNS, TOPIC_SCHEMA
 from rulestream.sources.collections import CollectionStore, as_document, read_collections
+from rulestream.streaming.followups import UnansweredIncidentStream
 from rulestream.streaming.history import KeyedHistoryStream, Scd2HistoryStream
 from rulestream.streaming.pricing import PricingStream, RetryFilterStream, StreamLayout
 from rulestream.streaming.sinks import read_batches
@@ -223,6 +224,16 @@ def keyed_fact_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.current(spark)
 
 
+def unanswered_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents after which the policy sent nothing for seven days, for someone to follow up."""
+    job = UnansweredIncidentStream(run_dir(spark, "unanswered_incidents"))
+    query = job.start(spark, read_topic_stream(spark, base_dir))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return job.current(spark)
+
+
 def policy_scd2_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 policy history merged batch by batch into a versions table."""
     job = Scd2HistoryStream(run_dir(spark, "policy_history"))

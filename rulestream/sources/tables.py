@@ -9,6 +9,19 @@ from rulestream.functions.records import decode_payload, parse_record_columns
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
 
 
+# Session setting: the number of tasks that share the parsing of the topic.
+TOPIC_PARTITIONS = "spark.rulestream.topicPartitions"
+
+
+def _dealt(spark: SparkSession, topic: DataFrame) -> DataFrame:
+    """Deal the messages out to as many tasks as ``TOPIC_PARTITIONS`` says, if it is set.
+
+    Worth it for a few large files, each of which one task would read and parse alone.
+    """
+    partitions = spark.conf.get(TOPIC_PARTITIONS, None)
+    return topic.repartition(int(partitions)) if partitions else topic
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -20,7 +33,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic dump as a bounded DataFrame with the Kafka source's columns."""
-    return read_table(spark, base_dir, "policy_topic").select(*TOPIC_SCHEMA.fieldNames())
+    return _dealt(spark, read_table(spark, base_dir, "policy_topic").select(*TOPIC_SCHEMA.fieldNames()))
 
 
 def read_topic_stream(
@@ -44,7 +57,7 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # Matches a single dump file, a folder of part files, and dumps that land later.
-    return reader.schema(TOPIC_SCHEMA).load(f"{base_dir.rstrip('/')}/policy_topic*.parquet")
+    return _dealt(spark, reader.schema(TOPIC_SCHEMA).load(f"{base_dir.rstrip('/')}/policy_topic*.parquet"))
 
 
 def parse_messages(topic: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ from rulestream.operators import rulesets as rs
 from rulestream.operators.dedupe import SEEN, drop_retries, fingerprints
 from rulestream.operators.rules import apply_rules
 from rulestream.plans.common import priced_as_published
-from rulestream.plans.pricing import route_column
+from rulestream.plans.pricing import ROUTES, route_column
 from rulestream.schema import TOPIC_KEY, TOPIC_SCHEMA
 from rulestream.sources.tables import parse_messages, read_table
-from rulestream.streaming.sinks import document_key, state_before, write_batch
+from rulestream.streaming.sinks import FILE_FORMATS, document_key, state_before, write_batch
 
 PRICING = "pricing"
 LOG = logging.getLogger(__name__)
@@ -166,6 +166,18 @@ class PricingStream:
             spark, batch, batch_id, self.layout.dedupe_state, self.dedupe_minutes, self.max_lateness_minutes
         )
 
+    # -- routes -------------------------------------------------------------
+
+    def _write_routes(self, out: DataFrame, batch_id: int) -> None:
+        """Files get a folder for each route, a document store a collection of that name."""
+        if self.sink_format in FILE_FORMATS:
+            writer = out.write.mode("overwrite").options(**self.sink_options).format(self.sink_format)
+            writer.partitionBy("route").save(f"{self.layout.results}/batch_id={batch_id}")
+            return
+        for route in ROUTES:
+            options = self.sink_options | {"collection": route}
+            write_batch(out.filter(F.col("route") == route), self.layout.results, batch_id, self.sink_format, options)
+
     # -- the batch function ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +196,7 @@ class PricingStream:
                     F.when(F.col("valid"), F.col("premium")).alias("premium"),
                     F.when(F.col("valid"), F.col("rule_version")).alias("rule_version"),
                 )
-                out.write.mode("overwrite").partitionBy("route").parquet(f"{self.layout.results}/batch_id={batch_id}")
+                self._write_routes(out, batch_id)
                 return
             invalid = parsed.filter(~F.col("valid")).select(*TOPIC_KEY, "reason", "field", "raw")
             write_batch(invalid, self.layout.quarantine, batch_id)
