@@ -190,3 +190,11 @@ def test_contamination_equals_brute_force(spark):
     found = contaminated(table, bench)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)} | {(201, 51)}
     assert without_contamination(table, bench).count() == len(rows) - 13
+
+
+def test_long_lines_that_differ_in_a_number_stay(spark):
+    """Only exact wording counts for text of more than fifty words."""
+    passage = " ".join(f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(60))
+    rows = [(i, f"Own text of document {i}\n{passage} in the year {1900 + i} ended.") for i in range(6)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(f"year {1900 + r.doc_id}" in r.text for r in found)
