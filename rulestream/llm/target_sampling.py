@@ -28,7 +28,7 @@ from rulestream.llm.tables import written
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 _ODD_BYTES = "surrogateescape"
 
 # Word characters stay, A-Z become a-z, and every other ASCII character becomes a space.
