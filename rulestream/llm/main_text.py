@@ -1,9 +1,10 @@
 """Main text of web pages by line-block distribution.
 
 Each block element of a page is a line. Menus, adverts and other parts that can't belong to
-an article are left out and part the lines around them. Text lengths are summed over sliding
-windows of lines, across such gaps: the main text begins with the part in which the first
-window surges, ends with the part that the last such window reaches, and is whole in between.
+an article are left out and part the lines around them. Lengths of text outside links are
+summed over sliding windows of lines, across such gaps: the main text begins with the part in
+which the first window surges, ends with the part that the last such window reaches, and is
+whole in between. An ``article`` element only says where to look.
 """
 
 from __future__ import annotations
@@ -11,14 +12,13 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines in a window, and the characters in one window that mark the main text of a page
-# whose markup doesn't name its article.
+# Lines in a window, and the characters outside links in one window that mark the main text.
 WINDOW = 3
 SURGE = 80
 
@@ -43,17 +43,19 @@ PLACE_WORDS = set(
 )
 # The same for parts that are headers of the page, but may be headings inside an article.
 HEADER_WORDS = {"header", "masthead", "topbar"}
+# Inside a line of text, only these names mark what doesn't belong to it.
+INLINE_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo share sharing".split())
 BLOCKS = set(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2
     h3 h4 h5 h6 header hgroup hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul title
-    aside head option""".split()
+    aside head option dialog menu""".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|svg|annotation-xml|annotation)\b(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -67,7 +69,7 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
         return True
     if not rest or tag in ("html", "body", "article", "main"):
         return False
-    marks = ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
+    marks = INLINE_WORDS if tag not in BLOCKS else ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
     # ids of headings and of an article's sections are link targets made of their titles
     titled = tag in HEADINGS or tag == "section" and in_article
     for kind, *names in _NAMES.findall(rest):
@@ -114,75 +116,112 @@ def _holders(page: str, found: list[re.Match]) -> set[int]:
     }
 
 
-def page_lines(page: str) -> tuple[list[str], list[int]]:
-    """Lines of text of a page, empty where something was left out, and for each line the
-    number of the article that it lies in, or 0."""
-    lines, article, text = [], [], []
-    articles, inside, at = 0, 0, 0
-    skipped, depth = "", 0
+@dataclass
+class Line:
+    """One block of text: the number of the article that it lies in, or 0, the number of the
+    part, and its characters outside links. Headings count in full, as many link to their page."""
 
-    def end_line(gap: bool = False) -> None:
+    text: str
+    article: int
+    part: int
+    own: int
+
+
+def page_lines(page: str) -> list[Line]:
+    """Lines of text of a page. A new part begins wherever a block was left out."""
+    lines: list[Line] = []
+    text: list[str] = []
+    articles, inside, part, at = 0, 0, 0, 0
+    links, linked, heading = 0, 0, False
+    skipped, depth, blocks = "", 0, 0
+
+    def read(piece: str) -> None:
+        nonlocal linked
+        text.append(piece)
+        if links:
+            linked += len(piece.strip())
+
+    def end_line() -> None:
+        nonlocal linked
         if line := " ".join(html.unescape("".join(text)).split()):
-            lines.append(line)
-            article.append(articles if inside else 0)
+            own = len(line) if heading else max(0, len(line) - linked)
+            lines.append(Line(line, articles if inside else 0, part, own))
         text.clear()
-        if gap:
-            lines.append("")
-            article.append(articles if inside else 0)
+        linked = 0
 
     found = list(_MARKUP.finditer(page))
     holders = _holders(page, found)
     for k, m in enumerate(found):
         if not skipped:
-            text.append(page[at : m.start()])
+            read(page[at : m.start()])
         at = m.end()
         if not m["tag"]:
             continue
         tag, ends = m["tag"].lower(), bool(m["end"])
         if skipped:
-            if tag == skipped:
+            if skipped not in BLOCKS and tag in BLOCKS - VOID:
+                # an inline element ends with the block around it at the latest
+                blocks += -1 if ends else 1
+                depth = 0 if blocks < 0 else depth
+            elif tag == skipped:
                 depth += -1 if ends else tag not in ("p", "li")
             elif skipped == "p" and tag in BLOCKS or tag in ("article", "main") and skipped in ("head", "p", "li"):
                 depth = 0
             if depth > 0:
                 continue
-            skipped = ""
-            if ends and tag not in ("article", "main") or tag not in BLOCKS:
+            closed, skipped = skipped == tag, ""
+            if closed and ends or tag not in BLOCKS:
                 continue
         aside = not ends and tag not in VOID and _is_aside(tag, m["rest"], inside > 0)
         if aside and (k not in holders or tag in NEVER):
-            end_line(gap=True)
-            skipped, depth = tag, 1
+            if tag in BLOCKS:
+                end_line()
+                part += 1
+            skipped, depth, blocks = tag, 1, 0
         elif tag in ("article", "main"):
-            end_line(gap=True)
+            end_line()
+            part += 1
             articles += not ends and not inside
             inside = max(0, inside + (-1 if ends else 1))
         elif tag in BLOCKS:
             end_line()
+            heading, links = tag in HEADINGS and not ends, 0 if ends else links
+        elif tag == "a":
+            links = int(not ends)
         elif tag in ("br", "td", "th"):
             text.append(" ")
     if not skipped:
-        text.append(page[at:])
+        read(page[at:])
     end_line()
-    return lines, article
+    return lines
 
 
 def main_text(page: str | None) -> str:
-    """The main text of one page: its blocks in order, joined by newlines."""
-    lines, article = page_lines(page or "")
-    sizes: dict[int, int] = {}
-    for line, a in zip(lines, article):
-        sizes[a] = sizes.get(a, 0) + len(line)
-    if named := max((a for a in sizes if a and sizes[a]), key=sizes.get, default=0):
-        return "\n".join(x for x, a in zip(lines, article) if x and a == named)
-    parts = list(accumulate(not x for x in lines))
-    text = [(part, x) for part, x in zip(parts, lines) if x]
-    windows = [sum(len(x) for _, x in text[i : i + WINDOW]) for i in range(len(text))]
-    surges = [i for i, w in enumerate(windows) if w >= min(SURGE, max(windows))]
+    """The main text of one page: its blocks in order, joined by newlines.
+
+    Where the page names its articles, windows are formed over their lines, and an article
+    is one part, whatever was left out inside it.
+    """
+    lines = page_lines(page or "")
+    named = any(x.article for x in lines)
+    if named:
+        lines = [x for x in lines if x.article]
+    parts = [x.article if named else x.part for x in lines]
+    windows = [
+        sum(x.own for x, p in zip(lines[i : i + WINDOW], parts[i : i + WINDOW]) if not named or p == parts[i])
+        for i in range(len(lines))
+    ]
+    enough = min(SURGE, max(windows, default=0))
+    surges = [i for i, w in enumerate(windows) if w >= enough]
     if not surges:
         return ""
-    first, last = text[surges[0]][0], text[surges[-1] : surges[-1] + WINDOW][-1][0]
-    return "\n".join(x for part, x in text if first <= part <= last)
+    first, last = parts[surges[0]], parts[min(surges[-1] + (0 if named else WINDOW - 1), len(lines) - 1)]
+    kept = [x for x, p in zip(lines, parts) if first <= p <= last]
+    if not named:
+        # menus that no name gives away are lines of links around the text
+        told = [i for i, x in enumerate(kept) if 2 * x.own > len(x.text)]
+        kept = kept[told[0] : told[-1] + 1] if told else []
+    return "\n".join(x.text for x in kept)
 
 
 def _extract(at: int):
@@ -200,8 +239,9 @@ def _extract(at: int):
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` of ``pages`` by ``text`` and ``n_chars``, its main text and length.
 
-    Null and empty pages, and pages without an article, have an empty text. Other
-    columns stay, except any named like the two new ones. Repeated rows stay.
+    Null and empty pages, and pages without an article, have an empty text; pages of any
+    length are read whole. Other columns stay, except any named like the two new ones.
+    Repeated rows stay, and an empty table gives an empty table.
     """
     kept = [c for c in pages.columns if c not in ("text", "n_chars")]
     schema = pages.select(*[c for c in kept if c != "html"]).schema.add("text", "string").add("n_chars", "long")

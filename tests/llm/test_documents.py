@@ -121,6 +121,28 @@ def test_adverts_do_not_end_the_main_text():
     assert main_text(page) == f"Fish\n{long}\nSo.\n{long}\nThe end."
 
 
+def test_inline_parts_do_not_split_a_paragraph():
+    long = " ".join(["A sentence of the story that is long enough to count."] * 3)
+    page = f"""<article><p>One <button>b</button> two <a class="share" href="#">Share</a>three</p><p>{long}</p>
+    <p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, we <span class="search">search</span>.</p><p><span class="ad">Buy</p><p>End.</p></article>"""
+    assert main_text(page) == f"One two three\n{long}\nAs x=2, we search.\nEnd."
+
+
+def test_windows_choose_among_articles_and_leave_out_links():
+    long = " ".join(["A sentence of the story that is long enough to count."] * 3)
+    teaser = "<article><a href='/x'>Another story that has a long headline of its own, and a summary to read on</a></article>"
+    page = f"<body>{teaser}<article><h1>Fish</h1><p>{long}</p></article><article><p>{long}</p><p>So.</p></article>{teaser}{teaser}</body>"
+    assert main_text(page) == f"Fish\n{long}\n{long}\nSo."
+    links = "".join(f"<div><a href='/{i}'>A section of this site with number {i}</a></div>" for i in range(9))
+    assert main_text(f"<body>{links}<h1><a href='/'>Fish</a></h1><p>{long}</p><p>So.</p>{links}</body>") == f"Fish\n{long}\nSo."
+
+
+def test_very_long_page():
+    blocks = [f"Block {i} says something." for i in range(50_000)]
+    page = f"<article>{''.join(f'<p>{b}</p><div class=ad>Buy</div>' for b in blocks)}</article>"
+    assert main_text(page) == "\n".join(blocks)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "<p", 7), (3, "<p", 7)], "page_id long, html string, n_chars int")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()][:2] == [(1, "", 0), (2, "", 0)]
