@@ -55,13 +55,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(_table(spark, folder, "pages"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, folder: str, key_path: str) -> DataFrame:
     """Documents with personal data replaced by pseudonyms.
 
-    The key comes from ``PSEUDONYM_KEY`` unless given; keep it secret, and keep it the same
-    for as long as pseudonyms have to stay linked.
+    ``key_path`` is a Parquet table with one row and the column ``key``. Let only this job read
+    it, and keep the key the same for as long as pseudonyms have to stay linked.
     """
-    return pseudonymise(_table(spark, folder, "documents"), key or os.environ.get("PSEUDONYM_KEY", "unset"))
+    return pseudonymise(_table(spark, folder, "documents"), spark.read.parquet(key_path))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Operators on single documents: round trips, brute force and held-out accuracy."""
 
+import hashlib
 import os
 import random
 import re
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -168,6 +170,45 @@ def test_order_in_short_texts_and_texts_without_spaces(spark):
     assert 0.5 < like[0] < 0.75 and like[1] > 0.9
 
 
+def one_key(spark, key="secret"):
+    return spark.createDataFrame([(key,)], "key string")
+
+
+def test_pseudonyms_do_not_depend_on_spelling(spark):
+    # made up for the test: numbers from public examples, no real person's data
+    same = [
+        ["+1 212 555 0101", "+1-212-555-0101", "+12125550101", "+1 (212) 555-0101"],
+        ["Jane.Doe@Example.com", "jane.doe@example.com"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+        ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+        ["2001:db8::1", "2001:0DB8:0:0:0:0:0:1"],
+        ["5 March 1980", "March 5, 1980", "5 Mar 1980"],
+    ]
+    rows = [(k, f"So {v} it is") for k, values in enumerate(same) for v in values]
+    docs = spark.createDataFrame([*rows, (9, "at 12:30:45, std::dec and DE89 3704 0044 0532 0130 01")], TEXT)
+    out = pseudonymise(docs, one_key(spark))
+    found = {}
+    for r in out.collect():
+        found.setdefault(r.doc_id, []).append(r.text.removeprefix("So ").removesuffix(" it is"))
+    assert found.pop(9) == ["at 12:30:45, std::dec and DE89 3704 0044 0532 0130 01"]
+    for k, new in found.items():
+        assert not set(new) & set(same[k])
+    assert all(len({re.sub(r"[\W_]", "", v) for v in found[k]}) == 1 for k in range(5))
+    for new in (found[2][1], found[3][1]):
+        assert int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+    days = {datetime.strptime(v, f) for v, f in zip(found[5], ("%d %B %Y", "%B %d, %Y", "%d %b %Y"))}
+    assert len(days) == 1
+
+
+def test_pseudonyms_need_a_key_and_do_not_show_it(spark):
+    docs = spark.createDataFrame([(1, "born 1980-02-29")], TEXT)
+    for keys in (one_key(spark).limit(0), one_key(spark, None), one_key(spark, ""), one_key(spark).union(one_key(spark))):
+        with pytest.raises(Exception, match="one key"):
+            pseudonymise(docs, keys).collect()
+    plan = pseudonymise(docs, one_key(spark, "plainly"))._jdf.queryExecution().toString()
+    assert "plainly" not in plan and hashlib.sha256(b"plainly").hexdigest() not in plan
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # made up for the test: no real person's data
     rows = [
@@ -177,7 +218,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
         (4, None),
         (5, ""),
     ]
-    found = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, TEXT), "secret").collect()}
+    found = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, TEXT), one_key(spark)).collect()}
     first = re.fullmatch(r"Card (\d{4} \d{4} \d{4} \d{4}), born (\d{4}-\d\d-\d\d), call \+1 \(\d{3}\) \d{3}-\d{4}\.", found[1].text)
     second = re.fullmatch(r"(\d{16}) again; \d+\.\d+\.\d+\.\d+ wrote to [a-z]{4}\.[a-z]{3}\d@[a-z]{4}\.[a-z]{7}\.com", found[2].text)
     assert first and second and first[1].replace(" ", "") == second[1] != "4111111111111111"
@@ -191,7 +232,7 @@ def test_long_credentials_are_replaced_to_their_end(spark):
     # made up for the test: random letters, no real credentials
     secrets = [words(k, n // 5).replace(" ", "") for k, n in enumerate((10, 200, 1000, 100_000))]
     docs = spark.createDataFrame([(i, f'token={s}, "next" word') for i, s in enumerate(secrets)], TEXT)
-    found = {r.doc_id: r for r in pseudonymise(docs, "secret").collect()}
+    found = {r.doc_id: r for r in pseudonymise(docs, one_key(spark)).collect()}
     for i, s in enumerate(secrets):
         new = re.fullmatch(r'token=([a-z]+), "next" word', found[i].text)[1]
         assert found[i].n_replaced == 1 and len(new) == len(s)
@@ -200,7 +241,7 @@ def test_long_credentials_are_replaced_to_their_end(spark):
 
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(20_000).selectExpr("id as doc_id", "cast(date_add(date'1950-01-01', cast(id as int)) as string) as text")
-    assert pseudonymise(days, "k").select("text").distinct().count() == 20_000
+    assert pseudonymise(days, one_key(spark)).select("text").distinct().count() == 20_000
 
 
 def test_contamination_equals_brute_force(spark):
