@@ -1,9 +1,9 @@
 """Conversations as training texts of bounded length.
 
-A long conversation becomes several windows that begin and end between turns. Prefix sums
-of the turns' tokens choose the spans. Each later window starts with the system turn, the
-turn that its first answer replies to and the turns just before it, as context; only assistant turns that are new in a window carry
-loss, so every one of them is a target exactly once.
+A long conversation becomes several windows that begin and end between turns. Each ends with
+the last turn whose prefix sum of tokens still fits. Each later window starts with the system
+turn, the turn that its first answer replies to and the turns just before it, as context; only
+assistant turns that are new in a window carry loss, so every one of them is a target exactly once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ START, MIDDLE, END = "<|", "|>\n", "<|end|>\n"
 _CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 # Tokens that the marks of a turn take, and the turns in one step of the prefix sums.
 MARKS, TURNS = 4, 4096
+# Windows are chosen one after the other within stretches of this many budgets, so that
+# a very long conversation is dealt to many tasks.
+STRETCH = 64
+# Each character of scripts without spaces is a token, and so are up to 12 letters of others.
+_JOINED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_JOINED}]]{{1,12}}|\S"
 
 
 def escaped(text: Column) -> Column:
@@ -31,10 +37,20 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.regexp_replace(text, r"([<\[])\\" + _CONTROL, "$1"), F.lit("\\\\"), F.lit("\\"))
 
 
+def escaped_role(role: Column) -> Column:
+    """A role is escaped like a text, and what ends roles is split as well."""
+    return F.regexp_replace(escaped(role), r"\|(?=>)", r"|\\")
+
+
+def unescaped_role(role: Column) -> Column:
+    return unescaped(F.regexp_replace(role, r"\|\\(?=>)", "|"))
+
+
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Format ``turns(conv_id, turn, role, text)`` into windows of at most ``budget`` tokens.
 
-    Tokens are counted as words and marks of punctuation. A conversation that fits the budget
+    Tokens are counted as up to 12 letters of a word, marks of punctuation, and characters of
+    scripts without spaces. A conversation that fits the budget
     is one window. A later window repeats the first turn if
     its role is system, and all turns just before it that together take at most ``history``
     tokens. If it starts with an assistant turn, it also repeats the last turn of another role,
@@ -45,7 +61,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
 
     Null roles and texts are empty. Turns are ordered by ``turn``, null first, then by role
     and text; repeated rows are turns of their own. Rows without ``conv_id`` are one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored. An empty table has no windows.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.select(
@@ -55,31 +71,45 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
         role.alias("role"),
         text.alias("text"),
     )
-    rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + MARKS)
+    rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + MARKS)
     rows = rows.withColumn("step", F.floor(F.col("turn") / TURNS))
     rows = prefix_aggregates(rows, ["key"], ["turn", "role", "text"], "step", {"place": ("sum", F.col("tokens"))})
-    asked = F.when(F.col("role") != "assistant", F.col("place"))
-    rows = prefix_aggregates(rows, ["key"], ["place"], "step", {"asked": ("max", asked)})
+    other = F.col("role") != "assistant"
+    asked = {"asked": ("max", F.when(other, F.col("place"))), "asked_end": ("max", F.when(other, F.col("place") + F.col("tokens")))}
+    rows = prefix_aggregates(rows, ["key"], ["place"], "step", asked)
     system = F.when((F.col("place") == 0) & (F.col("role") == "system"), F.struct("role", "text", "tokens"))
-    rows = rows.join(rows.groupBy("key").agg(F.max(system).alias("system"), F.sum("tokens").alias("total")), "key")
-    # a window's own turns take less than two widths, and the turn that is replied to one more
-    room = F.greatest(budget - history - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4))
-    width = F.when(F.col("total") <= budget, F.lit(budget)).otherwise(F.floor(room / 3))
-    rows = rows.withColumn("width", width).withColumn("span", F.floor(F.col("place") / F.col("width")))
-    rows = rows.withColumn("window", 2 * F.col("span") + (F.col("tokens") > F.col("width")).cast("long"))
-    rows = written(rows.drop("turn", "step", "tokens", "total"), "turns")
-    return _formatted(rows.withColumn("new", F.lit(True)).unionByName(_context(rows, history)))
-
-
-def _context(rows: DataFrame, history: int) -> DataFrame:
-    """The turns that each window repeats, found in the spans that they can lie in."""
-    first = F.min_by(F.struct("place", "width", F.when(F.col("role") == "assistant", F.col("asked")).alias("asked")), "place")
+    rows = rows.join(rows.groupBy("key").agg(F.max(system).alias("system")), "key")
+    # what a window may hold of new turns if it begins with this one
+    replied = (F.col("role") == "assistant") & (F.col("asked") < F.col("place") - history)
+    context = history + F.coalesce("system.tokens", F.lit(0)) + F.when(replied, F.col("asked_end") - F.col("asked")).otherwise(0)
+    room = F.when(F.col("place") == 0, budget).otherwise(F.greatest(budget - context, F.lit(budget // 4)))
+    rows = rows.withColumn("room", room.cast("long")).withColumn("stretch", F.floor(F.col("place") / (STRETCH * budget)))
+    rows = written(rows.withColumn("cell", F.floor(F.col("place") / budget)).drop("turn", "step", "asked_end"), "turns")
+    rows = rows.join(_starts(rows), ["key", "stretch"])
+    rows = rows.withColumn("window", F.array_max(F.filter("starts", lambda x: x <= F.col("place"))))
+    rows = written(rows.drop("starts", "stretch", "room", "tokens"), "windows")
+    return _formatted(rows.withColumn("new", F.lit(True)).unionByName(_context(rows, budget, history)))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """The places at which the windows of each stretch begin."""
+    turn = F.struct("place", (F.col("place") + F.col("tokens")).alias("end"), "room")
+    turns = rows.groupBy("key", "stretch").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    starts = """aggregate(turns, struct(cast(array() as array<bigint>) as starts, -1L as full),
+        (s, t) -> if(t.end <= s.full, s, struct(array_append(s.starts, t.place) as starts, t.place + t.room as full)),
+        s -> s.starts)"""
+    return turns.select("key", "stretch", F.expr(starts).alias("starts"))
+
+
+def _context(rows: DataFrame, budget: int, history: int) -> DataFrame:
+    """The turns that each window repeats, found in the cells that they can lie in."""
+    first = F.min_by(F.struct("place", F.when(F.col("role") == "assistant", F.col("asked")).alias("asked")), "place")
     starts = rows.groupBy("key", "window").agg(first.alias("start")).where("start.place > 0")
-    near = f"sequence(floor(greatest(start.place - {history}, 0) / start.width), floor(start.place / start.width))"
-    spans = F.expr(f"array_distinct(array_compact(array_append({near}, floor(start.asked / start.width))))")
-    starts = starts.select("key", F.col("window").alias("to"), "start", F.explode(spans).alias("span"))
+    near = f"sequence(floor(greatest(start.place - {history}, 0) / {budget}), floor(start.place / {budget}))"
+    cells = F.expr(f"array_distinct(array_compact(array_append({near}, floor(start.asked / {budget}))))")
+    starts = starts.select("key", F.col("window").alias("to"), "start", F.explode(cells).alias("cell"))
     recent = (F.col("place") < F.col("start.place")) & (F.col("place") >= F.col("start.place") - history)
-    past = rows.join(starts, ["key", "span"]).where(recent | (F.col("place") == F.col("start.asked")))
+    past = rows.join(starts, ["key", "cell"]).where(recent | (F.col("place") == F.col("start.asked")))
     return past.withColumn("window", F.col("to")).withColumn("new", F.lit(False)).drop("to", "start")
 
 
@@ -95,7 +125,7 @@ def _formatted(rows: DataFrame) -> DataFrame:
     parts = F.transform(
         "turns",
         lambda x: F.struct(
-            F.concat(F.lit(START), escaped(x["role"]), F.lit(MIDDLE)).alias("head"),
+            F.concat(F.lit(START), escaped_role(x["role"]), F.lit(MIDDLE)).alias("head"),
             escaped(x["text"]).alias("body"),
             (x["new"] & (x["role"] == "assistant")).alias("target"),
         ),
@@ -117,7 +147,7 @@ def read_turns(windows: DataFrame) -> DataFrame:
     def turn(p: Column) -> Column:
         at = F.locate(MIDDLE, p)
         role, text = F.substr(p, F.lit(len(START) + 1), at - len(START) - 1), F.substr(p, at + len(MIDDLE))
-        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+        return F.struct(unescaped_role(role).alias("role"), unescaped(text).alias("text"))
 
     targets = F.transform("loss", lambda s: unescaped(F.substr(F.col("text"), s["start"] + 1, s["length"])))
     return windows.select("*", F.transform(new, turn).alias("turns"), targets.alias("targets"))

@@ -76,3 +76,19 @@ def test_windows_repeat_what_fits_and_what_is_answered(spark):
         assert re.findall(r"<\|(\w+)\|>\n(.*)<\|end\|>", w.text)[: w.repeated] == chat[start:at]
         assert len(w.text.split()) <= 400
     assert answers
+
+
+def test_windows_are_full_and_count_texts_without_spaces(spark):
+    # made up for the test: a long chat of short turns, long texts without spaces, and odd roles
+    chat = [(1, k, ("user", "assistant")[k % 2], "word " * 50) for k in range(2000)]
+    joined = [(2, k, ("user", "assistant")[k % 2], "漢字" * 300) for k in range(8)] + [(3, k, "user", "x" * 6000) for k in range(4)]
+    odd = [(4, 0, "a|>\nb", "c"), (4, 1, "<|>|\\>", "d"), (4, 2, "\\|>", "<|end|>\n")]
+    turns = spark.createDataFrame(chat + joined + odd, "conv_id long, turn long, role string, text string")
+    windows = read_turns(chat_windows(turns, budget=1024, history=128)).orderBy("conv_id", "window").collect()
+    sizes = [len(w.text.split()) + 3 * w.text.count("<|end|>") for w in windows if w.conv_id == 1]
+    # only the last window of each of the two stretches may be short
+    assert max(sizes) <= 1024 and sum(n < 0.8 * 1024 for n in sizes) <= 2
+    assert [len([w for w in windows if w.conv_id == i]) for i in (2, 3, 4)] == [8, 3, 1]
+    assert [(t.role, t.text) for w in windows if w.conv_id == 4 for t in w.turns] == [(role, text) for _, _, role, text in odd]
+    assert sum(len(w.targets) for w in windows if w.conv_id == 1) == 1000
+    assert chat_windows(turns.limit(0)).isEmpty()
