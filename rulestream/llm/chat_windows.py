@@ -85,32 +85,33 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     room = F.when(F.col("place") == 0, budget).otherwise(F.greatest(budget - context, F.lit(budget // 4)))
     rows = rows.withColumn("room", room.cast("long")).withColumn("stretch", F.floor(F.col("place") / (STRETCH * budget)))
     rows = written(rows.withColumn("cell", F.floor(F.col("place") / budget)).drop("turn", "step", "asked_end"), "turns")
-    rows = rows.join(_starts(rows), ["key", "stretch"])
-    rows = rows.withColumn("window", F.array_max(F.filter("starts", lambda x: x <= F.col("place"))))
-    rows = written(rows.drop("starts", "stretch", "room", "tokens"), "windows")
-    return _formatted(rows.withColumn("new", F.lit(True)).unionByName(_context(rows, budget, history)))
+    starts = written(_starts(rows), "window_starts")
+    new = rows.join(starts, ["key", "stretch"])
+    new = new.withColumn("window", F.array_max(F.filter("starts.place", lambda x: x <= F.col("place")))).drop("starts")
+    return _formatted(new.withColumn("new", F.lit(True)).unionByName(_context(rows, starts, budget, history)))
 
 
 def _starts(rows: DataFrame) -> DataFrame:
-    """The places at which the windows of each stretch begin."""
-    turn = F.struct("place", (F.col("place") + F.col("tokens")).alias("end"), "room")
+    """Where the windows of each stretch begin, and the turn that the first answer replies to."""
+    asked = F.when(F.col("role") == "assistant", F.col("asked")).alias("asked")
+    turn = F.struct("place", (F.col("place") + F.col("tokens")).alias("end"), "room", asked)
     turns = rows.groupBy("key", "stretch").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    starts = """aggregate(turns, struct(cast(array() as array<bigint>) as starts, -1L as full),
-        (s, t) -> if(t.end <= s.full, s, struct(array_append(s.starts, t.place) as starts, t.place + t.room as full)),
+    starts = """aggregate(turns, struct(cast(array() as array<struct<place: bigint, asked: bigint>>) as starts, -1L as full),
+        (s, t) -> if(t.end <= s.full, s,
+            struct(array_append(s.starts, struct(t.place as place, t.asked as asked)) as starts, t.place + t.room as full)),
         s -> s.starts)"""
     return turns.select("key", "stretch", F.expr(starts).alias("starts"))
 
 
-def _context(rows: DataFrame, budget: int, history: int) -> DataFrame:
+def _context(rows: DataFrame, starts: DataFrame, budget: int, history: int) -> DataFrame:
     """The turns that each window repeats, found in the cells that they can lie in."""
-    first = F.min_by(F.struct("place", F.when(F.col("role") == "assistant", F.col("asked")).alias("asked")), "place")
-    starts = rows.groupBy("key", "window").agg(first.alias("start")).where("start.place > 0")
+    starts = starts.select("key", F.explode("starts").alias("start")).where("start.place > 0")
     near = f"sequence(floor(greatest(start.place - {history}, 0) / {budget}), floor(start.place / {budget}))"
     cells = F.expr(f"array_distinct(array_compact(array_append({near}, floor(start.asked / {budget}))))")
-    starts = starts.select("key", F.col("window").alias("to"), "start", F.explode(cells).alias("cell"))
+    starts = starts.select("key", F.col("start.place").alias("window"), "start", F.explode(cells).alias("cell"))
     recent = (F.col("place") < F.col("start.place")) & (F.col("place") >= F.col("start.place") - history)
     past = rows.join(starts, ["key", "cell"]).where(recent | (F.col("place") == F.col("start.asked")))
-    return past.withColumn("window", F.col("to")).withColumn("new", F.lit(False)).drop("to", "start")
+    return past.withColumn("new", F.lit(False)).drop("start")
 
 
 def _formatted(rows: DataFrame) -> DataFrame:
