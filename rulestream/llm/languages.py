@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.tables import small_batches
+
 # ISO 639-1 codes of languages that are easily taken for each other.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
@@ -103,7 +105,7 @@ class LanguageModel:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         profiles = [trigram_profile(t).tobytes() for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(profiles, pa.binary())], ["lang", "profile"])
 
@@ -135,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     at = kept.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.predict(t.as_py()) for t in batch.column(at)]
             extra = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*kept, "lang_pred", "score"])

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulestream.llm.components import components
-from rulestream.llm.tables import small_side, written
+from rulestream.llm.tables import small_batches, small_side, written
 
 BANDS, ROWS = 32, 8
 COORDINATES = BANDS * ROWS
 # Shingles that one comparison task holds at most, unless one document has more.
-TASK_SHINGLES = 1_000_000
+TASK_SHINGLES = 500_000
 
 _ODD = np.random.default_rng(7).integers(1 << 62, size=(2, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -81,18 +81,17 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
 
 def _sketched(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
-                sets = [shingle_set(t, words) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                        pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
-                )
+        for part in small_batches(batches):
+            sets = [shingle_set(t, words) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "set_key", "bands"],
+            )
 
     return run
 

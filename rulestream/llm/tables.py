@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,18 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches, so that a worker turns few texts at a time into Python strings.
+
+    Memory that a batch took goes back to the system, as workers are kept for later stages.
+    """
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def row_keys(*columns: str) -> list[Column]:
     """Two hashes that together identify a row by ``columns``, whatever is null in it.
 
