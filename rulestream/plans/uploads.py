@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulestream.operators.ordered import hour_bucket, prefix_aggregates, with_bucket
 from rulestream.operators.rules import apply_rules
-from rulestream.plans.common import PRICING, effective, positive
+from rulestream.plans.common import PARSED_MESSAGES_CTE, PRICING, effective, positive, valid
 from rulestream.session import run_dir
 from rulestream.sources.tables import read_table
 from rulestream.sources.uploads import upload_records, upload_status, valid_element_count
@@ -49,6 +50,30 @@ def upload_rules_to_table(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/results")
 
 
+def channel_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded records whose policy told the topic the opposite about incidents within a day.
+
+    Each record asks for the messages counted up to the end of its two days and up to
+    their start. Both answers are running counts over the policy's messages, so no record meets
+    single messages, however many a policy sends.
+    """
+    records = upload_records(read_table(spark, base_dir, "policy_uploads")).where("valid")
+    records = records.select("file_path", "position", "uploaded_at", "insuranceId", "hasIncident")
+    # at equal times the start comes before messages and the end after them
+    bounds = records.select("*", F.explode(F.array(F.lit(-1), F.lit(1))).alias("side"))
+    bounds = bounds.withColumn("at", F.expr("uploaded_at + side * interval 24 hours"))
+    messages = valid(spark, base_dir).select("insuranceId", "hasIncident", F.lit(0).alias("side"), F.col("timestamp").alias("at"))
+    rows = with_bucket(messages.unionByName(bounds, allowMissingColumns=True), "hour", hour_bucket("at"), write=True)
+    message = F.col("side") == 0
+    sums = {"sent": ("sum", message.cast("long")), "reported": ("sum", (message & F.col("hasIncident")).cast("long"))}
+    counted = prefix_aggregates(rows, ["insuranceId"], ["at", "side"], "hour", sums).where("side != 0")
+    near = counted.groupBy(*records.columns).agg(
+        F.sum(F.col("side") * F.col("sent")).alias("messages"), F.sum(F.col("side") * F.col("reported")).alias("incidents")
+    )
+    conflicting = F.when(F.col("hasIncident"), F.col("messages") - F.col("incidents")).otherwise(F.col("incidents"))
+    return near.withColumn("conflicting", conflicting).where("conflicting > 0").drop("incidents")
+
+
 # Reference SQL (DuckDB): bodies that are exactly one JSON array after dropping
 # one byte-order mark and surrounding white space, and their valid elements.
 _UPLOAD_ELEMENTS_CTE = """
@@ -97,13 +122,16 @@ FROM uploads u LEFT JOIN per_file p ON p.rid = u.rid
 """
 
 
-# Valid records of the latest accepted uploads priced by pricing version 4,
-# the release in force in the shipped rule tables.
-UPLOAD_RULES_TO_TABLE_SQL = "WITH " + _UPLOAD_ELEMENTS_CTE.replace(
+# The same with each element's position in its array.
+_POSITIONED_CTE = _UPLOAD_ELEMENTS_CTE.replace(
     "unnest(CAST(json_extract(arr, '$[*]') AS VARCHAR[])) AS e",
     "unnest(CAST(json_extract(arr, '$[*]') AS VARCHAR[])) AS e, "
     "CAST(generate_subscripts(CAST(json_extract(arr, '$[*]') AS VARCHAR[]), 1) - 1 AS INTEGER) AS position",
-) + """
+)
+
+# Valid records of the latest accepted uploads priced by pricing version 4,
+# the release in force in the shipped rule tables.
+UPLOAD_RULES_TO_TABLE_SQL = "WITH " + _POSITIONED_CTE + """
 , recs AS (
   SELECT file_path, position,
          CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
@@ -130,3 +158,19 @@ UPLOAD_RULES_TO_TABLE_SQL = "WITH " + _UPLOAD_ELEMENTS_CTE.replace(
 )
 SELECT * FROM priced WHERE premium > 0
 """
+
+# Every record is compared with every message of its policy. The names of the steps that
+# check uploads and messages overlap, so each side is a query of its own.
+CHANNEL_CONFLICTS_SQL = "WITH uploaded AS (WITH " + _POSITIONED_CTE + """
+  SELECT file_path, position, uploaded_at, CAST(json_extract_string(e, '$.insuranceId') AS BIGINT) AS insuranceId,
+         CAST(json_extract_string(e, '$.hasIncident') AS BOOLEAN) AS hasIncident
+  FROM checked WHERE coalesce(ok, false) AND uploaded_at = newest AND same_time = 1
+), sent AS (WITH """ + PARSED_MESSAGES_CTE + """
+  SELECT insuranceId, hasIncident, "timestamp" FROM valid_msg
+)
+SELECT u.file_path, u.position, u.uploaded_at, u.insuranceId, u.hasIncident, count(*) AS messages,
+       count(*) FILTER (WHERE m.hasIncident != u.hasIncident) AS conflicting
+FROM uploaded u JOIN sent m ON m.insuranceId = u.insuranceId
+ AND m."timestamp" BETWEEN u.uploaded_at - INTERVAL 24 HOUR AND u.uploaded_at + INTERVAL 24 HOUR
+GROUP BY ALL HAVING conflicting > 0
+"""
