@@ -68,14 +68,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     shared = written(lines.join(several.hint("merge"), "line").drop("leaf").distinct(), "shared_lines")
     often = (F.col("docs") >= min_docs) | F.col("long") & (F.col("docs") > 1)
     exact = counts.where(often).select("line", F.col("line").alias("template"), F.col("docs").alias("n"))
-    # leaves that several rare lines meet in can hold a template with variable fields; long lines
+    # leaves that several lines meet in can hold a template with variable fields; long lines
     # are text that may differ in one number only, so they recur by their exact wording alone
-    rare = counts.where((F.col("docs") < min_docs) & ~F.col("long")).drop("long")
-    busy = rare.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("docs").alias("all_docs"))
-    rare = written(rare.join(busy.where((F.col("n") > 1) & (F.col("all_docs") >= min_docs)).select("leaf"), "leaf"), "rare_lines")
-    both = exact.union(_general(docs, rare, min_docs)).groupBy("line")
-    recurring = written(both.agg(F.max_by("template", "n").alias("template"), F.max("n").alias("n")), "recurring")
-    alone = rare.where("docs = 1").select("line", "home.*", F.lit(False).alias("long")).join(recurring.select("line"), "line")
+    short = counts.where("not long").drop("long")
+    busy = short.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("docs").alias("all_docs"))
+    short = written(short.join(busy.where((F.col("n") > 1) & (F.col("all_docs") >= min_docs)).select("leaf"), "leaf"), "short_lines")
+    both = exact.union(_general(docs, short, min_docs)).groupBy("line")
+    widest = F.max_by("template", F.struct("n", "template")).alias("template")
+    recurring = written(both.agg(widest, F.max("n").alias("n")), "recurring")
+    alone = short.where("docs = 1").select("line", "home.*", F.lit(False).alias("long")).join(recurring.select("line"), "line")
     shared = shared.unionByName(written(alone, "lone_lines"))
     found = written(shared.join(recurring, "line"), "found_lines")
     return _without_copies(found, _copied(sets, shared))
@@ -130,15 +131,22 @@ def _without_copies(found: DataFrame, copied: DataFrame) -> DataFrame:
     return dropped.join(whole, keys, "left_anti").select(*keys, "line")
 
 
-def _general(docs: DataFrame, rare: DataFrame, min_docs: int) -> DataFrame:
-    """Rare lines that share a template with enough others of their leaf."""
-    homes = written(rare.select("home.key_a", "home.key_b").distinct(), "line_homes")
-    rare = rare.drop("home")
+def _general(docs: DataFrame, short: DataFrame, min_docs: int) -> DataFrame:
+    """Lines that share a template with enough others of their leaf: rare ones whose constant
+    tokens agree, and all that are like the most frequent line they share a part with."""
+    homes = written(short.select("home.key_a", "home.key_b").distinct(), "line_homes")
+    short = short.drop("home")
     keyed = docs.select("text", *row_keys("doc_id", "text")).join(small_side(homes), ["key_a", "key_b"])
     texts = keyed.select(F.explode(_masked(_lines())).alias("masked"))
-    texts = texts.withColumn("line", F.xxhash64("masked")).join(rare, "line").dropDuplicates(["line"])
-    tokens = texts.select("leaf", "line", "docs", F.posexplode(F.split("masked", " ")).alias("at", "token"))
-    tokens = written(tokens.withColumn("token", F.xxhash64("token")), "line_tokens")
+    texts = texts.withColumn("line", F.xxhash64("masked")).join(short, "line").dropDuplicates(["line"])
+    hashed = F.transform(F.split("masked", " "), lambda x: F.xxhash64(x))
+    lines = written(texts.select("leaf", "line", "docs", hashed.alias("tokens")), "line_tokens")
+    return _constant(lines.where(F.col("docs") < min_docs), min_docs).union(_alike(lines, min_docs))
+
+
+def _constant(lines: DataFrame, min_docs: int) -> DataFrame:
+    """Lines with the same constant tokens, which are those that enough lines of the leaf have in that place."""
+    tokens = lines.select("leaf", "line", "docs", F.posexplode("tokens").alias("at", "token"))
     constant = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
     marked = tokens.join(constant, ["leaf", "at", "token"], "left").withColumn("fixed", F.col("n").isNotNull())
     later = F.col("at") >= DEPTH
@@ -153,6 +161,24 @@ def _general(docs: DataFrame, rare: DataFrame, min_docs: int) -> DataFrame:
     return templates.join(often, ["leaf", "template"]).select("line", F.xxhash64("leaf", "template").alias("template"), "n")
 
 
+def _alike(lines: DataFrame, min_docs: int) -> DataFrame:
+    """Lines that differ from a leading line of their leaf in few enough tokens.
+
+    The tokens are dealt into one part more than may differ, so two lines of a template
+    have a part in common. The line of most documents leads all that share a part with it.
+    """
+    lines = lines.withColumn("spare", F.floor((1 - CONSTANT) * (F.size("tokens") - DEPTH)).cast("int")).where("spare > 0")
+    parts = F.expr("transform(sequence(0, spare), k -> xxhash64(k, filter(tokens, (x, i) -> i % (spare + 1) = k)))")
+    parts = written(lines.select("leaf", "line", "docs", "tokens", "spare", F.explode(parts).alias("part")), "line_parts")
+    first = parts.groupBy("leaf", "part").agg(F.count("*").alias("n"), F.max(F.struct("docs", "line", "tokens")).alias("first"))
+    first = written(first.where("n > 1").select("leaf", "part", "first.line", "first.tokens").withColumnsRenamed({"line": "template", "tokens": "model"}), "leading_lines")
+    differ = F.size(F.filter(F.zip_with("tokens", "model", lambda x, y: x != y), lambda x: x))
+    members = parts.join(small_side(first), ["leaf", "part"]).where(differ <= F.col("spare")).select("line", "docs", "template").distinct()
+    members = written(members, "line_members")
+    often = members.groupBy("template").agg(F.sum("docs").alias("n"), F.count("*").alias("lines"))
+    return members.join(often.where((F.col("n") >= min_docs) & (F.col("lines") > 1)), "template").select("line", "template", "n")
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """Remove recurring lines from the ``text`` of each document.
 

@@ -64,6 +64,20 @@ def test_template_with_a_changing_word(spark):
     assert [r.lines_dropped for r in found] == [1] * 4
 
 
+def test_rare_forms_of_a_frequent_line_go(spark):
+    names = ["admin"] * 5 + ["ann"]
+    rows = [(i, f"{words(i, 60)}\nThis page was last edited in the spring by {n}") for i, n in enumerate(names)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()
+    assert [r.lines_dropped for r in found] == [1] * 6
+
+
+def test_template_with_two_fields_whose_values_recur(spark):
+    fields = [(n, s) for n in ["ann", "ben", "cleo", "dan"] for s in ["news", "sport", "travel", "science"]]
+    rows = [(i, f"{words(i, 60)}\nThis page was last edited by {n} for the {s} desk of our paper") for i, (n, s) in enumerate(fields)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()
+    assert [r.lines_dropped for r in found] == [1] * 16
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = jobs.document_languages(spark, folder)
