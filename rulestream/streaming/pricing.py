@@ -184,7 +184,9 @@ class PricingStream:
         spark = batch.sparkSession
         if self.dedupe_minutes:
             batch = self._drop_retries(spark, batch, batch_id)
-        parsed = parse_messages(batch).persist()
+        # only the quarantine needs the text, so valid messages are kept without it
+        text = F.when(~F.col("valid"), F.col("raw"))
+        parsed = parse_messages(batch).drop("key").withColumn("raw", text).persist()
         try:
             if self.routes:
                 ruleset = self._ruleset_for(spark, batch_id)
@@ -209,7 +211,7 @@ class PricingStream:
                 if ruleset.seq is not None:
                     priced = priced.withColumn("release_seq", F.lit(ruleset.seq).cast("bigint"))
             results = priced.filter(F.col("premium") > 0).withColumn("_id", document_key(*TOPIC_KEY))
-            write_batch(results.drop("raw", "reason", "field", "valid", "key"), self.layout.results, batch_id, self.sink_format, self.sink_options)
+            write_batch(results.drop("raw", "reason", "field", "valid"), self.layout.results, batch_id, self.sink_format, self.sink_options)
         finally:
             parsed.unpersist()
 
