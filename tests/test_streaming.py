@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import shutil
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rulestream.plans import pricing
+from rulestream.streaming import pricing as pricing_stream
 from rulestream.plans.common import PRICING
 from rulestream.sources.tables import read_table, read_topic_stream
 from rulestream.streaming.aggregates import current_table, start_changelog
@@ -319,3 +321,25 @@ def test_unreadable_rules_keep_the_last_good_release(spark, staged):
     got = read_batches(spark, layout.results)
     used = {r["batch_id"]: r["rule_version"] for r in got.select("batch_id", "rule_version").distinct().collect()}
     assert used == {0: 4, 1: 4}
+
+
+def test_a_batch_keeps_no_text_of_valid_messages(spark, data_root, tmp_path, monkeypatch):
+    # made-up messages with a long field that no job reads
+    note = random.Random(1)
+    record = {"name": "p", "age": 30, "hasIncident": False, "address": "X, OH", "insuranceId": 1, "premium": 5.0}
+    texts = [json.dumps(record | {"note": note.randbytes(5000).hex()}) for _ in range(200)]
+    base = os.path.join(data_root, "sf0.001")
+    topic = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "offset long, value string")
+    like = read_table(spark, base, "policy_topic").limit(1).drop("offset", "value")
+    batch = like.crossJoin(topic.withColumn("value", F.col("value").cast("binary")))
+    kept, write = [], pricing_stream.write_batch
+
+    def noted(*args):
+        write(*args)
+        kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    monkeypatch.setattr(pricing_stream, "write_batch", noted)
+    before = sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    stream = PricingStream(rules_dir=base, layout=StreamLayout(str(tmp_path / "stream")), release="as_published")
+    stream.process(batch, 0)
+    assert len(kept) == 2 and max(kept) - before < sum(map(len, texts)) / 10
