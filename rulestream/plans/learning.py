@@ -122,11 +122,12 @@ def robust_scores(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
     group = ["peer_age", "hasIncident"]
     finite = v.filter(~F.isnan("premium") & (F.col("premium") != 0))
     med = finite.groupBy(*group).agg(F.percentile_approx("premium", 0.5, 10_000).alias("median"))
-    dev = finite.join(med, group).groupBy(*group).agg(
+    # there are few peer groups, some of them with most messages, so the messages stay where they are
+    dev = finite.join(F.broadcast(med), group).groupBy(*group).agg(
         F.percentile_approx(F.abs(F.col("premium") - F.col("median")), 0.5, 10_000).alias("mad"),
         F.first("median").alias("median"),
     )
-    scored = v.join(dev, group, "left")
+    scored = v.join(F.broadcast(dev), group, "left")
     spread = F.greatest(F.col("mad") * 1.4826, F.abs("median") / 10, F.lit(1e-9))
     score = F.when(F.isnan("premium"), F.lit(float("inf"))).when(F.col("premium") == 0, 0.0).otherwise(F.abs(F.col("premium") - F.col("median")) / spread)
     return scored.select(

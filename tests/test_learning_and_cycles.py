@@ -36,6 +36,14 @@ def test_planted_quote_is_flagged(spark):
     assert flagged == {998, 999}
 
 
+def test_scoring_moves_no_messages_to_their_peers(spark):
+    """Most messages belong to a few peer groups, each of which one task would have to sort."""
+    df = spark.createDataFrame([("p", 30, False, "X, OH", 1, 480.0)], RECORD_SCHEMA)
+    df = df.select("*", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(0).alias("offset"))
+    plan = learning.robust_scores(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=broadcast)") == 2
+
+
 def test_rule_cycles(spark):
     book = spark.createDataFrame(
         [
