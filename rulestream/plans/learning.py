@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,18 +26,37 @@ def incident_features(messages: DataFrame) -> DataFrame:
     ).withColumn("f_quote", F.when(F.col("premium") > 0, "quoted").when(F.col("premium") < 0, "negative").otherwise("zero"))
 
 
-def _pipeline() -> Pipeline:
-    cats = ["f_age", "f_region", "f_quote"]
+FEATURES = ["f_age", "f_region", "f_quote"]
+
+
+def _pipeline(reg_param: float) -> Pipeline:
+    cats = FEATURES
     return Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
             VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="messages", regParam=reg_param, maxIter=50),
         ]
     )
 
 
+def fit_incidents(train: DataFrame, reg_param: float = 0.001) -> PipelineModel:
+    """Fit P(incident) on one weighted row for each combination of features and label.
+
+    The model is that of the single messages: there are few combinations however many messages
+    there are. Spark's variance of weighted rows has another divisor than that of single ones, and
+    the penalty grows with it, so ``reg_param`` is scaled back.
+    """
+    counts = train.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("messages")).persist()
+    try:
+        n, squares = counts.agg(F.sum("messages"), F.sum(F.col("messages") ** 2)).first()
+        scale = (n - squares / n) / (n - 1) if n and n > 1 else 1.0
+        return _pipeline(reg_param * scale).fit(counts)
+    finally:
+        counts.unpersist()
+
+
 def incident_propensity_model(
     spark: SparkSession, base_dir: str, cutoff: str = TRAINING_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
@@ -51,7 +70,7 @@ def incident_propensity_model(
     cut = F.to_timestamp(F.lit(f"{cutoff}+00:00"))
     train = feats.filter(F.col("timestamp") < cut)
     test = feats.filter(F.col("timestamp") >= cut)
-    model = _pipeline().fit(train)
+    model = fit_incidents(train)
     model.write().save(f"{model_dir}/model")
     spark.createDataFrame([(cutoff,)], "training_cutoff string").write.mode("errorifexists").json(f"{model_dir}/meta")
     scored = model.transform(test)

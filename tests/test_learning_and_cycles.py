@@ -44,6 +44,15 @@ def test_scoring_moves_no_messages_to_their_peers(spark):
     assert plan.count("rightHint=(strategy=broadcast)") == 2
 
 
+def test_incident_model_of_counts_equals_that_of_single_messages(spark):
+    # made-up applications: older people in OH report more incidents
+    rows = [("p", 20 + i % 40, i * 7 % 60 < i % 40, f"X, {('OH', 'NY', 'TX')[i % 3]}", i, float(i % 2)) for i in range(600)]
+    train = learning.incident_features(spark.createDataFrame(rows, RECORD_SCHEMA)).withColumn("label", F.col("hasIncident").cast("double"))
+    single = learning._pipeline(0.001).fit(train.withColumn("messages", F.lit(1.0)))
+    found = [[r.probability[1] for r in m.transform(train).orderBy("insuranceId").collect()] for m in (single, learning.fit_incidents(train))]
+    assert max(abs(a - b) for a, b in zip(*found)) < 1e-5
+
+
 def test_rule_cycles(spark):
     book = spark.createDataFrame(
         [
