@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP = ["topic", "partition", "key_a", "key_b", "value_a", "value_b"]
+# The hash that tells most messages apart comes first, as it decides nearly every comparison of the sort.
+GROUP = ["value_a", "value_b", "key_a", "key_b", "partition", "topic"]
 SEEN = (
     "topic string, partition int, key_a bigint, key_b bigint, value_a bigint, value_b bigint, "
     "offset bigint, sent_us bigint"
