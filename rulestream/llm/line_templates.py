@@ -113,6 +113,7 @@ def _without_copies(found: DataFrame, copied: DataFrame) -> DataFrame:
     """Leave out lines where most documents with their template are copies of each other, and
     long lines in the first document with them and its copies."""
     keys = ["key_a", "key_b"]
+    sizes = found.where("not long").groupBy("template").agg(F.count("*").alias("all"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *keys)
     homes = found.where("long").groupBy("template").agg(F.min_by(F.struct(*keys), order).alias("home"))
     found = found.join(homes.hint("merge"), "template", "left")
@@ -126,6 +127,10 @@ def _without_copies(found: DataFrame, copied: DataFrame) -> DataFrame:
     alike = each.drop("home").join(tally.hint("merge"), "agree").groupBy(*keys, "line").agg((F.sum(part) / MINIMA).alias("alike"))
     found = found.where("not home")
     dropped = written(found.join(alike.where(F.col("alike") >= COPY_SHARE), [*keys, "line"], "left_anti"), "not_copied")
+    # other forms of a line that recurs in copies are edits of that document, such as a corrected paragraph
+    others = dropped.groupBy("template").agg(F.count("*").alias("others")).join(sizes, "template")
+    edited = written(others.where(F.col("others") <= (1 - COPY_SHARE) * F.col("all")).select(F.col("template").alias("copy")), "edited_lines")
+    dropped = dropped.join(small_side(edited), (F.col("template") == F.col("copy")) & (F.col("line") != F.col("template")), "left_anti")
     whole = dropped.groupBy(*keys).agg(F.sum("size").alias("size"), F.max("long").alias("long"))
     whole = whole.join(copied, keys).where("size = total and not long")
     return dropped.join(whole, keys, "left_anti").select(*keys, "line")

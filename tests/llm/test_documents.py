@@ -71,6 +71,14 @@ def test_rare_forms_of_a_frequent_line_go(spark):
     assert [r.lines_dropped for r in found] == [1] * 6
 
 
+def test_an_edited_copy_keeps_its_paragraphs(spark):
+    parts = [words(i, 30) for i in range(4)]
+    edited = "\n".join(" ".join([*p.split()[:20], "corrected", *p.split()[21:]]) for p in parts)
+    rows = [(i, "\n".join(parts)) for i in range(6)] + [(9, f"{edited}\n{words(9, 40)}")]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found == dict(rows)
+
+
 def test_template_with_two_fields_whose_values_recur(spark):
     fields = [(n, s) for n in ["ann", "ben", "cleo", "dan"] for s in ["news", "sport", "travel", "science"]]
     rows = [(i, f"{words(i, 60)}\nThis page was last edited by {n} for the {s} desk of our paper") for i, (n, s) in enumerate(fields)]
