@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rulestream.llm.tables import written
+from rulestream.llm.tables import small_batches, written
 
 # Pieces that one packing task takes; more tasks leave a few more open sequences.
 TASK_PIECES = 50_000
-# Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+# Words whose ids a Python worker remembers, about 40 MB.
+KNOWN_WORDS = 200_000
 # How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space with white space before it and none but white space after it joins its
@@ -111,21 +111,20 @@ def _pieces(tokenizer: str, length: int, end_id: int, with_ids: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encode(text or "") + end
-                    total = len(ids) // 4
-                    cuts = [0, *range(total % length or length, total + 1, length)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        own = ids[4 * a : 4 * b]
-                        rows.append((doc_id, k, a, b - a, zlib.crc32(own), np.frombuffer(own, "<u4") if with_ids else None))
-                columns = list(zip(*rows))
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-                yield pa.RecordBatch.from_arrays(arrays[: 5 + with_ids], names[: 5 + with_ids])
+        for part in small_batches(batches):
+            rows = []
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                ids = encode(text or "") + end
+                total = len(ids) // 4
+                cuts = [0, *range(total % length or length, total + 1, length)]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    own = ids[4 * a : 4 * b]
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(own), np.frombuffer(own, "<u4") if with_ids else None))
+            columns = list(zip(*rows))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+            yield pa.RecordBatch.from_arrays(arrays[: 5 + with_ids], names[: 5 + with_ids])
 
     return run
 
