@@ -58,14 +58,13 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     are the lines of documents that have no others. A long line is left out for the document
     with the smallest ``doc_id`` and its copies instead.
     """
-    sets = written(docs.select("doc_id", *row_keys("doc_id", "text"), _hashed_lines().alias("lines")), "lines")
+    sets = docs.select("doc_id", *row_keys("doc_id", "text"), F.monotonically_increasing_id().alias("row"), _hashed_lines().alias("lines"))
+    sets = _first_of_equal(written(sets, "lines"))
     lines = sets.select("doc_id", "key_a", "key_b", F.inline("lines"))
-    row = F.struct("key_a", "key_b", "doc_id", "size")
-    counts = lines.groupBy("leaf", "line").agg(F.countDistinct("key_a").alias("docs"), F.max("long").alias("long"), F.min(row).alias("home"))
-    counts = written(counts, "line_counts")
+    counts = written(_line_counts(lines), "line_counts")
     # lines of one document alone go no further, save for those that share a template
     several = counts.where("docs > 1").select("line")
-    shared = written(lines.join(several.hint("merge"), "line").drop("leaf").distinct(), "shared_lines")
+    shared = written(lines.join(several.hint("merge"), "line").drop("leaf"), "shared_lines")
     often = (F.col("docs") >= min_docs) | F.col("long") & (F.col("docs") > 1)
     exact = counts.where(often).select("line", F.col("line").alias("template"), F.col("docs").alias("n"))
     # leaves that several lines meet in can hold a template with variable fields; long lines
@@ -82,6 +81,20 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     return _without_copies(found, _copied(sets, shared))
 
 
+def _first_of_equal(sets: DataFrame) -> DataFrame:
+    """One row of each document, so that its lines, distinct within a row, are so within the document."""
+    keys = ["key_a", "key_b"]
+    repeated = sets.groupBy(*keys).agg(F.count("*").alias("n"), F.min("row").alias("first")).where("n > 1")
+    repeated = small_side(written(repeated.drop("n"), "repeated_documents"))
+    return sets.join(repeated, keys, "left").where("first is null or row = first").drop("row", "first")
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """The documents of each line, and one of them; every line is shuffled once."""
+    home = F.min(F.struct("key_a", "key_b", "doc_id", "size")).alias("home")
+    return lines.groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.max("long").alias("long"), home)
+
+
 def _hashed_lines() -> Column:
     """The distinct lines of a text: hash, leaf of the tree, length, and whether it is long."""
 
@@ -102,7 +115,7 @@ def _copied(sets: DataFrame, shared: DataFrame) -> DataFrame:
     parts = shared.groupBy(*keys).agg(F.sum("size").alias("part"))
     total = F.expr("aggregate(lines, 0L, (n, x) -> n + x.size)")
     pages = sets.drop("doc_id").join(parts.hint("merge"), keys).withColumn("total", total)
-    pages = pages.where(F.col("part") > COPY_SHARE * F.col("total")).dropDuplicates(keys)
+    pages = pages.where(F.col("part") > COPY_SHARE * F.col("total"))
     rank = "ln((pmod(xxhash64(x.line, k), 4294967296L) + 1) / 4294967297D) / -x.size"
     order = f"sort_array(transform(lines, x -> struct({rank} as rank, x.line as line)))"
     minima = F.expr(f"transform(sequence(1, {MINIMA}), k -> slice({order}, 1, 2).line)")

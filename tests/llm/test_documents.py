@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from rulestream.llm import jobs
 from rulestream.llm.contamination import contaminated, without_contamination
 from rulestream.llm.languages import fit_languages, identify_languages
-from rulestream.llm.line_templates import drop_recurring_lines
+from rulestream.llm.line_templates import _line_counts, drop_recurring_lines
 from rulestream.llm.main_text import extract_main_text, main_text
 from rulestream.llm.order_fingerprints import add_fingerprint, likeness
 from rulestream.llm.packing import pack, sequences, token_pieces
@@ -86,6 +86,20 @@ def test_template_with_two_fields_whose_values_recur(spark):
     assert [r.lines_dropped for r in found] == [1] * 16
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    rows = [(i, f"text {'abcd'[i]} of its own\nall rights reserved") for i in (0, 0, 0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["lines_dropped"] for r in drop_recurring_lines(docs).collect()} == {0}
+    more = docs.union(spark.createDataFrame([(2, "text c of its own\nall rights reserved")], docs.schema))
+    assert [r["lines_dropped"] for r in drop_recurring_lines(more).collect()] == [1] * 5
+
+
+def test_lines_are_counted_in_one_shuffle(spark, capsys):
+    lines = spark.range(9).selectExpr("id % 2 leaf", "id % 3 line", "id key_a", "1 key_b", "id doc_id", "9 size", "false long")
+    _line_counts(lines).explain()
+    assert len(re.findall(r"Exchange hashpartitioning", capsys.readouterr().out)) == 1
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = jobs.document_languages(spark, folder)
