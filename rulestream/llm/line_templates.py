@@ -77,7 +77,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     recurring = written(both.agg(widest, F.max("n").alias("n")), "recurring")
     alone = short.where("docs = 1").select("line", "home.*", F.lit(False).alias("long")).join(recurring.select("line"), "line")
     shared = shared.unionByName(written(alone, "lone_lines"))
-    found = written(shared.join(recurring, "line"), "found_lines")
+    found = written(shared.join(recurring, "line").withColumn("id", F.monotonically_increasing_id()), "found_lines")
     return _without_copies(found, _copied(sets, shared))
 
 
@@ -131,15 +131,12 @@ def _without_copies(found: DataFrame, copied: DataFrame) -> DataFrame:
     homes = found.where("long").groupBy("template").agg(F.min_by(F.struct(*keys), order).alias("home"))
     found = found.join(homes.hint("merge"), "template", "left")
     found = found.withColumn("home", F.coalesce(F.col("home") == F.struct(*keys), F.lit(False)))
-    each = found.join(copied, keys).select(*keys, "line", "template", "n", "long", "home", F.posexplode("minima").alias("k", "two"))
-    other = F.expr("if(two[0] = line, get(two, 1), two[0])")
-    each = written(each.select(*keys, "line", "n", "long", "home", F.xxhash64("template", "k", other).alias("agree")), "line_company")
-    tally = each.groupBy("agree").agg(F.count("*").alias("alike"), F.max("home").alias("at_home"))
-    tally = written(tally.where("alike > 1"), "line_tally")
-    part = F.when(F.col("long"), F.col("at_home").cast("int")).otherwise((F.col("alike") - 1) / (F.col("n") - 1))
-    alike = each.drop("home").join(tally.hint("merge"), "agree").groupBy(*keys, "line").agg((F.sum(part) / MINIMA).alias("alike"))
-    found = found.where("not home")
-    dropped = written(found.join(alike.where(F.col("alike") >= COPY_SHARE), [*keys, "line"], "left_anti"), "not_copied")
+    others = F.expr("transform(minima, two -> if(two[0] = line, get(two, 1), two[0]))")
+    company = found.join(copied, keys).select("id", "template", "n", "long", "home", others.alias("others"))
+    company = written(company, "line_company")
+    alike = written(_like_home(company.where("long")).union(_like_others(company.where("not long"))), "lines_in_copies")
+    copies = alike.where(F.col("alike") / MINIMA >= COPY_SHARE)
+    dropped = written(found.where("not home").join(copies, "id", "left_anti").drop("id", "home"), "not_copied")
     # other forms of a line that recurs in copies are edits of that document, such as a corrected paragraph
     others = dropped.groupBy("template").agg(F.count("*").alias("others")).join(sizes, "template")
     edited = written(others.where(F.col("others") <= (1 - COPY_SHARE) * F.col("all")).select(F.col("template").alias("copy")), "edited_lines")
@@ -149,6 +146,21 @@ def _without_copies(found: DataFrame, copied: DataFrame) -> DataFrame:
     return dropped.join(whole, keys, "left_anti").select(*keys, "line")
 
 
+def _like_home(company: DataFrame) -> DataFrame:
+    """For each long line, how many minima its document shares with the first document that has the line."""
+    home = company.where("home").select("template", F.col("others").alias("first"))
+    same = F.filter(F.zip_with("others", "first", lambda x, y: x.eqNullSafe(y)), lambda x: x)
+    return company.where("not home").join(home.hint("merge"), "template").select("id", F.size(same).cast("double").alias("alike"))
+
+
+def _like_others(company: DataFrame) -> DataFrame:
+    """For each short line, how many minima its document shares with another that has the template, on average."""
+    each = company.select("id", "template", "n", F.posexplode("others").alias("k", "other"))
+    each = each.select("id", "n", F.xxhash64("template", "k", "other").alias("agree"))
+    tally = written(each.groupBy("agree").agg(F.count("*").alias("alike")).where("alike > 1"), "line_tally")
+    return each.join(tally.hint("merge"), "agree").groupBy("id").agg(F.sum((F.col("alike") - 1) / (F.col("n") - 1)).alias("alike"))
+
+
 def _general(docs: DataFrame, short: DataFrame, min_docs: int) -> DataFrame:
     """Lines that share a template with enough others of their leaf: rare ones whose constant
     tokens agree, and all that are like the most frequent line they share a part with."""
@@ -156,7 +168,7 @@ def _general(docs: DataFrame, short: DataFrame, min_docs: int) -> DataFrame:
     short = short.drop("home")
     keyed = docs.select("text", *row_keys("doc_id", "text")).join(small_side(homes), ["key_a", "key_b"])
     texts = keyed.select(F.explode(_masked(_lines())).alias("masked"))
-    texts = texts.withColumn("line", F.xxhash64("masked")).join(short, "line").dropDuplicates(["line"])
+    texts = texts.withColumn("line", F.xxhash64("masked")).join(small_side(short), "line").dropDuplicates(["line"])
     hashed = F.transform(F.split("masked", " "), lambda x: F.xxhash64(x))
     lines = written(texts.select("leaf", "line", "docs", hashed.alias("tokens")), "line_tokens")
     return _constant(lines.where(F.col("docs") < min_docs), min_docs).union(_alike(lines, min_docs))

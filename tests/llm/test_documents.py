@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rulestream.llm import jobs
+from rulestream.llm import jobs, line_templates
 from rulestream.llm.contamination import contaminated, without_contamination
 from rulestream.llm.languages import fit_languages, identify_languages
 from rulestream.llm.line_templates import _line_counts, drop_recurring_lines
@@ -100,6 +100,22 @@ def test_lines_are_counted_in_one_shuffle(spark, capsys):
     assert len(re.findall(r"Exchange hashpartitioning", capsys.readouterr().out)) == 1
 
 
+def test_copied_lines_are_compared_in_one_row_each(spark, monkeypatch):
+    rows, write = {}, line_templates.written
+
+    def counted(df, name):
+        table = write(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_templates, "written", counted)
+    shared = [words(i, 60) for i in range(6)]
+    texts = ["\n".join([*shared, words(100 + i, 20)]) for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXT)
+    assert [(r.text, r.lines_dropped) for r in drop_recurring_lines(docs).orderBy("doc_id").collect()] == [(t, 0) for t in texts]
+    assert rows["line_company"] == 4 * len(shared)
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = jobs.document_languages(spark, folder)
