@@ -111,25 +111,26 @@ def explain_rules(df: DataFrame, ruleset: RuleSet, column: str = "premium") -> D
     for i, (rule, mark) in enumerate(zip(rules, marks)):
         actions = rule.action_map
         written = [F.when(F.col(mark), _typed(text, c, types)).otherwise(F.col(c)).alias(f"__new_{c}") for c, text in actions.items()]
-        changes = [F.when(~F.col(c).eqNullSafe(F.col(f"__new_{c}")), F.lit(c)) for c in sorted(actions)]
-        changed = F.array_compact(F.array(*changes)) if changes else F.array()
+        changes = [(~F.col(c).eqNullSafe(F.col(f"__new_{c}")), c) for c in sorted(actions)]
         firing = F.struct(
+            sum((F.col(m).cast("int") for m in marks[:i]), F.lit(1)).alias("step"),
             F.lit(rule.rule_id).alias("rule_id"),
             F.col(column).alias(f"{column}_before"),
             F.col(f"__new_{column}" if column in actions else column).alias(f"{column}_after"),
-            changed.cast("array<string>").alias("changed"),
+            fired_list(changes).alias("changed"),
         )
         record = [F.col(f"__new_{c}").alias(c) if c in actions else F.col(c) for c in base]
         out = out.select("*", *written).select(*record, *marks, *steps, F.when(F.col(mark), firing).alias(f"__step{i}"))
         steps.append(f"__step{i}")
     if not rules:
         value = types[column].simpleString()
-        nothing = f"array<struct<rule_id: string, {column}_before: {value}, {column}_after: {value}, changed: array<string>>>"
-        fired = F.array().cast(nothing)
+        nothing = f"array<struct<step: int, rule_id: string, {column}_before: {value}, {column}_after: {value}, changed: array<string>>>"
+        firings = F.array().cast(nothing)
     else:
-        fired = F.array_compact(F.array(*steps))
-    noted = out.select(*base, F.posexplode(fired).alias("__at", "__firing"))
-    return noted.select(*base, (F.col("__at") + 1).alias("step"), "__firing.*")
+        firings = F.array(*steps)
+    # rules that didn't fire leave nulls; dropping them as rows is cheaper than filtering each array
+    noted = out.select(*base, F.explode(firings).alias("__firing")).filter(F.col("__firing").isNotNull())
+    return noted.select(*base, "__firing.*")
 
 
 def apply_rules_chained(

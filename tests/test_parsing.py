@@ -75,3 +75,9 @@ def test_region_code(spark):
     rows = [("1 Road, Town, oh\t",), ("x",), (None,), ("Flat 2\n9 Way,Town,KL",)]
     got = [r[0] for r in spark.createDataFrame(rows, "a string").select(region_code(F.col("a"))).collect()]
     assert got == ["OH", None, None, "KL"]
+
+
+def test_fields_that_are_not_read_are_not_typed(spark):
+    parsed = parse_record_columns(spark.createDataFrame([(BASE,)], "raw string"), "raw").filter("valid")
+    one, all_fields = (df._jdf.queryExecution().optimizedPlan().toString() for df in (parsed.select("age"), parsed))
+    assert one.count("try_variant_get(") < all_fields.count("try_variant_get(")
