Retry filter: copy a third of the messages, not each of them twice

Symptom: priced_unique_messages shuffled and sorted three rows for every message to find producer retries.
Evidence: On 2 million messages the retry windows read 6,119,772 rows and 466 MB, up to 134 MB in one task; keys and timestamp types that pricing never reads went along.
Fix: Time buckets are six windows wide instead of one, so only messages near an edge need a copy in the next bucket; payload columns are carried one by one, so unread ones are pruned before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1205 s, shuffle 5.89 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 75 -> 71 MB; at 6 GB of input CPU 6154 -> 4476 s, shuffle 35.35 -> 17.41 GB, spill 15.34 -> 0.00 GB, read 38.55 -> 35.95 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 1392 -> 1192 s, shuffle 5.89 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 75 -> 71 MB.

@@ -2,28 +2,33 @@
 
 A message is a retry when the same topic partition holds a message at a lower
 offset with byte-equal key and value and a timestamp at most ``W`` away in
-either direction. Rows are split into W-wide time buckets, so a candidate lies
-in the row's own bucket or one of its two neighbours:
-
-* own bucket: any lower offset qualifies (the bucket is narrower than W);
-* previous bucket: the latest timestamp among its lower-offset rows decides;
-* next bucket: the earliest timestamp among its lower-offset rows decides.
-
-Each row is copied once into each neighbouring bucket, and running aggregates
-ordered by offset inside (group, bucket) answer all three questions. A group of
-identical messages, however hot, is split by time, and no pairs are formed.
-Groups are formed on 128-bit fingerprints of key and value, and the neighbour
-copies carry no payload, so the topic is read once and the shuffle moves each
-message's bytes once.
+either direction. Rows are split into time buckets six ``W`` wide. A row less
+than ``W`` from the edge of its bucket is copied into the one beyond it, so every
+bucket holds all messages that can decide about its own, and few rows have a copy.
+
+A bucket is cut into slots of ``2 W``. Among the lower offsets of each slot, the
+earliest and the latest timestamp are enough: as the slot is no longer than the
+span of ``2 W`` around a message, it has one in that span only if its latest isn't
+before the span and its earliest isn't after it. Running aggregates ordered by
+offset inside (group, bucket) give both. A group of identical messages, however
+hot, is split by time, and no pairs are formed. Groups are formed on 128-bit
+fingerprints of key and value, and copies carry no payload, so the topic is read
+once and the shuffle moves each message's bytes once, without the columns that
+nobody reads afterwards.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The hash that tells most messages apart comes first, as it decides nearly every comparison of the sort.
 GROUP = ["value_a", "value_b", "key_a", "key_b", "partition", "topic"]
+# Slots of a bucket, counting half a slot beyond each of its edges.
+SLOTS = 4
 SEEN = (
     "topic string, partition int, key_a bigint, key_b bigint, value_a bigint, value_b bigint, "
     "offset bigint, sent_us bigint"
@@ -46,32 +51,38 @@ def fingerprints(topic: DataFrame, *payload: Column) -> DataFrame:
     )
 
 
+def in_buckets(rows: DataFrame, width: int) -> DataFrame:
+    """Each row once for every ``bucket`` that needs it, with its ``slot`` there and whether it is ``home``.
+
+    ``width`` is the window in microseconds. Rows without a time share a bucket of their own.
+    """
+    span, sent = 2 * width * (SLOTS - 1), F.col("sent_us")
+    needed = F.array_distinct(F.array(F.floor((sent - width) / span), F.floor((sent + width) / span)))
+    placed = rows.select("*", F.explode(needed).alias("bucket"))
+    slot = F.floor((sent - F.col("bucket") * span + width) / (2 * width))
+    return placed.select("*", F.coalesce(slot, F.lit(0)).alias("slot"), F.col("bucket").eqNullSafe(F.floor(sent / span)).alias("home"))
+
+
 def retry_flags(topic: DataFrame, window_minutes: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """All topic rows with an ``is_retry`` column.
 
     ``seen`` holds the fingerprints of messages that came before these.
     """
     width = window_minutes * 60_000_000
-    rows = fingerprints(topic, F.struct(*topic.columns).alias("message"))
+    payload = [c for c in topic.columns if c not in ("topic", "partition", "offset")]
+    rows = fingerprints(topic, F.lit(True).alias("arrived"), *[F.col(c) for c in payload])
     if seen is not None:
         rows = rows.unionByName(seen, allowMissingColumns=True)
-    # Side 0 is the row in its own bucket, -1 and 1 are its copies in the next and the previous one.
-    sides = F.explode(F.array(F.lit(0), F.lit(-1), F.lit(1))).alias("side")
-    copies = rows.select("*", sides).withColumn("message", F.when(F.col("side") == 0, F.col("message")))
-    placed = copies.withColumn("bucket", F.floor(F.col("sent_us") / F.lit(width)) - F.col("side"))
+    placed = in_buckets(rows, width)
+    placed = placed.withColumns({c: F.when(F.col("home"), F.col(c)) for c in ["arrived", *payload]})
     earlier = Window.partitionBy(*GROUP, "bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    compared = (
-        placed.withColumn("same", F.count(F.when(F.col("side") == 0, 1)).over(earlier))
-        .withColumn("latest", F.max(F.when(F.col("side") == -1, F.col("sent_us"))).over(earlier))
-        .withColumn("soonest", F.min(F.when(F.col("side") == 1, F.col("sent_us"))).over(earlier))
-        .filter(F.col("message").isNotNull())
-    )
-    is_retry = (
-        (F.col("same") > 0)
-        | F.coalesce(F.col("latest") >= F.col("sent_us") - width, F.lit(False))
-        | F.coalesce(F.col("soonest") <= F.col("sent_us") + width, F.lit(False))
-    )
-    return compared.select("message.*", is_retry.alias("is_retry"))
+    sent = F.coalesce("sent_us", F.lit(0))
+    repeated = []
+    for slot in range(SLOTS):
+        there = F.when(F.col("slot") == slot, sent)
+        repeated.append((F.max(there).over(earlier) >= sent - width) & (F.min(there).over(earlier) <= sent + width))
+    is_retry = F.coalesce(reduce(or_, repeated), F.lit(False))
+    return placed.withColumn("is_retry", is_retry).filter("arrived").select(*topic.columns, "is_retry")
 
 
 def drop_retries(topic: DataFrame, window_minutes: int = 10, seen: DataFrame | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from rulestream.operators.dedupe import drop_retries
+from rulestream.operators.dedupe import drop_retries, fingerprints, in_buckets
 from rulestream.operators.sketches import heavy_hitters
 from rulestream.schema import TOPIC_SCHEMA
+from tests.test_plans import plan
 
 START = dt.datetime(2026, 3, 1)
 
@@ -43,6 +44,22 @@ def test_drop_retries_matches_brute_force(spark):
     assert got == keep and len(keep) < len(rows)
 
 
+def test_retries_without_time_and_rows_that_come_twice(spark):
+    # made-up messages with the same key and value
+    times = [(1, None), (2, START), (3, None), (4, START + dt.timedelta(hours=1)), (4, START + dt.timedelta(hours=1)), (5, START + dt.timedelta(minutes=70))]
+    df = spark.createDataFrame([(b"k", b"v", "t", 0, offset, at, 0) for offset, at in times], TOPIC_SCHEMA)
+    assert sorted(r["offset"] for r in drop_retries(df, 10).collect()) == [1, 2, 4]
+    assert drop_retries(df.limit(0), 10).count() == 0
+
+
+def test_finding_retries_moves_few_copies_and_no_unread_column(spark):
+    rows = [(b"k", b"v", "t", 0, i, START + dt.timedelta(minutes=i), 0) for i in range(1200)]
+    df = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    assert in_buckets(fingerprints(df), 600_000_000).count() < 1.5 * len(rows)
+    shuffled = plan(drop_retries(df, 10).select("offset", "value")).split("Exchange")[1].splitlines()[1]
+    assert "value#" in shuffled and "timestampType#" not in shuffled and "key#" not in shuffled
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(5)
     keys = [b"hot"] * 3000 + [b"warm"] * 150 + [b"cool"] * 40 + [None] * 200
