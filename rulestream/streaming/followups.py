Incident alerts: read each batch once and order its messages once

Symptom: unanswered_incidents read the topic twice, for the newest time and for parsing, and ordered all messages twice, for the alerts and for the messages to keep watching.
Evidence: 2 million messages took 12,130,471 rows read and 305 MB shuffled; the same windows and joins ran in two jobs.
Fix: The newest time is noted while the messages are parsed and written. One pass finds changed alerts and watched messages, and both writes take them from its result, which holds only those rows.
Effect: at 1 GB of input CPU 1035 -> 780 s, shuffle 3.17 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.92 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4115 -> 3659 s, shuffle 19.26 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 11.46 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 902 -> 1044 s, shuffle 3.17 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.92 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,18 +42,18 @@ class UnansweredIncidentStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        times = batch.agg(F.max(F.unix_micros("timestamp")).alias("newest")).unionByName(
-            state_before(spark, f"{self.root}/clock", CLOCK, batch_id)
-        )
-        newest = times.agg(F.max("newest")).first()[0]
-        write_batch(spark.createDataFrame([(newest,)], CLOCK), f"{self.root}/clock", batch_id)
-        arrived = parse_messages(batch).filter("valid").select(
+        clock = Observation()
+        timed = batch.observe(clock, F.max(F.unix_micros("timestamp")).alias("newest"))
+        arrived = parse_messages(timed).filter("valid").select(
             *POSITION, "timestamp", "insuranceId", "hasIncident", F.lit(False).alias("alert"), F.lit(None).cast("timestamp").alias("answered_at")
         )
         watched = arrived.unionByName(state_before(spark, f"{self.root}/watched", WATCHED, batch_id))
-        rows = neighbours(
-            with_bucket(watched, "hour", hour_bucket(), write=True), ["insuranceId"], ORDER, "hour", ["timestamp"], previous=False, following=True
-        )
+        ordered = with_bucket(watched, "hour", hour_bucket(), write=True)
+        # writing the messages has read the whole batch, so its newest time is known
+        before = state_before(spark, f"{self.root}/clock", CLOCK, batch_id).agg(F.max("newest")).first()[0]
+        newest = max((t for t in (clock.get["newest"], before) if t is not None), default=None)
+        write_batch(spark.createDataFrame([(newest,)], CLOCK), f"{self.root}/clock", batch_id)
+        rows = neighbours(ordered, ["insuranceId"], ORDER, "hour", ["timestamp"], previous=False, following=True)
         sent, following = F.unix_micros("timestamp"), F.unix_micros("next_timestamp")
         due = sent + self.days * DAY_MICROS
         silent = F.col("hasIncident") & (due <= F.lit(newest)) & (following.isNull() | (following >= due))
@@ -61,12 +61,18 @@ class UnansweredIncidentStream:
             "*", silent.alias("alert"), F.when(silent, F.col("next_timestamp")).alias("answered_at")
         )
         changed = (F.col("alert") != F.col("old_alert")) | ~F.col("answered_at").eqNullSafe(F.col("old_answer"))
-        alerts = rows.filter(changed).select(*POSITION, "insuranceId", "timestamp", "alert", "answered_at")
-        write_batch(alerts, f"{self.root}/alerts", batch_id)
         horizon = F.lit(newest - (self.days + self.lateness_days) * DAY_MICROS)
         open_answer = F.col("hasIncident") & (following.isNull() | (following >= horizon))
-        kept = rows.filter((sent >= horizon) | open_answer)
-        write_batch(kept.select(*spark.createDataFrame([], WATCHED).columns), f"{self.root}/watched", batch_id)
+        kept = (sent >= horizon) | open_answer
+        columns = spark.createDataFrame([], WATCHED).columns
+        # one pass finds both the alerts to write and the messages to keep watching
+        noted = rows.select(*columns, changed.alias("changed"), kept.alias("kept")).filter("changed OR kept").persist()
+        try:
+            alerts = noted.filter("changed").select(*POSITION, "insuranceId", "timestamp", "alert", "answered_at")
+            write_batch(alerts, f"{self.root}/alerts", batch_id)
+            write_batch(noted.filter("kept").select(*columns), f"{self.root}/watched", batch_id)
+        finally:
+            noted.unpersist()
 
     def start(self, spark: SparkSession, source: DataFrame, *, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")

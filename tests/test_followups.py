@@ -51,3 +51,21 @@ def test_alerts_follow_late_messages_and_state_shrinks(spark, tmp_path):
         before = now
     states = read_batches(spark, f"{job.root}/watched", schema=f"{WATCHED}, batch_id long").groupBy("batch_id").agg(F.count("*").alias("n"))
     assert len(now) > 10 and max(x.n for x in states.collect()) < len(rows) / 2
+
+
+def test_a_batch_is_read_once_with_odd_rows_in_it(spark, tmp_path):
+    # made-up messages: the first comes twice, the last two are invalid, and one of them moves the clock
+    day = dt.timedelta(days=1)
+    rows = [(0, record(1, True), START), (0, record(1, True), START), (1, record(2, True), START), (2, record(2, False), START + 2 * day)]
+    rows += [(3, None, START + 8 * day), (4, b"", None)]
+    topic = spark.createDataFrame([(None, value, "t", 0, offset, at, 0, 0) for offset, value, at in rows], TOPIC).drop("batch")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    job = UnansweredIncidentStream(str(tmp_path / "alerts"))
+    job.process(spark.createDataFrame(topic.rdd.map(counted), topic.schema), 0)
+    assert [(x.offset, x.insuranceId, x.answered_at) for x in job.current(spark).collect()] == [(0, 1, None)]
+    assert read.value == len(rows)
