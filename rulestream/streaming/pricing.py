Retry state: send the newest times to the messages, not all to a join

Symptom: priced_unique_messages shuffled every message once more only to drop those too old for a later retry to match.
Evidence: On 2 million messages the join with the newest time of each partition, 96 rows at most, had 2,039,924 rows and 89 MB shuffled before Spark saw how small the other side was.
Fix: The newest times, one row for each topic partition, are broadcast, so the messages are filtered where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1205 s, shuffle 5.89 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 75 -> 71 MB; at 6 GB of input CPU 6154 -> 4476 s, shuffle 35.35 -> 17.41 GB, spill 15.34 -> 0.00 GB, read 38.55 -> 35.95 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 1392 -> 1192 s, shuffle 5.89 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 75 -> 71 MB.

@@ -41,6 +41,16 @@ PRICING = "pricing"
 LOG = logging.getLogger(__name__)
 
 
+def still_repeatable(messages: DataFrame, minutes: int) -> DataFrame:
+    """The fingerprints of at most ``minutes`` before the newest timestamp in their own partition.
+
+    The newest timestamps are one row for each partition, so they go to the messages.
+    """
+    newest = messages.groupBy("topic", "partition").agg(F.max("sent_us").alias("newest"))
+    timed = messages.join(F.broadcast(newest), ["topic", "partition"])
+    return timed.filter(F.col("sent_us") >= F.col("newest") - F.lit(minutes * 60_000_000)).drop("newest")
+
+
 def drop_retries_with_state(
     spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, window_minutes: int, max_lateness_minutes: int
 ) -> DataFrame:
@@ -54,11 +64,8 @@ def drop_retries_with_state(
     same answer and the state stays bounded in time.
     """
     seen = state_before(spark, state_dir, SEEN, batch_id)
-    both = fingerprints(batch).unionByName(seen)
-    keep_us = (max_lateness_minutes + window_minutes) * 60_000_000
-    newest = both.groupBy("topic", "partition").agg(F.max("sent_us").alias("newest"))
-    recent = both.join(newest, ["topic", "partition"]).filter(F.col("sent_us") >= F.col("newest") - F.lit(keep_us))
-    write_batch(recent.drop("newest"), state_dir, batch_id)
+    recent = still_repeatable(fingerprints(batch).unionByName(seen), max_lateness_minutes + window_minutes)
+    write_batch(recent, state_dir, batch_id)
     return drop_retries(batch.select(*TOPIC_SCHEMA.fieldNames()), window_minutes, seen)
 
 

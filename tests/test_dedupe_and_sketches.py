@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rulestream.operators.dedupe import drop_retries, fingerprints, in_buckets
 from rulestream.operators.sketches import heavy_hitters
 from rulestream.schema import TOPIC_SCHEMA
+from rulestream.streaming.pricing import still_repeatable
 from tests.test_plans import plan
 
 START = dt.datetime(2026, 3, 1)
@@ -60,6 +61,21 @@ def test_finding_retries_moves_few_copies_and_no_unread_column(spark):
     assert "value#" in shuffled and "timestampType#" not in shuffled and "key#" not in shuffled
 
 
+def test_retry_state_keeps_recent_messages_where_they_are(spark):
+    # made-up messages, one of them twice and one without a time, which no later message can repeat
+    times = [(1, START), (2, START + dt.timedelta(days=9)), (3, START + dt.timedelta(days=7)), (3, START + dt.timedelta(days=7)), (4, None)]
+    messages = fingerprints(spark.createDataFrame([(b"k", None, "t", 0, offset, at, 0) for offset, at in times], TOPIC_SCHEMA))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many messages for that
+    try:
+        recent = still_repeatable(messages, 3 * 24 * 60)
+        text = plan(recent)
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+        assert sorted(r["offset"] for r in recent.collect()) == [2, 3, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(5)
     keys = [b"hot"] * 3000 + [b"warm"] * 150 + [b"cool"] * 40 + [None] * 200
